@@ -99,3 +99,24 @@ def positional_signature(c: Column | str, spans: Iterable[tuple[int, int]]) -> l
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+# --- reference SQL (DuckDB) for the same rules -----------------------------
+
+def sql_code(c: str) -> str:
+    return f"upper(trim({c}))"
+
+
+def sql_name_case(c: str) -> str:
+    return (
+        "array_to_string(list_transform(regexp_extract_all(trim(" + c + r"), '[^\s.,_/-]*[\s.,_/-]?'),"
+        " lambda x: upper(x[1]) || lower(x[2:])), '')"
+    )
+
+
+def sql_address_line(c: str) -> str:
+    return (
+        "upper(trim(regexp_replace(regexp_replace(regexp_replace("
+        + c
+        + r", '\bSTE\b', 'SUITE', 'g'), '[-.#]', '', 'g'), '\s+', ' ', 'g')))"
+    )

@@ -121,3 +121,46 @@ def key_case_conflicts(staged_contacts: DataFrame, staged_transactions: DataFram
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("occurrences"))
         .where(F.col("variants") > 1)
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def _survivors_cte() -> str:
+    from partsmart.functions.standardize import sql_address_line, sql_code, sql_name_case
+
+    score = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in COMPLETENESS_FIELDS)
+    return (
+        "contact_survivors AS (SELECT " + ", ".join(SURVIVOR_COLUMNS) + " FROM ("
+        " SELECT *, " + score + " AS score FROM ("
+        "  SELECT * REPLACE ("
+        f"   {sql_code('org_key')} AS org_key, {sql_code('org_name')} AS org_name,"
+        f"   {sql_code('city')} AS city, {sql_code('state')} AS state,"
+        f"   {sql_name_case('first_name')} AS first_name, {sql_name_case('last_name')} AS last_name,"
+        f"   {sql_address_line('address_line_2')} AS address_line_2)"
+        "  FROM stage_contact WHERE org_key IS NOT NULL"
+        "   AND (first_name IS NOT NULL OR last_name IS NOT NULL OR org_name IS NOT NULL)))"
+        " QUALIFY row_number() OVER (PARTITION BY org_key, contact_type_id"
+        "  ORDER BY updated_at DESC NULLS LAST, score DESC, contact_id DESC) = 1)"
+    )
+
+
+SURVIVORS_CTE = _survivors_cte()
+
+
+def _contact_survivors_sql() -> str:
+    from partsmart.sources.specs import CONTACT
+    from partsmart.sources.staging import staged_cte
+
+    return f"WITH {staged_cte(CONTACT)}, {SURVIVORS_CTE} SELECT * FROM contact_survivors"
+
+
+CONTACT_SURVIVORS_SQL = _contact_survivors_sql()
+
+KEY_CASE_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT orgkey AS raw FROM contact WHERE _fivetran_deleted = false
+  UNION ALL SELECT orgkeybuyer FROM trx WHERE _fivetran_deleted = false
+  UNION ALL SELECT orgkeyseller FROM trx WHERE _fivetran_deleted = false)
+SELECT upper(trim(raw)) AS normalized_key, count(DISTINCT raw) AS variants, count(*) AS occurrences
+FROM v WHERE raw IS NOT NULL GROUP BY 1 HAVING count(DISTINCT raw) > 1
+"""

@@ -212,3 +212,83 @@ def lineitem_programs(lines: DataFrame, programs: DataFrame) -> DataFrame:
     return lines.select("line_item_id", "document_id", "part_pool_id", "qty", "amt_ext_final").join(
         prog, "line_item_id", "left"
     ).withColumn("has_program", F.col("program_id").isNotNull())
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def fact_select_sql(fact: FactSpec, source: str) -> str:
+    """SELECT publishing a fact from a staged relation named ``source``."""
+    items = []
+    for c in fact.columns:
+        if c in fact.codes:
+            items.append(f"upper(trim({c})) AS {c}")
+        elif c in fact.texts:
+            items.append(f"trim({c}) AS {c}")
+        else:
+            items.append(c)
+    return f"SELECT {', '.join(items)} FROM {source}"
+
+
+def published_cte(fact: FactSpec, name: str) -> str:
+    from partsmart.sources.staging import staged_cte
+
+    return f"{staged_cte(fact.source)}, {name} AS ({fact_select_sql(fact, fact.source.staged_table)})"
+
+
+def current_cte(fact: FactSpec, name: str) -> str:
+    """Live version per id of a raw change log, staged and cleaned (all staged columns)."""
+    from partsmart.sources.staging import staging_select_sql
+
+    spec = fact.source
+    key = spec.columns[0].raw_name
+    staged = staging_select_sql(spec, returned_only=False).replace(
+        f"FROM {spec.raw_table}",
+        f"FROM (SELECT * FROM {spec.raw_table} WHERE _fivetran_deleted = false QUALIFY row_number() OVER"
+        f" (PARTITION BY {key} ORDER BY _fivetran_synced DESC, updatedon DESC NULLS LAST) = 1)",
+    )
+    cleaned = ", ".join(
+        [f"upper(trim({c})) AS {c}" for c in fact.codes] + [f"trim({c}) AS {c}" for c in fact.texts]
+    )
+    return f"{name} AS (SELECT * REPLACE ({cleaned}) FROM ({staged}))"
+
+
+FCT_TRANSACTION_SQL = f"WITH {published_cte(TRANSACTION_FACT, 'f')} SELECT * FROM f"
+FCT_DOCUMENT_SQL = f"WITH {published_cte(DOCUMENT_FACT, 'f')} SELECT * FROM f"
+FCT_LINEITEM_SQL = f"WITH {published_cte(LINEITEM_FACT, 'f')} SELECT * FROM f"
+FCT_PARTPOOL_SQL = f"WITH {published_cte(PARTPOOL_FACT, 'f')} SELECT * FROM f"
+
+ORPHAN_DOCUMENTS_SQL = (
+    f"WITH {published_cte(DOCUMENT_FACT, 'c')}, {published_cte(TRANSACTION_FACT, 'p')}"
+    " SELECT document_id, transaction_id FROM c WHERE transaction_id IS NOT NULL"
+    " AND transaction_id NOT IN (SELECT transaction_id FROM p WHERE transaction_id IS NOT NULL)"
+)
+ORPHAN_LINEITEMS_SQL = (
+    f"WITH {published_cte(LINEITEM_FACT, 'c')}, {published_cte(DOCUMENT_FACT, 'p')}"
+    " SELECT line_item_id, document_id FROM c WHERE document_id IS NOT NULL"
+    " AND document_id NOT IN (SELECT document_id FROM p WHERE document_id IS NOT NULL)"
+)
+ORPHAN_PARTPOOL_SQL = (
+    f"WITH {published_cte(PARTPOOL_FACT, 'c')}, {published_cte(TRANSACTION_FACT, 'p')}"
+    " SELECT part_pool_id, transaction_id FROM c WHERE transaction_id IS NOT NULL"
+    " AND transaction_id NOT IN (SELECT transaction_id FROM p WHERE transaction_id IS NOT NULL)"
+)
+
+RECONCILE_EXTENDED_PRICE_SQL = (
+    f"WITH {published_cte(LINEITEM_FACT, 'f')},"
+    " k AS (SELECT line_item_id, 'net' AS price_kind, qty, amt_unit_net AS amt_unit, amt_ext_net AS amt_ext FROM f"
+    "  UNION ALL SELECT line_item_id, 'final', qty, amt_unit_final, amt_ext_final FROM f),"
+    " e AS (SELECT *, CAST(CAST(amt_unit AS DECIMAL(18,4)) * CAST(qty AS DECIMAL(18,4)) AS DECIMAL(38,8)) AS expected"
+    "  FROM k WHERE qty IS NOT NULL AND amt_unit IS NOT NULL AND amt_ext IS NOT NULL)"
+    " SELECT line_item_id, price_kind, qty, amt_unit, amt_ext, expected,"
+    " CAST(CAST(amt_ext AS DECIMAL(38,8)) - expected AS DECIMAL(38,8)) AS difference FROM e WHERE amt_ext <> expected"
+)
+
+LINEITEM_DETAIL_SQL = (
+    f"WITH {current_cte(LINEITEM_FACT, 'l')}, {current_cte(DOCUMENT_FACT, 'd')},"
+    f" {current_cte(TRANSACTION_FACT, 't')}, {current_cte(PARTPOOL_FACT, 'p')}"
+    " SELECT l.line_item_id, l.document_id, l.part_pool_id, l.qty, l.amt_ext_final, l.item_name,"
+    " d.document_type_id, d.org_key_doc_source, d.transaction_id, t.org_key_seller, t.org_key_buyer,"
+    " t.currency_id, p.part_no, p.part_description, p.manufacturer_id"
+    " FROM l LEFT JOIN d ON d.document_id = l.document_id LEFT JOIN t ON t.transaction_id = d.transaction_id"
+    " LEFT JOIN p ON p.part_pool_id = l.part_pool_id"
+)

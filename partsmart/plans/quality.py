@@ -123,3 +123,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+HIGH_WATER_MARKS_SQL = " UNION ALL ".join(
+    f"SELECT '{s.raw_table}' AS table_name, max(_fivetran_synced) AS mark, count(*) AS staged_rows"
+    f" FROM {s.raw_table} WHERE _fivetran_deleted = false"
+    for s in specs.CHANGE_LOGS
+)

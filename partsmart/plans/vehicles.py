@@ -135,3 +135,43 @@ def distinct_vins_per_make_approx(vehicles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(S.code("vin"), APPROX_RSD).alias("approx_vins"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+VIN_SIGNATURE_CATALOGUE_SQL = """
+WITH p AS (SELECT substr(vin_signi_pattrn_mask, 1, 8) AS sig8, substr(vin_signi_pattrn_mask, 10, 2) AS sig2, *
+           FROM vin_pattern),
+w AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY sig8, sig2
+        ORDER BY mak_nm ASC NULLS LAST, vin_signi_pattrn_mask ASC NULLS LAST, mdl_desc ASC NULLS LAST) = 1),
+c AS (SELECT sig8, sig2, count(*) AS n_patterns, count(DISTINCT mak_nm) AS n_makes FROM p GROUP BY sig8, sig2)
+SELECT w.sig8, w.sig2, w.vin_signi_pattrn_mask, w.mak_nm, w.mdl_desc, c.n_patterns, c.n_makes
+FROM w JOIN c ON c.sig8 IS NOT DISTINCT FROM w.sig8 AND c.sig2 IS NOT DISTINCT FROM w.sig2
+"""
+
+DIM_VEHICLE_SQL = f"""
+WITH v AS (SELECT * FROM vehicle WHERE _fivetran_deleted = false AND vinnumber IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY vinnumber ORDER BY updatedon DESC NULLS LAST, vehicleid DESC NULLS LAST) = 1),
+cat AS ({VIN_SIGNATURE_CATALOGUE_SQL})
+SELECT v.vinnumber AS vin, v.vehicleid AS vehicle_id, v.transactionid AS transaction_id,
+       v.vehicletypeid AS vehicle_type_id, v.statusid AS status_id, v.vehicleyear AS vehicle_year,
+       upper(ltrim(coalesce(cat.mak_nm, v.vehiclemake))) AS vehicle_make,
+       upper(ltrim(coalesce(cat.mdl_desc, v.vehiclemodel))) AS vehicle_model,
+       cat.vin_signi_pattrn_mask AS vin_pattern_mask, cat.mak_nm IS NOT NULL AS vin_decoded_correctly,
+       v.createdon AS created_at, v.updatedon AS updated_at, v._fivetran_synced AS ingested_at
+FROM v LEFT JOIN cat ON cat.sig8 = substr(trim(v.vinnumber), 1, 8) AND cat.sig2 = substr(trim(v.vinnumber), 10, 2)
+"""
+
+DECODE_COVERAGE_SQL = f"""
+SELECT vehicle_make, count(*) AS vehicles, count(*) FILTER (WHERE vin_decoded_correctly) AS decoded,
+       count(*) FILTER (WHERE vin_pattern_mask IS NOT NULL AND NOT vin_decoded_correctly) AS matched_without_make,
+       count(*) FILTER (WHERE vin_pattern_mask IS NULL) AS unmatched,
+       CAST(count(*) FILTER (WHERE vin_decoded_correctly) AS DOUBLE) / count(*) AS decoded_share
+FROM ({DIM_VEHICLE_SQL}) GROUP BY vehicle_make
+"""
+
+VEHICLE_REPAIR_HISTORY_SQL = """
+SELECT upper(trim(vinnumber)) AS vin_key, count(DISTINCT vehicleid) AS vehicle_records,
+       count(DISTINCT transactionid) AS transactions, min(createdon) AS first_seen, max(createdon) AS last_seen
+FROM vehicle WHERE _fivetran_deleted = false AND vinnumber IS NOT NULL GROUP BY 1
+"""

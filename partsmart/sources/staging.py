@@ -52,3 +52,39 @@ def stage(raw: DataFrame, spec: SourceSpec) -> DataFrame:
 def returned(staged: DataFrame, spec: SourceSpec) -> DataFrame:
     """The staged columns a staging job returns (wide payloads left out)."""
     return staged.select(*spec.returned_names)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+_SQL_TYPES = {
+    "bigint": "BIGINT",
+    "string": "VARCHAR",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "decimal": "DECIMAL(38,4)",
+    "ts_ntz": "TIMESTAMP",
+    "ts": "TIMESTAMPTZ",
+}
+
+
+def staging_select_sql(spec: SourceSpec, where: str | None = None, returned_only: bool = True) -> str:
+    """SELECT that stages a raw table in SQL: the same casts and tombstone filter."""
+    names = set(spec.returned_names) if returned_only else None
+    items = []
+    for c in spec.staged_columns:
+        if names is not None and c.name not in names:
+            continue
+        src = "NULL" if c.name in spec.absent else c.raw_name
+        items.append(f"CAST({src} AS {_SQL_TYPES[c.type_name]}) AS {c.name}")
+    conds = []
+    if spec.replicated:
+        conds.append(f"{DELETED_COL} = false")
+    if where:
+        conds.append(where)
+    tail = f" WHERE {' AND '.join(conds)}" if conds else ""
+    return f"SELECT {', '.join(items)} FROM {spec.raw_table}{tail}"
+
+
+def staged_cte(spec: SourceSpec, returned_only: bool = False) -> str:
+    """``<staged_table> AS (...)``, for composing reference SQL."""
+    return f"{spec.staged_table} AS ({staging_select_sql(spec, returned_only=returned_only)})"

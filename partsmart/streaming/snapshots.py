@@ -1,0 +1,55 @@
+"""Versioned snapshot tables for exactly-once micro-batch upserts.
+
+A micro-batch ``n`` writes the complete new table to ``<root>/v=<n>`` and only
+then records ``n`` in ``<root>/_commits``.  Readers take the newest committed
+version, so a batch that failed half way is invisible, and a replayed batch
+whose version is already committed is skipped.  Plain Parquet gives no
+atomic in-place merge; writing whole versions is what makes replays
+harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Newest committed version, optionally the newest below ``before``."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        return commits.agg(F.max("version").alias("v")).first()["v"]
+
+    def is_committed(self, version: int) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("version") == version).isEmpty()
+
+    def read(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
+        v = self.latest_version(before) if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={v}")
+
+    def commit(self, version: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as ``version`` and mark it committed; returns the written table."""
+        path = f"{self.root}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        self.spark.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode("append").parquet(
+            f"{self.root}/_commits"
+        )
+        return self.spark.read.parquet(path)
