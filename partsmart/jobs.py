@@ -28,6 +28,12 @@ def _build(spark: SparkSession, source_dir: str) -> WarehouseBuild:
     return WarehouseBuild(spark, source_dir)
 
 
+def _tables(b: WarehouseBuild, *names: str) -> list[DataFrame]:
+    """Write the named tables (independent ones concurrently) and return them."""
+    b.build(names)
+    return [b.table(n) for n in names]
+
+
 def _staged(spark: SparkSession, source_dir: str, spec: specs.SourceSpec) -> DataFrame:
     return returned(_build(spark, source_dir).table(spec.staged_table), spec)
 
@@ -146,15 +152,15 @@ def contact_survivors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).table("dim_dealer")
+    return _tables(_build(spark, source_dir), "dim_dealer")[0]
 
 
 def dim_shop(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).table("dim_shop")
+    return _tables(_build(spark, source_dir), "dim_shop")[0]
 
 
 def dim_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).table("dim_vehicle")
+    return _tables(_build(spark, source_dir), "dim_vehicle")[0]
 
 
 def dim_dealer_trial(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,16 +223,27 @@ def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.warehouse.write("contact_history", contacts.contact_history_scd2(b.raw("contact")))
 
 
+def _prebuilt(spark: SparkSession, source_dir: str, names) -> WarehouseBuild:
+    b = _build(spark, source_dir)
+    b.build(list(names))
+    return b
+
+
+_STAGED_LOGS = [s.staged_table for s in specs.CHANGE_LOGS]
+
+
 def quality_report_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.report(quality.STAGING_RULES, _build(spark, source_dir).table)
+    rules = quality.STAGING_RULES
+    return quality.report(rules, _prebuilt(spark, source_dir, quality.rule_tables(rules)).table)
 
 
 def quality_report_published(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.report(quality.PUBLISHED_RULES, _build(spark, source_dir).table)
+    rules = quality.PUBLISHED_RULES
+    return quality.report(rules, _prebuilt(spark, source_dir, quality.rule_tables(rules)).table)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_key_report(_build(spark, source_dir).table)
+    return quality.duplicate_key_report(_prebuilt(spark, source_dir, _STAGED_LOGS).table)
 
 
 def orphan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,15 +262,15 @@ def orphan_partpool(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_staged_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_staged_columns(_build(spark, source_dir).table)
+    return quality.profile_staged_columns(_prebuilt(spark, source_dir, _STAGED_LOGS).table)
 
 
 def profile_staged_columns_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_staged_columns(_build(spark, source_dir).table, approx=True)
+    return quality.profile_staged_columns(_prebuilt(spark, source_dir, _STAGED_LOGS).table, approx=True)
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.join_coverage_report(_build(spark, source_dir).table)
+    return quality.join_coverage_report(_prebuilt(spark, source_dir, _STAGED_LOGS).table)
 
 
 def key_case_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,8 +301,7 @@ def reconcile_extended_price(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def transaction_parties(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
-    return analytics.transaction_parties(b.table("fct_transaction"), b.table("dim_dealer"), b.table("dim_shop"))
+    return analytics.transaction_parties(*_tables(_build(spark, source_dir), "fct_transaction", "dim_dealer", "dim_shop"))
 
 
 def _current(b: WarehouseBuild, fact: facts.FactSpec) -> DataFrame:

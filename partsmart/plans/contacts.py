@@ -53,7 +53,12 @@ def contact_survivors(staged_contacts: DataFrame) -> DataFrame:
     best = keep_first(
         cleaned,
         ["org_key", "contact_type_id"],
-        [F.col("updated_at").desc_nulls_last(), F.col("__score").desc(), F.col("contact_id").desc_nulls_last()],
+        [
+            F.col("updated_at").desc_nulls_last(),
+            F.col("__score").desc(),
+            F.col("contact_id").desc_nulls_last(),
+            F.col("ingested_at").desc_nulls_last(),
+        ],
     )
     return best.select(*SURVIVOR_COLUMNS)
 
@@ -140,7 +145,7 @@ def _survivors_cte() -> str:
         "  FROM stage_contact WHERE org_key IS NOT NULL"
         "   AND (first_name IS NOT NULL OR last_name IS NOT NULL OR org_name IS NOT NULL)))"
         " QUALIFY row_number() OVER (PARTITION BY org_key, contact_type_id"
-        "  ORDER BY updated_at DESC NULLS LAST, score DESC, contact_id DESC) = 1)"
+        "  ORDER BY updated_at DESC NULLS LAST, score DESC, contact_id DESC, ingested_at DESC NULLS LAST) = 1)"
     )
 
 

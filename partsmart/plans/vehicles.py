@@ -69,7 +69,7 @@ def int_vehicle(vehicles: DataFrame, patterns: DataFrame) -> DataFrame:
     newest = keep_first(
         vehicles.where(F.col("vin").isNotNull()),
         ["vin"],
-        [F.col("updated_at").desc_nulls_last(), F.col("vehicle_id").desc_nulls_last()],
+        [F.col("updated_at").desc_nulls_last(), F.col("vehicle_id").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()],
     )
     catalogue = vin_signature_catalogue(patterns).where(F.col("sig8").isNotNull() & F.col("sig2").isNotNull())
     sig8, sig2 = S.positional_signature(F.trim(F.col("vin")), SIGNATURE_SPANS)
@@ -151,7 +151,7 @@ FROM w JOIN c ON c.sig8 IS NOT DISTINCT FROM w.sig8 AND c.sig2 IS NOT DISTINCT F
 
 DIM_VEHICLE_SQL = f"""
 WITH v AS (SELECT * FROM vehicle WHERE _fivetran_deleted = false AND vinnumber IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY vinnumber ORDER BY updatedon DESC NULLS LAST, vehicleid DESC NULLS LAST) = 1),
+           QUALIFY row_number() OVER (PARTITION BY vinnumber ORDER BY updatedon DESC NULLS LAST, vehicleid DESC NULLS LAST, _fivetran_synced DESC NULLS LAST) = 1),
 cat AS ({VIN_SIGNATURE_CATALOGUE_SQL})
 SELECT v.vinnumber AS vin, v.vehicleid AS vehicle_id, v.transactionid AS transaction_id,
        v.vehicletypeid AS vehicle_type_id, v.statusid AS status_id, v.vehicleyear AS vehicle_year,
