@@ -36,6 +36,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequen
     return keep_first(df, keys, [F.col(ts).desc_nulls_last(), *tiebreak])
 
 
+def best_record(
+    df: DataFrame, keys: Sequence[str], ts: str, score: Column, tiebreak: Sequence[Column] = ()
+) -> DataFrame:
+    """Newest row per key; on equal times the most complete (highest score) wins."""
+    return keep_first(df, keys, [F.col(ts).desc_nulls_last(), score.desc(), *tiebreak])
+
+
+def latest_per_parent(df: DataFrame, key: str, out: str, width: int, ts: str, tiebreak: Sequence[Column] = ()) -> DataFrame:
+    """Newest row across all sub-keys of one parent id (the first ``width`` characters of ``key``)."""
+    keyed = df.withColumn(out, F.substring(F.col(key), 1, width))
+    return keep_first(keyed, [out], [F.col(ts).desc_nulls_last(), *tiebreak])
+
+
+def prefer_matched(df: DataFrame, keys: Sequence[str], flag: Column, tiebreak: Sequence[Column] = ()) -> DataFrame:
+    """One row per key, a row whose flag is true before one whose flag is not."""
+    return keep_first(df, keys, [F.when(flag, 0).otherwise(1), *tiebreak])
+
+
 def current_rows(
     raw: DataFrame,
     key: str,

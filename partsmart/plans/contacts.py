@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsmart.functions import standardize as S
-from partsmart.operators.survivorship import keep_first
+from partsmart.operators.filters import require_all, require_any
+from partsmart.operators.history import scd2_versions
+from partsmart.operators.survivorship import best_record
 from partsmart.sources.specs import DELETED_COL, SYNC_COL
 
 # Fields whose presence makes one contact record more complete than another.
@@ -23,10 +25,7 @@ SURVIVOR_COLUMNS = (
 
 def clean_contacts(staged: DataFrame) -> DataFrame:
     """Filter, then clean: keyed contacts that carry some name."""
-    named = staged.where(
-        F.col("org_key").isNotNull()
-        & (F.col("first_name").isNotNull() | F.col("last_name").isNotNull() | F.col("org_name").isNotNull())
-    )
+    named = require_any(require_all(staged, ["org_key"]), ["first_name", "last_name", "org_name"])
     return named.withColumns(
         {
             "org_key": S.code("org_key"),
@@ -50,15 +49,12 @@ def contact_survivors(staged_contacts: DataFrame) -> DataFrame:
     cleaned = clean_contacts(staged_contacts).withColumn(
         "__score", S.completeness_score(COMPLETENESS_FIELDS)
     )
-    best = keep_first(
+    best = best_record(
         cleaned,
         ["org_key", "contact_type_id"],
-        [
-            F.col("updated_at").desc_nulls_last(),
-            F.col("__score").desc(),
-            F.col("contact_id").desc_nulls_last(),
-            F.col("ingested_at").desc_nulls_last(),
-        ],
+        "updated_at",
+        F.col("__score"),
+        [F.col("contact_id").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()],
     )
     return best.select(*SURVIVOR_COLUMNS)
 
@@ -80,34 +76,14 @@ def contact_history_scd2(raw_contacts: DataFrame) -> DataFrame:
 
     A live row opens a version unless the row before it is live with equal
     tracked values; the version ends at the next row that opens a version or
-    deletes the contact.  Verbatim repeated rows sort next to each other
-    (hash tie-break), so a repeat simply extends its own version and no
-    separate de-duplication shuffle is needed.
+    deletes the contact.
     """
-    log = raw_contacts.where(F.col(DELETED_COL).isNotNull())
-    row_hash = F.xxhash64(*[F.col(c) for c in raw_contacts.columns])
-    w = Window.partitionBy("contactid").orderBy(F.col(SYNC_COL), row_hash)
-    marked = log.select(
-        "contactid",
-        SYNC_COL,
-        DELETED_COL,
-        *HISTORY_TRACKED,
-        row_hash.alias("__h"),
-        F.lag(DELETED_COL).over(w).alias("__prev_deleted"),
-        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in HISTORY_TRACKED],
-    )
-    unchanged = F.lit(True)
-    for c in HISTORY_TRACKED:
-        unchanged = unchanged & F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
-    starts_version = (~F.col(DELETED_COL)) & ~((F.col("__prev_deleted") == F.lit(False)) & unchanged)
-    boundaries = marked.withColumn("__starts", starts_version).where(F.col("__starts") | F.col(DELETED_COL))
-    wb = Window.partitionBy("contactid").orderBy(F.col(SYNC_COL), F.col("__h"))
-    versions = boundaries.withColumn("valid_to", F.lead(SYNC_COL).over(wb)).where(F.col("__starts"))
+    versions = scd2_versions(raw_contacts, "contactid", SYNC_COL, DELETED_COL, list(HISTORY_TRACKED))
     return versions.select(
         F.col("contactid").alias("contact_id"),
-        F.col(SYNC_COL).alias("valid_from"),
+        "valid_from",
         "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        "is_current",
         *[F.col(raw).alias(staged) for raw, staged in HISTORY_TRACKED.items()],
     )
 

@@ -9,26 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SENTINEL_ID = 0
-
+from partsmart.operators.filters import drop_sentinel
 
-def drop_sentinel(df: DataFrame, key: str, value: int = SENTINEL_ID) -> DataFrame:
-    """Remove the sentinel row; NULL keys are removed with it."""
-    return df.where(F.col(key) != F.lit(value))
+SENTINEL_ID = 0
 
 
 def ref_country(staged: DataFrame) -> DataFrame:
-    return drop_sentinel(staged, "country_id").select(
+    return drop_sentinel(staged, "country_id", SENTINEL_ID).select(
         "country_id", "country_name", "two_letter_iso_code", "three_letter_iso_code", "ingested_at"
     )
 
 
 def ref_currency(staged: DataFrame) -> DataFrame:
-    return drop_sentinel(staged, "currency_id").select("currency_id", "currency_code", "currency_name", "ingested_at")
+    return drop_sentinel(staged, "currency_id", SENTINEL_ID).select("currency_id", "currency_code", "currency_name", "ingested_at")
 
 
 def int_manufacturer(staged: DataFrame) -> DataFrame:
-    return drop_sentinel(staged, "manufacturer_id")
+    return drop_sentinel(staged, "manufacturer_id", SENTINEL_ID)
 
 
 def dim_manufacturer(int_manufacturer_df: DataFrame) -> DataFrame:

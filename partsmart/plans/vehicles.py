@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsmart.functions import standardize as S
-from partsmart.operators.survivorship import keep_first
+from partsmart.operators.joins import signature_join
+from partsmart.operators.survivorship import latest_per_key
 
 # A VIN signature: characters 1-8 and 10-11 (position 9, the check digit, is ignored).
 SIGNATURE_SPANS = ((1, 8), (10, 2))
@@ -59,6 +60,13 @@ def vin_signature_catalogue(patterns: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_patterns(patterns: DataFrame) -> DataFrame:
+    """One decoding pattern per complete signature, as the vehicle job matches them."""
+    return vin_signature_catalogue(patterns).where(F.col("sig8").isNotNull() & F.col("sig2").isNotNull()).select(
+        "sig8", "sig2", "vin_signi_pattrn_mask", "mak_nm", "mdl_desc"
+    )
+
+
 def int_vehicle(vehicles: DataFrame, patterns: DataFrame) -> DataFrame:
     """Newest record per VIN, decoded against the signature catalogue.
 
@@ -66,22 +74,14 @@ def int_vehicle(vehicles: DataFrame, patterns: DataFrame) -> DataFrame:
     recorded values one column at a time.  "Decoded" means the matched
     pattern carries a make.
     """
-    newest = keep_first(
+    newest = latest_per_key(
         vehicles.where(F.col("vin").isNotNull()),
         ["vin"],
-        [F.col("updated_at").desc_nulls_last(), F.col("vehicle_id").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()],
-    )
-    catalogue = vin_signature_catalogue(patterns).where(F.col("sig8").isNotNull() & F.col("sig2").isNotNull())
-    sig8, sig2 = S.positional_signature(F.trim(F.col("vin")), SIGNATURE_SPANS)
-    keyed = newest.withColumns({"__sig8": sig8, "__sig2": sig2})
-    cat = catalogue.select(
-        F.col("sig8").alias("__sig8"),
-        F.col("sig2").alias("__sig2"),
-        F.col("vin_signi_pattrn_mask").alias("vin_pattern_mask"),
-        "mak_nm",
-        "mdl_desc",
+        "updated_at",
+        [F.col("vehicle_id").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()],
     )
-    matched = keyed.drop("vin_decoded_correctly").join(cat, ["__sig8", "__sig2"], "left")
+    cat = dedupe_patterns(patterns).withColumnRenamed("vin_signi_pattrn_mask", "vin_pattern_mask")
+    matched = signature_join(newest.drop("vin_decoded_correctly"), cat, "vin", SIGNATURE_SPANS, ["sig8", "sig2"])
     return matched.select(
         "vin",
         "vehicle_id",

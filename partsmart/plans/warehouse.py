@@ -145,7 +145,7 @@ class WarehouseBuild:
                     self._built[name] = self.warehouse.write(name, df)
             return self._built[name]
 
-    def build(self, names: Sequence[str], parallelism: int = 4) -> None:
+    def build(self, names: Sequence[str], parallelism: int = 8) -> None:
         """Write the named tables and their inputs, independent ones concurrently."""
         for layer in dependency_layers(names):
             with ThreadPoolExecutor(max_workers=parallelism) as pool:

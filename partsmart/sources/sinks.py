@@ -33,6 +33,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Write at least one file per core.
+
+    A table read from a handful of small files would otherwise be written
+    as a handful of files, and every later scan of it would run on a
+    handful of cores.  A plan that already has that many partitions (any
+    table at cluster scale) is left alone, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def full_refresh(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -65,7 +79,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
-        full_refresh(df, self.path(table))
+        full_refresh(spread(df), self.path(table))
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:

@@ -19,25 +19,25 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        self._versions: set[int] | None = None
+
+    def versions(self) -> set[int]:
+        """Committed versions; read from storage once, then kept current by ``commit``."""
+        if self._versions is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/_commits").select("version").distinct().collect()
+                self._versions = {r["version"] for r in rows}
+            except AnalysisException:
+                self._versions = set()
+        return self._versions
 
     def latest_version(self, before: int | None = None) -> int | None:
         """Newest committed version, optionally the newest below ``before``."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        return commits.agg(F.max("version").alias("v")).first()["v"]
+        candidates = [v for v in self.versions() if before is None or v < before]
+        return max(candidates) if candidates else None
 
     def is_committed(self, version: int) -> bool:
-        commits = self._commits()
-        return commits is not None and not commits.where(F.col("version") == version).isEmpty()
+        return version in self.versions()
 
     def read(self, version: int | None = None, before: int | None = None) -> DataFrame | None:
         v = self.latest_version(before) if version is None else version
@@ -52,4 +52,5 @@ class SnapshotTable:
         self.spark.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+        self.versions().add(version)
         return self.spark.read.parquet(path)
