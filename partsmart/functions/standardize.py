@@ -88,6 +88,10 @@ def standardize_names(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: name_case(c) for c in cols})
 
 
+def standardize_address(df: DataFrame, col: str) -> DataFrame:
+    return df.withColumn(col, address_line(col))
+
+
 def canonical_key(df: DataFrame, col: str, out: str | None = None, width: int = 11) -> DataFrame:
     return df.withColumn(out or col, parent_key(col, width))
 

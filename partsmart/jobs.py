@@ -8,6 +8,7 @@ result as a DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -218,6 +219,45 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- history and quality ---------------------------------------------------
 
+# Snapshot times of the dealer history: year ends across the replication
+# span, then the latest state.
+DEALER_SNAPSHOT_TIMES = (
+    datetime(2023, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
+    datetime(2024, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
+    datetime(2025, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
+)
+_DEALER_SOURCES = ("dealer_trial", "dealer_link", "dealer_enrollment", "contact")
+
+
+def dealer_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None) -> DataFrame:
+    """The dealer entity built from the rows replicated up to ``as_of`` (all rows for ``None``)."""
+    base = _build(spark, source_dir)
+    raw = {t: base.raw(t) for t in _DEALER_SOURCES}
+    if as_of is not None:
+        raw = {t: df.where(F.col(specs.SYNC_COL) <= F.lit(as_of)) for t, df in raw.items()}
+    return WarehouseBuild(spark, source_dir, warehouse=base.warehouse, raw_inputs=raw).table("int_dealer")
+
+
+
+def dealer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the dealer entity, snapshotted at each year end and at the latest sync."""
+    from partsmart.operators.history import scd2_snapshot
+    from partsmart.sources.incremental import high_water_mark
+
+    b = _build(spark, source_dir)
+    marks = [high_water_mark(b.raw(s), specs.SYNC_COL) for s in _DEALER_SOURCES]
+    # Collected timestamps are naive local times; astimezone reads them as such.
+    latest = max(t.astimezone(timezone.utc) for t in marks if t is not None)
+    times = [*(t for t in DEALER_SNAPSHOT_TIMES if t < latest), latest]
+    # The states are independent builds: run them concurrently, then fold in time order.
+    with ThreadPoolExecutor(max_workers=len(times)) as pool:
+        states = list(pool.map(lambda t: dealer_as_of(spark, source_dir, t), times))
+    history = None
+    for i, (as_of, current) in enumerate(zip(times, states)):
+        folded = scd2_snapshot(history, current, "dealer_id", list(dealers.DEALER_HISTORY_TRACKED), as_of)
+        history = b.warehouse.write(f"dealer_history_{i}", folded)
+    return history
+
 def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     return b.warehouse.write("contact_history", contacts.contact_history_scd2(b.raw("contact")))

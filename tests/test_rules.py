@@ -167,3 +167,12 @@ def test_contact_history_versions(spark):
     )
     got = sorted((r.valid_from.hour, r.valid_to.hour if r.valid_to else None, r.email) for r in contacts.contact_history_scd2(raw).collect())
     assert got == [(1, 3, "a"), (3, 4, "b"), (5, None, "b")]
+
+
+def test_history_first_row_with_all_tracked_values_null_opens_a_version(spark):
+    from partsmart.operators.history import scd2_versions
+
+    rows = [(1, None, dt.datetime(2024, 1, 1, 1, tzinfo=UTC), False), (1, "a", dt.datetime(2024, 1, 1, 2, tzinfo=UTC), False)]
+    log = spark.createDataFrame(rows, "k bigint, v string, synced timestamp, deleted boolean")
+    got = sorted((r.valid_from.hour, r.v) for r in scd2_versions(log, "k", "synced", "deleted", ["v"]).collect())
+    assert got == [(1, None), (2, "a")]
