@@ -18,9 +18,9 @@ DIM_VEHICLE_COLUMNS = (
     "updated_at", "ingested_at",
 )
 
-# Relative standard deviation for approximate distinct counts: 1% keeps the
-# estimate well inside a 5% error bound.
-APPROX_RSD = 0.01
+# Relative standard deviation for approximate distinct counts (2^13 registers,
+# about 1.15%): a 5% error bound sits more than four deviations out.
+APPROX_RSD = 0.0125
 
 
 def _signature(col) -> list:

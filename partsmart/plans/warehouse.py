@@ -142,7 +142,8 @@ class WarehouseBuild:
                 if name in VIEWS:
                     self._built[name] = publish_view(df, name)
                 else:
-                    self._built[name] = self.warehouse.write(name, df)
+                    narrow = all(i.startswith("raw:") for i in JOBS[name].inputs) and name.startswith("stage_")
+                    self._built[name] = self.warehouse.write(name, df, narrow=narrow)
             return self._built[name]
 
     def build(self, names: Sequence[str], parallelism: int = 8) -> None:

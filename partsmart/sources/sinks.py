@@ -36,10 +36,11 @@ def work_root(spark: SparkSession) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Write at least one file per core.
 
-    A table read from a handful of small files would otherwise be written
-    as a handful of files, and every later scan of it would run on a
-    handful of cores.  A plan that already has that many partitions (any
-    table at cluster scale) is left alone, so no shuffle is added there.
+    For narrow plans only (scan, filter, project: staging).  A table staged
+    from a handful of small files would otherwise be written as a handful of
+    files, and every later scan of it would run on a handful of cores.  A
+    scan that already has that many splits (any table at cluster scale) is
+    left alone, so no shuffle is added there.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -78,8 +79,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        full_refresh(spread(df), self.path(table))
+    def write(self, table: str, df: DataFrame, narrow: bool = False) -> DataFrame:
+        """Replace a table; ``narrow`` marks a shuffle-free plan whose files may be spread."""
+        full_refresh(spread(df) if narrow else df, self.path(table))
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
