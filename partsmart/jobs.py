@@ -25,6 +25,23 @@ from partsmart.sources.staging import returned, stage
 INCREMENTAL_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
+def _incremental_sql(spec: specs.SourceSpec, propagate_deletes: bool = False) -> str:
+    from partsmart.sources.incremental import incremental_load_sql
+
+    return incremental_load_sql(spec, INCREMENTAL_CUTOFF.strftime("%Y-%m-%d %H:%M:%S+00"), propagate_deletes)
+
+
+# Reference SQL (DuckDB) of the incremental loads.
+INCREMENTAL_LOAD_CONTACT_SQL = _incremental_sql(specs.CONTACT)
+INCREMENTAL_LOAD_TRANSACTION_SQL = _incremental_sql(specs.TRANSACTION)
+INCREMENTAL_LOAD_DOCUMENT_SQL = _incremental_sql(specs.DOCUMENT)
+INCREMENTAL_LOAD_LINEITEM_SQL = _incremental_sql(specs.LINEITEM)
+INCREMENTAL_LOAD_PARTPOOL_SQL = _incremental_sql(specs.PARTPOOL)
+INCREMENTAL_LOAD_VEHICLE_SQL = _incremental_sql(specs.VEHICLE)
+INCREMENTAL_LOAD_ENROLLMENT_SQL = _incremental_sql(specs.ENROLLMENT)
+INCREMENTAL_LOAD_CONTACT_PROPAGATE_DELETES_SQL = _incremental_sql(specs.CONTACT, propagate_deletes=True)
+
+
 def _build(spark: SparkSession, source_dir: str) -> WarehouseBuild:
     return WarehouseBuild(spark, source_dir)
 

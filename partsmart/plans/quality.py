@@ -132,3 +132,106 @@ HIGH_WATER_MARKS_SQL = " UNION ALL ".join(
     f" FROM {s.raw_table} WHERE _fivetran_deleted = false"
     for s in specs.CHANGE_LOGS
 )
+
+
+def _table_sql() -> dict[str, str]:
+    """Reference SQL of every table a rule reads, keyed by table name."""
+    from partsmart.plans import contacts, dealers, facts, shops, vehicles
+    from partsmart.sources.staging import staging_select_sql
+
+    out = {s.staged_table: staging_select_sql(s, returned_only=False) for s in specs.CHANGE_LOGS}
+    out.update(
+        {
+            "stage_contact_type": shops.STAGE_CONTACT_TYPE_SQL,
+            "ref_contact_type": shops.REF_CONTACT_TYPE_SQL,
+            "ref_oem": dealers.REF_OEM_SQL,
+            "contact_survivors": contacts.CONTACT_SURVIVORS_SQL,
+            "dim_dealer": dealers.DIM_DEALER_SQL,
+            "dim_shop": shops.DIM_SHOP_SQL,
+            "dim_vehicle": vehicles.DIM_VEHICLE_SQL,
+            "dim_dealer_trial": dealers.DIM_DEALER_TRIAL_SQL,
+            "bridge_dealer_oem": dealers.BRIDGE_DEALER_OEM_SQL,
+            "bridge_dealer_distance": dealers.BRIDGE_DEALER_DISTANCE_SQL,
+            "fct_transaction": facts.FCT_TRANSACTION_SQL,
+            "fct_document": facts.FCT_DOCUMENT_SQL,
+            "fct_lineitem": facts.FCT_LINEITEM_SQL,
+            "fct_partpool": facts.FCT_PARTPOOL_SQL,
+        }
+    )
+    return out
+
+
+TABLE_SQL = _table_sql()
+
+
+def _rule_sql(r: Rule) -> str:
+    head = f"SELECT '{r.table}' AS table_name, '{r.rule}' AS rule, '{r.column_names}' AS column_names"
+    t = f"({TABLE_SQL[r.table]})"
+    c = r.columns[0]
+    if r.rule == "not_null":
+        return f"{head}, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t}"
+    if r.rule == "unique":
+        return (
+            f"{head}, (SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL"
+            f" GROUP BY {c} HAVING count(*) > 1)) AS failures"
+        )
+    parent, pc = r.parent
+    return (
+        f"{head}, count(*) AS failures FROM {t} WHERE {c} IS NOT NULL"
+        f" AND {c} NOT IN (SELECT {pc} FROM ({TABLE_SQL[parent]}) WHERE {pc} IS NOT NULL)"
+    )
+
+
+def quality_report_sql(rules: list[Rule]) -> str:
+    return " UNION ALL ".join(_rule_sql(r) for r in rules)
+
+
+QUALITY_REPORT_STAGING_SQL = quality_report_sql(STAGING_RULES)
+QUALITY_REPORT_PUBLISHED_SQL = quality_report_sql(PUBLISHED_RULES)
+
+DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{s.staged_table}' AS table_name, CAST({s.key[0]} AS VARCHAR) AS key_value,"
+    f" CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS distinct_rows"
+    f" FROM (SELECT *, count(*) AS n FROM ({TABLE_SQL[s.staged_table]}) GROUP BY ALL)"
+    f" WHERE {s.key[0]} IS NOT NULL GROUP BY {s.key[0]} HAVING sum(n) > 1"
+    for s in specs.CHANGE_LOGS
+)
+
+JOIN_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (WITH c AS (SELECT {cc} AS k, count(*) AS n FROM ({TABLE_SQL[c]}) GROUP BY 1),"
+    f" p AS (SELECT DISTINCT {pc} AS k FROM ({TABLE_SQL[p]}) WHERE {pc} IS NOT NULL),"
+    f" j AS (SELECT c.k AS ck, c.n, p.k AS pk FROM c FULL JOIN p ON c.k = p.k),"
+    f" s AS (SELECT coalesce(sum(n), 0) AS child_rows,"
+    f"  coalesce(sum(n) FILTER (WHERE ck IS NULL), 0) AS null_key_rows,"
+    f"  coalesce(sum(n) FILTER (WHERE pk IS NOT NULL), 0) AS matched_rows,"
+    f"  coalesce(sum(n) FILTER (WHERE ck IS NOT NULL AND pk IS NULL), 0) AS orphan_rows,"
+    f"  count(pk) AS parent_keys, count(pk) FILTER (WHERE n IS NULL) AS childless_parent_keys,"
+    f"  coalesce(max(n) FILTER (WHERE pk IS NOT NULL), 0) AS max_children_per_key FROM j)"
+    f" SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table,"
+    f" CAST(child_rows AS BIGINT) AS child_rows, CAST(null_key_rows AS BIGINT) AS null_key_rows,"
+    f" CAST(matched_rows AS BIGINT) AS matched_rows, CAST(orphan_rows AS BIGINT) AS orphan_rows,"
+    f" CASE WHEN child_rows = 0 THEN NULL ELSE CAST(orphan_rows AS DOUBLE) / child_rows END AS orphan_share,"
+    f" parent_keys, childless_parent_keys, CAST(max_children_per_key AS BIGINT) AS max_children_per_key FROM s)"
+    for c, cc, p, pc in JOIN_RELATIONSHIPS
+)
+
+
+def _profile_sql() -> str:
+    from partsmart.sources.staging import staging_select_sql
+
+    parts = []
+    for s in specs.CHANGE_LOGS:
+        t = f"({staging_select_sql(s)})"
+        for c in s.returned_names:
+            parts.append(
+                f"SELECT '{s.staged_table}' AS table_name, '{c}' AS column_name, count(*) AS row_count,"
+                f" count(*) FILTER (WHERE {c} IS NULL) AS null_count,"
+                f" CASE WHEN count(*) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) END"
+                f" AS null_share, count(DISTINCT {c}) AS distinct_values,"
+                f" count(*) FILTER (WHERE {c} IS NULL) = count(*) AS is_all_null,"
+                f" count(DISTINCT {c}) = 1 AND count(*) FILTER (WHERE {c} IS NULL) = 0 AS is_constant FROM {t}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_STAGED_COLUMNS_SQL = _profile_sql()

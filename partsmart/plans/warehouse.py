@@ -183,3 +183,14 @@ def build_warehouse(build: WarehouseBuild, names: Sequence[str] = PUBLISHED) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _build_report_sql() -> str:
+    from partsmart.plans.quality import TABLE_SQL
+
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({TABLE_SQL[n]})" for n in PUBLISHED if n not in VIEWS
+    )
+
+
+BUILD_WAREHOUSE_SQL = _build_report_sql()
