@@ -14,20 +14,20 @@ def scd2_versions(log: DataFrame, key: str, sync: str, deleted: str, tracked: Se
     Rows with a NULL tombstone flag are ignored.  A live row opens a version
     unless the row before it is live with equal tracked values (NULL equals
     NULL); a version ends at the next row that opens a version or deletes
-    the key.  Verbatim repeated rows sort next to each other (hash
-    tie-break), so a repeat extends its own version and no separate
-    de-duplication shuffle is needed.  The output keeps the key, the
+    the key.  Verbatim repeated rows sort next to each other, so a repeat
+    extends its own version and no separate de-duplication shuffle is needed.  The output keeps the key, the
     interval and the tracked columns of the version's first row.
     """
     rows = log.where(F.col(deleted).isNotNull())
-    row_hash = F.xxhash64(*[F.col(c) for c in log.columns])
-    w = Window.partitionBy(key).orderBy(F.col(sync), row_hash)
+    # A total order on everything the output depends on: rows equal under it
+    # are interchangeable, so the result does not depend on how ties fall.
+    order = [F.col(sync).asc(), F.col(deleted).asc(), *[F.col(c).asc_nulls_last() for c in tracked]]
+    w = Window.partitionBy(key).orderBy(*order)
     marked = rows.select(
         key,
         sync,
         deleted,
         *tracked,
-        row_hash.alias("__h"),
         F.lag(deleted).over(w).alias("__prev_deleted"),
         *[F.lag(c).over(w).alias(f"__prev_{c}") for c in tracked],
     )
@@ -37,7 +37,7 @@ def scd2_versions(log: DataFrame, key: str, sync: str, deleted: str, tracked: Se
     extends_previous = F.coalesce(F.col("__prev_deleted") == F.lit(False), F.lit(False)) & unchanged
     starts = (~F.col(deleted)) & ~extends_previous
     boundaries = marked.withColumn("__starts", starts).where(F.col("__starts") | F.col(deleted))
-    wb = Window.partitionBy(key).orderBy(F.col(sync), F.col("__h"))
+    wb = Window.partitionBy(key).orderBy(*order)
     versions = boundaries.withColumn("valid_to", F.lead(sync).over(wb)).where(F.col("__starts"))
     return versions.select(
         key,

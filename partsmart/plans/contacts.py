@@ -147,14 +147,15 @@ FROM v WHERE raw IS NOT NULL GROUP BY 1 HAVING count(DISTINCT raw) > 1
 """
 
 _PREV = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in HISTORY_TRACKED)
+_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in HISTORY_TRACKED)
 _SAME = " AND ".join(f"{c} IS NOT DISTINCT FROM p_{c}" for c in HISTORY_TRACKED)
 
 CONTACT_HISTORY_SCD2_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM contact WHERE _fivetran_deleted IS NOT NULL),
 m AS (SELECT *, lag(_fivetran_deleted) OVER w AS pd, {_PREV} FROM r
-      WINDOW w AS (PARTITION BY contactid ORDER BY _fivetran_synced)),
+      WINDOW w AS (PARTITION BY contactid ORDER BY _fivetran_synced, _fivetran_deleted, {_ORDER})),
 b AS (SELECT *, (NOT _fivetran_deleted) AND NOT (coalesce(pd = false, false) AND {_SAME}) AS starts FROM m),
-v AS (SELECT *, lead(_fivetran_synced) OVER (PARTITION BY contactid ORDER BY _fivetran_synced) AS valid_to
+v AS (SELECT *, lead(_fivetran_synced) OVER (PARTITION BY contactid ORDER BY _fivetran_synced, _fivetran_deleted, {_ORDER}) AS valid_to
       FROM b WHERE starts OR _fivetran_deleted)
 SELECT contactid AS contact_id, _fivetran_synced AS valid_from, valid_to, valid_to IS NULL AS is_current,
        {", ".join(f"{raw} AS {staged}" for raw, staged in HISTORY_TRACKED.items())}
