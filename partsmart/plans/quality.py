@@ -75,8 +75,11 @@ def report(rules: list[Rule], table: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def duplicate_key_report(table: Callable[[str], DataFrame]) -> DataFrame:
-    """Every key value repeated within a staged change-log table."""
-    parts = [profiling.duplicate_keys(table(s.staged_table), s.key[0], s.staged_table) for s in specs.CHANGE_LOGS]
+    """Every key value repeated within a staged change-log table (rows as staging returns them)."""
+    parts = [
+        profiling.duplicate_keys(table(s.staged_table).select(*s.returned_names), s.key[0], s.staged_table)
+        for s in specs.CHANGE_LOGS
+    ]
     return _union(parts)
 
 
@@ -189,10 +192,16 @@ def quality_report_sql(rules: list[Rule]) -> str:
 QUALITY_REPORT_STAGING_SQL = quality_report_sql(STAGING_RULES)
 QUALITY_REPORT_PUBLISHED_SQL = quality_report_sql(PUBLISHED_RULES)
 
+def _returned_sql(s: specs.SourceSpec) -> str:
+    from partsmart.sources.staging import staging_select_sql
+
+    return staging_select_sql(s)
+
+
 DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{s.staged_table}' AS table_name, CAST({s.key[0]} AS VARCHAR) AS key_value,"
     f" CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS distinct_rows"
-    f" FROM (SELECT *, count(*) AS n FROM ({TABLE_SQL[s.staged_table]}) GROUP BY ALL)"
+    f" FROM (SELECT *, count(*) AS n FROM ({_returned_sql(s)}) GROUP BY ALL)"
     f" WHERE {s.key[0]} IS NOT NULL GROUP BY {s.key[0]} HAVING sum(n) > 1"
     for s in specs.CHANGE_LOGS
 )

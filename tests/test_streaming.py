@@ -47,3 +47,23 @@ def test_stream_keeps_newest_live_row_across_batches_and_restart(spark):
     _run(stream_stage(spark, landing, spec, table, os.path.join(root, "ckpt"), max_files_per_trigger=1))
     got = {r.dealer_oem_enrollment_id: r.oem_name for r in staged_snapshot(spark, table, spec).collect()}
     assert got == {1: "v2", 2: "a", 4: "new"}  # deletes are not propagated; NULL flags are ignored
+
+
+def test_half_written_version_is_invisible_and_replay_is_harmless(spark):
+    from partsmart.streaming.snapshots import SnapshotTable
+    from partsmart.streaming.stage_stream import merge_newest
+
+    root = tempfile.mkdtemp(prefix="snapshot-test-")
+    t = SnapshotTable(spark, root)
+    first = spark.createDataFrame([(1, "a", 1)], "k bigint, v string, s bigint")
+    t.commit(0, first)
+    # a crash after writing version 1's files but before its commit is recorded
+    spark.createDataFrame([(1, "junk", 9)], "k bigint, v string, s bigint").write.parquet(f"{root}/v=1")
+    fresh = SnapshotTable(spark, root)
+    assert fresh.latest_version() == 0
+    batch = spark.createDataFrame([(1, "b", 2), (2, "c", 1)], "k bigint, v string, s bigint")
+    for _ in range(2):  # the replayed batch recomputes the same version from version 0
+        merged = merge_newest(fresh.read(before=1), batch, ["k"], "s", "s")
+        fresh.commit(1, merged)
+        got = sorted(tuple(r) for r in fresh.read().collect())
+        assert got == [(1, "b", 2), (2, "c", 1)]
