@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 # - Adaptive execution with skew-join splitting: hot organisation keys.
 # - TIMESTAMP_MICROS output: written timestamps keep min/max statistics, so
 #   an incremental scan's mark filter can skip row groups.
+# - Partition sizing: scans split at 256 MB and adaptive execution coalesces
+#   shuffle output towards 256 MB partitions, so a task's share of a hot key
+#   stays within executor memory; set the initial shuffle partition count
+#   for the cluster (spark.sql.adaptive.coalescePartitions.initialPartitionNum).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -17,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
