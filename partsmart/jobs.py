@@ -47,6 +47,15 @@ def _build(spark: SparkSession, source_dir: str) -> WarehouseBuild:
     return WarehouseBuild(spark, source_dir)
 
 
+# Written even by report jobs: shared by several tables and costly to recompute.
+SHARED_TABLES = ("contact_survivors",)
+
+
+def _report(spark: SparkSession, source_dir: str) -> WarehouseBuild:
+    """A build for a report: only shared intermediates are written, the rest stays lazy."""
+    return WarehouseBuild(spark, source_dir, materialize=SHARED_TABLES)
+
+
 def _tables(b: WarehouseBuild, *names: str) -> list[DataFrame]:
     """Write the named tables (independent ones concurrently) and return them."""
     b.build(names)
@@ -211,11 +220,11 @@ def fct_partpool(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vin_signature_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vehicles.vin_signature_catalogue(_build(spark, source_dir).raw("vin_pattern"))
+    return vehicles.vin_signature_catalogue(_report(spark, source_dir).raw("vin_pattern"))
 
 
 def dealer_operational_only(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
+    b = _report(spark, source_dir)
     return dealers.dealer_operational_only(
         b.table("stage_dealer_trial"), b.table("stage_dealer_link"), b.table("stage_enrollment"),
         b.table("contact_survivors"),
@@ -225,7 +234,7 @@ def dealer_operational_only(spark: SparkSession, source_dir: str) -> DataFrame:
 def shop_operational_only(spark: SparkSession, source_dir: str) -> DataFrame:
     from partsmart.plans import shops
 
-    b = _build(spark, source_dir)
+    b = _report(spark, source_dir)
     return shops.shop_operational_only(
         b.table("stage_shop_config"), b.table("contact_survivors"), b.table("stage_contact_type")
     )
@@ -281,6 +290,12 @@ def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.warehouse.write("contact_history", contacts.contact_history_scd2(b.raw("contact")))
 
 
+def _report_prebuilt(spark: SparkSession, source_dir: str) -> WarehouseBuild:
+    b = _report(spark, source_dir)
+    b.build(list(SHARED_TABLES))
+    return b
+
+
 def _prebuilt(spark: SparkSession, source_dir: str, names) -> WarehouseBuild:
     b = _build(spark, source_dir)
     b.build(list(names))
@@ -313,7 +328,7 @@ def quality_report_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report_published(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = quality.PUBLISHED_RULES
-    return quality.report(rules, _prebuilt(spark, source_dir, quality.rule_tables(rules)).table)
+    return quality.report(rules, _report_prebuilt(spark, source_dir).table)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,17 +336,17 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
+    b = _report(spark, source_dir)
     return facts.orphans(b.table("fct_document"), "document_id", "transaction_id", b.table("fct_transaction"), "transaction_id")
 
 
 def orphan_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
+    b = _report(spark, source_dir)
     return facts.orphans(b.table("fct_lineitem"), "line_item_id", "document_id", b.table("fct_document"), "document_id")
 
 
 def orphan_partpool(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
+    b = _report(spark, source_dir)
     return facts.orphans(b.table("fct_partpool"), "part_pool_id", "transaction_id", b.table("fct_transaction"), "transaction_id")
 
 
@@ -348,34 +363,34 @@ def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_case_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = _build(spark, source_dir)
+    b = _report(spark, source_dir)
     return contacts.key_case_conflicts(b.table("stage_contact"), b.table("stage_transaction"))
 
 
 def oem_label_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dealers.oem_label_conflicts(_build(spark, source_dir).table("stage_enrollment"))
+    return dealers.oem_label_conflicts(_report(spark, source_dir).table("stage_enrollment"))
 
 
 # --- analytics -------------------------------------------------------------
 
 def source_coverage_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.source_coverage_dealer(_build(spark, source_dir).table("dim_dealer"))
+    return analytics.source_coverage_dealer(_report(spark, source_dir).table("dim_dealer"))
 
 
 def source_coverage_shop(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.source_coverage_shop(_build(spark, source_dir).table("dim_shop"))
+    return analytics.source_coverage_shop(_report(spark, source_dir).table("dim_shop"))
 
 
 def decode_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vehicles.decode_coverage(_build(spark, source_dir).table("dim_vehicle"))
+    return vehicles.decode_coverage(_report(spark, source_dir).table("dim_vehicle"))
 
 
 def reconcile_extended_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facts.reconcile_extended_price(_build(spark, source_dir).table("fct_lineitem"))
+    return facts.reconcile_extended_price(_report(spark, source_dir).table("fct_lineitem"))
 
 
 def transaction_parties(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.transaction_parties(*_tables(_build(spark, source_dir), "fct_transaction", "dim_dealer", "dim_shop"))
+    return analytics.transaction_parties(*_tables(_report(spark, source_dir), "fct_transaction", "dim_dealer", "dim_shop"))
 
 
 def _current(b: WarehouseBuild, fact: facts.FactSpec) -> DataFrame:
@@ -421,23 +436,23 @@ def line_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def vehicle_repair_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vehicles.vehicle_repair_history(_build(spark, source_dir).table("stage_vehicle"))
+    return vehicles.vehicle_repair_history(_report(spark, source_dir).table("stage_vehicle"))
 
 
 def distinct_vins_per_make_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return vehicles.distinct_vins_per_make_approx(_build(spark, source_dir).table("stage_vehicle"))
+    return vehicles.distinct_vins_per_make_approx(_report(spark, source_dir).table("stage_vehicle"))
 
 
 def dealer_oem_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dealers.dealer_oem_coverage(_build(spark, source_dir).table("bridge_dealer_oem"))
+    return dealers.dealer_oem_coverage(_report(spark, source_dir).table("bridge_dealer_oem"))
 
 
 def dealer_network_degree(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dealers.dealer_network_degree(_build(spark, source_dir).table("bridge_dealer_distance"))
+    return dealers.dealer_network_degree(_report(spark, source_dir).table("bridge_dealer_distance"))
 
 
 def dealer_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    bridge = _build(spark, source_dir).table("bridge_dealer_distance")
+    bridge = _report(spark, source_dir).table("bridge_dealer_distance")
     comps = connected_components(bridge, "from_dealer_id", "to_dealer_id")
     return comps.select(
         F.col("node").alias("dealer_id"),

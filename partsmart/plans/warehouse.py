@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from partsmart.plans import contacts, dealers, facts, reference, shops, vehicles
 from partsmart.sources import specs
 from partsmart.sources.raw import read_raw, read_vin_patterns, table_path
-from partsmart.sources.sinks import Warehouse, publish_view
+from partsmart.sources.sinks import Warehouse, publish_view, spread
 from partsmart.sources.staging import stage
 
 
@@ -89,7 +89,9 @@ class WarehouseBuild:
     """Builds named tables from a folder of raw tables, writing each once.
 
     ``raw_inputs`` supplies raw tables as DataFrames instead of files (for
-    sources delivered by another process).
+    sources delivered by another process).  ``materialize`` limits which
+    tables are written: the others stay lazy plans, read straight from the
+    raw tables, which suits a report that reads each of them once.
     """
 
     def __init__(
@@ -98,8 +100,10 @@ class WarehouseBuild:
         source_dir: str,
         warehouse: Warehouse | None = None,
         raw_inputs: dict[str, DataFrame] | None = None,
+        materialize: Sequence[str] | None = None,
     ):
         self.spark = spark
+        self.materialize = None if materialize is None else frozenset(materialize)
         self.source_dir = source_dir
         self.warehouse = warehouse or Warehouse.create(spark)
         self.raw_inputs = dict(raw_inputs or {})
@@ -139,15 +143,19 @@ class WarehouseBuild:
         with lock:
             if name not in self._built:
                 df = self.compute(name)
+                narrow = all(i.startswith("raw:") for i in JOBS[name].inputs) and name.startswith("stage_")
                 if name in VIEWS:
                     self._built[name] = publish_view(df, name)
+                elif self.materialize is not None and name not in self.materialize:
+                    self._built[name] = spread(df) if narrow else df
                 else:
-                    narrow = all(i.startswith("raw:") for i in JOBS[name].inputs) and name.startswith("stage_")
                     self._built[name] = self.warehouse.write(name, df, narrow=narrow)
             return self._built[name]
 
     def build(self, names: Sequence[str], parallelism: int = 8) -> None:
         """Write the named tables and their inputs, independent ones concurrently."""
+        if self.materialize is not None:
+            names = [n for n in names if n in self.materialize]
         for layer in dependency_layers(names):
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
                 list(pool.map(self.table, layer))
