@@ -7,38 +7,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partsmart.operators.survivorship import keep_first
 
-def scd2_versions(log: DataFrame, key: str, sync: str, deleted: str, tracked: Sequence[str]) -> DataFrame:
+
+def scd2_versions(
+    log: DataFrame, key: str, sync: str, deleted: str, tracked: Sequence[str], bucket: str = "month"
+) -> DataFrame:
     """Every version of each key, with ``valid_from``, ``valid_to`` and ``is_current``.
 
     Rows with a NULL tombstone flag are ignored.  A live row opens a version
     unless the row before it is live with equal tracked values (NULL equals
     NULL); a version ends at the next row that opens a version or deletes
     the key.  Verbatim repeated rows sort next to each other, so a repeat
-    extends its own version and no separate de-duplication shuffle is needed.  The output keeps the key, the
-    interval and the tracked columns of the version's first row.
+    extends its own version and no separate de-duplication shuffle is needed.
+
+    Each key's log is cut into time buckets (``bucket`` is a ``date_trunc``
+    unit), and the row-to-row comparisons run per (key, bucket), so a key
+    with a huge log is spread over many tasks.  The edges between buckets
+    are stitched through one summary row per (key, bucket): the last row of
+    the previous bucket, and the first boundary of the next.
     """
-    rows = log.where(F.col(deleted).isNotNull())
-    # A total order on everything the output depends on: rows equal under it
-    # are interchangeable, so the result does not depend on how ties fall.
     order = [F.col(sync).asc(), F.col(deleted).asc(), *[F.col(c).asc_nulls_last() for c in tracked]]
-    w = Window.partitionBy(key).orderBy(*order)
+    reverse = [F.col(sync).desc(), F.col(deleted).desc(), *[F.col(c).desc_nulls_first() for c in tracked]]
+    rows = log.where(F.col(deleted).isNotNull()).select(
+        key, sync, deleted, *tracked, F.date_trunc(bucket, F.col(sync)).alias("__b")
+    )
+    part = [key, "__b"]
+    w = Window.partitionBy(*part).orderBy(*order)
     marked = rows.select(
+        "*",
+        F.row_number().over(w).alias("__rn"),
+        F.lag(deleted).over(w).alias("__prev_deleted"),
+        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in tracked],
+    )
+
+    # The row before the first row of a bucket: the last row of the key's previous bucket.
+    last = keep_first(rows, part, reverse)
+    by_bucket = Window.partitionBy(key).orderBy("__b")
+    carry = last.select(
+        key,
+        "__b",
+        F.lag(deleted).over(by_bucket).alias("__carry_deleted"),
+        *[F.lag(c).over(by_bucket).alias(f"__carry_{c}") for c in tracked],
+    )
+    first = F.col("__rn") == 1
+    stitched = marked.join(carry, part, "left").select(
         key,
         sync,
         deleted,
         *tracked,
-        F.lag(deleted).over(w).alias("__prev_deleted"),
-        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in tracked],
+        "__b",
+        F.when(first, F.col("__carry_deleted")).otherwise(F.col("__prev_deleted")).alias("__prev_deleted"),
+        *[F.when(first, F.col(f"__carry_{c}")).otherwise(F.col(f"__prev_{c}")).alias(f"__prev_{c}") for c in tracked],
     )
     unchanged = F.lit(True)
     for c in tracked:
         unchanged = unchanged & F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
     extends_previous = F.coalesce(F.col("__prev_deleted") == F.lit(False), F.lit(False)) & unchanged
     starts = (~F.col(deleted)) & ~extends_previous
-    boundaries = marked.withColumn("__starts", starts).where(F.col("__starts") | F.col(deleted))
-    wb = Window.partitionBy(key).orderBy(*order)
-    versions = boundaries.withColumn("valid_to", F.lead(sync).over(wb)).where(F.col("__starts"))
+    boundaries = stitched.withColumn("__starts", starts).where(F.col("__starts") | F.col(deleted))
+
+    # The boundary after the last one of a bucket: the first boundary of the key's next bucket.
+    wb = Window.partitionBy(*part).orderBy(*order)
+    heads = keep_first(boundaries, part, order).select(
+        key, "__b", F.lead(sync).over(by_bucket).alias("__next_bucket_start")
+    )
+    versions = (
+        boundaries.withColumn("__next", F.lead(sync).over(wb))
+        .join(heads, part, "left")
+        .where(F.col("__starts"))
+        .withColumn("valid_to", F.coalesce(F.col("__next"), F.col("__next_bucket_start")))
+    )
     return versions.select(
         key,
         F.col(sync).alias("valid_from"),
