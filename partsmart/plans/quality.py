@@ -61,6 +61,101 @@ PUBLISHED_RULES: list[Rule] = [
 ]
 
 
+def unique_combination(table: str, *cols: str) -> list[Rule]:
+    return [Rule(table, "unique_combination", tuple(cols))]
+
+
+# Every rule the warehouse declares, layer by layer: staging, lookups,
+# intermediate tables, dimensions and facts.  The intermediate contact table
+# is the survivor table.
+ALL_RULES: list[Rule] = [
+    *not_null("stage_dealer_trial", "dealer_trial_id", "dealer_id"),
+    *unique("stage_dealer_trial", "dealer_trial_id"),
+    *not_null("stage_shop_config", "shop_config_id", "shop_id"),
+    *unique("stage_shop_config", "shop_config_id"),
+    *not_null("stage_supplier_map", "supplier_mapper_id", "seller_org_key", "supplier_number"),
+    *unique("stage_supplier_map", "supplier_mapper_id"),
+    *not_null("stage_shop_user", "shop_user_mapper_id"),
+    *unique("stage_shop_user", "shop_user_mapper_id"),
+    *not_null("stage_manufacturer", "manufacturer_id", "manufacturer_key"),
+    *unique("stage_manufacturer", "manufacturer_id", "manufacturer_key"),
+    *not_null("stage_country", "country_id"),
+    *unique("stage_country", "country_id"),
+    *not_null("stage_currency", "currency_id"),
+    *unique("stage_currency", "currency_id"),
+    *not_null("stage_vehicle", "vehicle_id"),
+    *unique("stage_vehicle", "vehicle_id"),
+    *not_null("stage_contact", "contact_id"),
+    *unique("stage_contact", "contact_id"),
+    *not_null("stage_enrollment", "dealer_oem_enrollment_id", "dealer_id", "oem_id"),
+    *unique("stage_enrollment", "dealer_oem_enrollment_id"),
+    *not_null("stage_dealer_link", "fivetran_id", "dealer_id", "connected_dealer_id"),
+    *unique("stage_dealer_link", "fivetran_id"),
+    *not_null("stage_contact_type", "contact_type_id"),
+    *unique("stage_contact_type", "contact_type_id"),
+    *not_null("stage_transaction", "transaction_id"),
+    *unique("stage_transaction", "transaction_id"),
+    *not_null("stage_document", "document_id", "transaction_id"),
+    *unique("stage_document", "document_id"),
+    *not_null("stage_lineitem", "line_item_id", "document_id"),
+    *unique("stage_lineitem", "line_item_id"),
+    *not_null("stage_partpool", "part_pool_id", "transaction_id"),
+    *unique("stage_partpool", "part_pool_id"),
+    *not_null("stage_program_line", "line_item_id", "program_id"),
+    *unique_combination("stage_program_line", "line_item_id", "program_id"),
+    *not_null("ref_country", "country_id"),
+    *unique("ref_country", "country_id"),
+    *not_null("ref_currency", "currency_id", "currency_name", "currency_code"),
+    *unique("ref_currency", "currency_id"),
+    *not_null("ref_oem", "oem_id"),
+    *unique("ref_oem", "oem_id"),
+    *not_null("ref_contact_type", "contact_type_id"),
+    *not_null("int_dealer", "dealer_id"),
+    *unique("int_dealer", "dealer_id"),
+    *not_null("int_shop", "shop_id"),
+    *unique("int_shop", "shop_id"),
+    *not_null("int_manufacturer", "manufacturer_id", "manufacturer_name_long", "manufacturer_key"),
+    *unique("int_manufacturer", "manufacturer_id", "manufacturer_key"),
+    *not_null("int_vehicle", "vehicle_id", "vin", "vehicle_make"),
+    *unique("int_vehicle", "vehicle_id", "vin"),
+    *not_null("contact_survivors", "org_key"),
+    *not_null("int_transaction", "transaction_id", "transaction_type_id", "trx_opened_at", "created_at"),
+    *unique("int_transaction", "transaction_id"),
+    *not_null("int_document", "document_id", "transaction_id", "document_type_id", "created_at"),
+    *unique("int_document", "document_id"),
+    *relationship("int_document", "transaction_id", "int_transaction", "transaction_id"),
+    *not_null("int_lineitem", "line_item_id", "document_id", "part_pool_id", "created_at"),
+    *unique("int_lineitem", "line_item_id"),
+    *relationship("int_lineitem", "document_id", "int_document", "document_id"),
+    *not_null("int_partpool", "part_pool_id", "transaction_id", "created_at"),
+    *unique("int_partpool", "part_pool_id"),
+    *relationship("int_partpool", "transaction_id", "int_transaction", "transaction_id"),
+    *not_null("int_program_line", "line_item_id", "program_id", "created_at"),
+    *unique_combination("int_program_line", "line_item_id", "program_id"),
+    *not_null("dim_dealer", "dealer_id"),
+    *unique("dim_dealer", "dealer_id"),
+    *not_null("dim_vehicle", "vin"),
+    *unique("dim_vehicle", "vin"),
+    *not_null("dim_shop", "shop_id"),
+    *unique("dim_shop", "shop_id"),
+    *not_null("dim_manufacturer", "manufacturer_id"),
+    *unique("dim_manufacturer", "manufacturer_id"),
+    *not_null("fct_transaction", "transaction_id", "transaction_type_id", "trx_opened_at", "created_at"),
+    *unique("fct_transaction", "transaction_id"),
+    *not_null("fct_document", "document_id", "transaction_id", "document_type_id", "created_at"),
+    *unique("fct_document", "document_id"),
+    *relationship("fct_document", "transaction_id", "fct_transaction", "transaction_id"),
+    *not_null("fct_lineitem", "line_item_id", "document_id", "part_pool_id", "created_at"),
+    *unique("fct_lineitem", "line_item_id"),
+    *relationship("fct_lineitem", "document_id", "fct_document", "document_id"),
+    *not_null("fct_partpool", "part_pool_id", "transaction_id", "created_at"),
+    *unique("fct_partpool", "part_pool_id"),
+    *relationship("fct_partpool", "transaction_id", "fct_transaction", "transaction_id"),
+    *not_null("fct_program_line", "line_item_id", "program_id", "created_at"),
+    *unique_combination("fct_program_line", "line_item_id", "program_id"),
+]
+
+
 def rule_tables(rules: list[Rule]) -> list[str]:
     names: list[str] = []
     for r in rules:
