@@ -19,7 +19,6 @@ from partsmart.plans import analytics, contacts, dealers, facts, quality, vehicl
 from partsmart.plans.warehouse import WarehouseBuild, build_warehouse as _build_warehouse
 from partsmart.sources import specs
 from partsmart.sources.incremental import high_water_mark, incremental_stage
-from partsmart.sources.sinks import spread
 from partsmart.sources.staging import returned, stage
 
 # Incremental loads start from a target staged up to this sync time.
@@ -296,34 +295,8 @@ def _report_prebuilt(spark: SparkSession, source_dir: str) -> WarehouseBuild:
     return b
 
 
-def _prebuilt(spark: SparkSession, source_dir: str, names) -> WarehouseBuild:
-    b = _build(spark, source_dir)
-    b.build(list(names))
-    return b
-
-
-_STAGED_LOGS = [s.staged_table for s in specs.CHANGE_LOGS]
-
-
-def _staged_plans(spark: SparkSession, source_dir: str):
-    """Staged tables as lazy plans over the raw tables, for reports that only read them.
-
-    Nothing is written: each report scans the raw table once per pass and the
-    staging projection is fused into that scan.
-    """
-    b = _build(spark, source_dir)
-
-    def table(name: str) -> DataFrame:
-        if name == "stage_contact_type":
-            return b.compute(name)
-        spec = specs.SPECS_BY_STAGED[name]
-        return spread(stage(b.raw(spec.raw_table), spec))
-
-    return table
-
-
 def quality_report_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.report(quality.STAGING_RULES, _staged_plans(spark, source_dir))
+    return quality.report(quality.STAGING_RULES, _report(spark, source_dir).table)
 
 
 def quality_report_published(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,7 +305,7 @@ def quality_report_published(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_key_report(_staged_plans(spark, source_dir))
+    return quality.duplicate_key_report(_report(spark, source_dir).table)
 
 
 def orphan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -351,15 +324,15 @@ def orphan_partpool(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_staged_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_staged_columns(_staged_plans(spark, source_dir))
+    return quality.profile_staged_columns(_report(spark, source_dir).table)
 
 
 def profile_staged_columns_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_staged_columns(_staged_plans(spark, source_dir), approx=True)
+    return quality.profile_staged_columns(_report(spark, source_dir).table, approx=True)
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.join_coverage_report(_staged_plans(spark, source_dir))
+    return quality.join_coverage_report(_report(spark, source_dir).table)
 
 
 def key_case_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
