@@ -54,3 +54,55 @@ class SnapshotTable:
         )
         self.versions().add(version)
         return self.spark.read.parquet(path)
+
+
+class DeltaSnapshot:
+    """A keyed table kept as a base version plus per-batch deltas.
+
+    Each micro-batch commits only its own rows as a delta, so its cost follows
+    the batch, not the table.  Every ``compact_every`` deltas the base and the
+    deltas are folded into a new base.  The table is "newest row per key"
+    under ``order``, a rule that does not depend on the order deltas are
+    folded in, so reading base plus deltas gives the same rows as one big
+    fold, and a replayed or half-written batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys, order, compact_every: int = 8):
+        self.spark = spark
+        self.keys = list(keys)
+        self.order = list(order)
+        self.compact_every = compact_every
+        self.base = SnapshotTable(spark, f"{root.rstrip('/')}/base")
+        self.deltas = SnapshotTable(spark, f"{root.rstrip('/')}/delta")
+
+    def _fold(self, parts: list[DataFrame], sources: int) -> DataFrame | None:
+        """Union the parts; reduce to the newest row per key when more than one version is read."""
+        from partsmart.operators.survivorship import keep_first
+
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out if sources == 1 else keep_first(out, self.keys, self.order)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table as of the committed batches (below ``before`` if given)."""
+        base_v = self.base.latest_version(before)
+        pending = sorted(
+            v for v in self.deltas.versions()
+            if (base_v is None or v > base_v) and (before is None or v < before)
+        )
+        parts = [self.base.read(base_v)] if base_v is not None else []
+        if pending:
+            parts.append(self.spark.read.parquet(*[f"{self.deltas.root}/v={v}" for v in pending]))
+        return self._fold(parts, (1 if base_v is not None else 0) + len(pending))
+
+    def apply(self, batch_id: int, reduced: DataFrame) -> None:
+        """Commit a batch already reduced to its newest row per key; compact when due."""
+        if not self.deltas.is_committed(batch_id):
+            self.deltas.commit(batch_id, reduced)
+        base_v = self.base.latest_version()
+        pending = [v for v in self.deltas.versions() if base_v is None or v > base_v]
+        if len(pending) >= self.compact_every:
+            self.base.commit(batch_id, self.read(before=batch_id + 1))

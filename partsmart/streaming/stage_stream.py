@@ -4,8 +4,10 @@ Each micro-batch drops tombstones, keeps the newest row per key within the
 batch, and merges it into the staged table so that a key keeps its newest
 version by sync time however the files were split into batches: a row that
 arrives late never replaces a newer one.  Offsets are checkpointed by
-Structured Streaming; the table itself is a versioned snapshot committed per
-batch id, so a replayed batch changes nothing.
+Structured Streaming.  The staged table is a base snapshot plus one delta
+per micro-batch (see ``DeltaSnapshot``): a batch writes only its own rows,
+and deltas are folded into a new base every few batches, so a replayed
+batch changes nothing and no batch rewrites the whole table.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from partsmart.functions import standardize as S
 from partsmart.operators.survivorship import keep_first
 from partsmart.sources.specs import DELETED_COL, INGESTED_AT, SYNC_COL, SourceSpec
 from partsmart.sources.staging import conform_schema, drop_soft_deleted
-from partsmart.streaming.snapshots import SnapshotTable
+from partsmart.streaming.snapshots import DeltaSnapshot, SnapshotTable
 
 
 def _newest_order(updated: str, sync: str):
@@ -53,14 +55,11 @@ def stream_stage(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over ``landing_dir``; it processes what is there and stops."""
-    table = SnapshotTable(spark, table_root)
+    table = staged_table(spark, table_root, spec)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        staged = stage_batch(batch, spec)
-        merged = merge_newest(table.read(before=batch_id), staged, list(spec.key), "updated_at", INGESTED_AT)
-        table.commit(batch_id, merged)
+        reduced = keep_first(stage_batch(batch, spec), list(spec.key), _newest_order("updated_at", INGESTED_AT))
+        table.apply(batch_id, reduced)
 
     reader = spark.readStream.schema(spec.raw_schema())
     if max_files_per_trigger:
@@ -74,9 +73,14 @@ def stream_stage(
     )
 
 
+def staged_table(spark: SparkSession, table_root: str, spec: SourceSpec, compact_every: int = 8) -> DeltaSnapshot:
+    """The stream's staged table: newest live row per key by sync time, then update time."""
+    return DeltaSnapshot(spark, table_root, spec.key, _newest_order("updated_at", INGESTED_AT), compact_every)
+
+
 def staged_snapshot(spark: SparkSession, table_root: str, spec: SourceSpec) -> DataFrame:
     """The staged table as of the last committed micro-batch (empty before any)."""
-    df = SnapshotTable(spark, table_root).read()
+    df = staged_table(spark, table_root, spec).read()
     if df is None:
         return spark.createDataFrame([], spec.staged_schema()).select(*spec.returned_names)
     return df.select(*spec.returned_names)

@@ -67,3 +67,26 @@ def test_half_written_version_is_invisible_and_replay_is_harmless(spark):
         fresh.commit(1, merged)
         got = sorted(tuple(r) for r in fresh.read().collect())
         assert got == [(1, "b", 2), (2, "c", 1)]
+
+
+def test_delta_snapshot_folds_deltas_and_compacts(spark):
+    from pyspark.sql import functions as F
+
+    from partsmart.streaming.snapshots import DeltaSnapshot
+
+    root = tempfile.mkdtemp(prefix="delta-test-")
+    order = [F.col("s").desc()]
+    t = DeltaSnapshot(spark, root, ["k"], order, compact_every=2)
+    batches = [
+        [(1, "a", 1), (2, "b", 1)],
+        [(1, "late", 0)],  # arrives later but is older: must not win
+        [(2, "c", 5), (3, "d", 1)],
+        [(3, "e", 2)],
+    ]
+    for i, rows in enumerate(batches):
+        t.apply(i, spark.createDataFrame(rows, "k bigint, v string, s bigint"))
+        t.apply(i, spark.createDataFrame(rows, "k bigint, v string, s bigint"))  # replayed batch
+    fresh = DeltaSnapshot(spark, root, ["k"], order, compact_every=2)
+    assert sorted(tuple(r) for r in fresh.read().collect()) == [(1, "a", 1), (2, "c", 5), (3, "e", 2)]
+    assert fresh.base.latest_version() is not None  # compaction happened
+    assert sorted(tuple(r) for r in fresh.read(before=2).collect()) == [(1, "a", 1), (2, "b", 1)]
