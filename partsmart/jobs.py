@@ -408,6 +408,10 @@ def line_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFr
     return analytics.line_amount_quantiles_approx(_current(b, facts.LINEITEM_FACT), _current(b, facts.DOCUMENT_FACT))
 
 
+def unmatched_vin_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vehicles.unmatched_vin_signatures(_report(spark, source_dir).table("dim_vehicle"))
+
+
 def vehicle_repair_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return vehicles.vehicle_repair_history(_report(spark, source_dir).table("stage_vehicle"))
 

@@ -115,6 +115,26 @@ def decode_coverage(dim: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_vin_signatures(dim: DataFrame) -> DataFrame:
+    """VIN signatures with no catalogue pattern: how many vehicles carry each, under how many makes.
+
+    The signatures carried by the most vehicles are the catalogue entries most
+    worth adding.  Grouping by signature combines map-side, so a signature
+    shared by many vehicles costs one row per task before the shuffle.
+    """
+    sig8, sig2 = S.positional_signature(F.trim(F.col("vin")), SIGNATURE_SPANS)
+    return (
+        dim.where(F.col("vin_pattern_mask").isNull())
+        .groupBy(sig8.alias("sig8"), sig2.alias("sig2"))
+        .agg(
+            F.count(F.lit(1)).alias("vehicles"),
+            F.count_distinct("vehicle_make").alias("makes"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
+        )
+    )
+
+
 def vehicle_repair_history(vehicles: DataFrame) -> DataFrame:
     """Per vehicle (VIN ignoring case and padding): records, repairs, first and last seen."""
     return (
@@ -175,3 +195,9 @@ SELECT upper(trim(vinnumber)) AS vin_key, count(DISTINCT vehicleid) AS vehicle_r
        count(DISTINCT transactionid) AS transactions, min(createdon) AS first_seen, max(createdon) AS last_seen
 FROM vehicle WHERE _fivetran_deleted = false AND vinnumber IS NOT NULL GROUP BY 1
 """
+
+UNMATCHED_VIN_SIGNATURES_SQL = f"""
+SELECT substr(trim(vin), 1, 8) AS sig8, substr(trim(vin), 10, 2) AS sig2, count(*) AS vehicles,
+       count(DISTINCT vehicle_make) AS makes, min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM ({DIM_VEHICLE_SQL}) WHERE vin_pattern_mask IS NULL GROUP BY 1, 2
+"""
