@@ -85,3 +85,13 @@ def test_decode_lookup_checks_size_before_broadcasting(spark):
     assert sorted(tuple(r) for r in small.collect()) == want
     assert sorted(tuple(r) for r in large.collect()) == want
     assert "broadcast" in _plan(small).lower()
+
+
+def test_spread_adds_no_shuffle_to_a_well_split_scan(spark):
+    from partsmart.sources.sinks import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
