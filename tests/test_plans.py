@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from partsmart.operators import profiling
 from partsmart.operators.joins import decode_lookup
 from partsmart.plans import analytics, contacts, dealers, facts, shops, vehicles
 from partsmart.sources import specs
@@ -48,13 +49,16 @@ def models(spark):
         ),
         "lineitem_detail": facts.lineitem_detail(cur["line_item"], cur["trx_document"], cur["trx"], cur["part_pool"]),
         "history": contacts.contact_history_scd2(read_raw(spark, folder, "contact")),
+        "catalogue": vehicles.vin_signature_catalogue(read_vin_patterns(spark, folder)),
+        "profile_approx": profiling.profile_columns_approx(staged(specs.LINEITEM), "stage_lineitem"),
+        "profile_exact": profiling.profile_columns(staged(specs.LINEITEM), "stage_lineitem"),
     }
 
 
 @pytest.mark.parametrize(
     "name",
     ["contact_survivors", "int_dealer", "int_shop", "int_vehicle", "transaction_parties",
-     "top_parts_per_dealer", "lineitem_detail", "history"],
+     "top_parts_per_dealer", "lineitem_detail", "history", "catalogue", "profile_approx", "profile_exact"],
 )
 def test_no_python_no_pairs_no_global_window(models, name):
     plan = _plan(models[name])
