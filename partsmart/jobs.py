@@ -437,3 +437,57 @@ def dealer_network_components(spark: SparkSession, source_dir: str) -> DataFrame
         F.col("component_size").cast("bigint"),
         F.col("hops").alias("hops_to_root"),
     )
+
+
+# --- masters: replicated beside the change logs ----------------------------
+# These read countrymaster, currencymaster, manufacturer, program_line,
+# shop_user and supplier_map from the source folder like any raw table.
+
+def stage_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, specs.COUNTRY)
+
+
+def stage_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, specs.CURRENCY)
+
+
+def stage_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, specs.MANUFACTURER)
+
+
+def stage_program_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, specs.PROGRAM_LINE)
+
+
+def stage_shop_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, specs.SHOP_USER)
+
+
+def stage_supplier_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _staged(spark, source_dir, specs.SUPPLIER_MAP)
+
+
+def ref_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build(spark, source_dir).table("ref_country")
+
+
+def ref_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build(spark, source_dir).table("ref_currency")
+
+
+def dim_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _tables(_build(spark, source_dir), "dim_manufacturer")[0]
+
+
+def fct_program_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _tables(_build(spark, source_dir), "fct_program_line")[0]
+
+
+def resolve_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _report(spark, source_dir)
+    return analytics.resolve_country(b.table("dim_dealer"), b.table("dim_shop"), b.table("ref_country"))
+
+
+def lineitem_programs(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _report(spark, source_dir)
+    return facts.lineitem_programs(b.table("fct_lineitem"), b.table("fct_program_line"))
