@@ -57,7 +57,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE) -> DataFra
         "capture_id", canonical_url(F.col("url")).alias("url_key"), "captured_at", "status", _normal(F.col("headers")).alias("headers")
     )
     rows = rows.withColumn("slice", F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000)))
-    full = F.when(F.col("status") == FULL, F.struct("captured_at", F.col("capture_id").alias("id"), "headers"))
+    full = F.when((F.col("status") == FULL) & F.col("url_key").isNotNull(), F.struct("captured_at", F.col("capture_id").alias("id"), "headers"))
     before = Window.partitionBy("url_key", "slice").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("near", F.last(full, ignorenulls=True).over(before)).where(F.col("status") == NOT_MODIFIED)
     latest = (
