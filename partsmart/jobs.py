@@ -9,7 +9,7 @@ result as a DataFrame.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,16 +245,21 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- history and quality ---------------------------------------------------
 
-# Snapshot times of the dealer history: year ends across the replication
-# span, then the latest state.
-DEALER_SNAPSHOT_TIMES = (
-    datetime(2023, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
-    datetime(2024, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
-    datetime(2025, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
-)
 _DEALER_SOURCES = ("dealer_trial", "dealer_link", "dealer_enrollment", "contact")
 
 
+def snapshot_times(logs: list[DataFrame]) -> list[datetime]:
+    """Every year end within the span of the change logs' sync times, then the latest sync."""
+    ends = [log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() for log in logs]
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    times = [epoch + timedelta(microseconds=t) for row in ends for t in row if t is not None]
+    if not times:
+        return []
+    first, latest = min(times), max(times)
+    year_ends = (datetime(y, 12, 31, 23, 59, 59, tzinfo=timezone.utc) for y in range(first.year, latest.year + 1))
+    return [*(t for t in year_ends if first <= t < latest), latest]
+
+
 def dealer_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None) -> DataFrame:
     """The dealer entity built from the rows replicated up to ``as_of`` (all rows for ``None``)."""
     base = _build(spark, source_dir)
@@ -268,13 +273,9 @@ def dealer_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None) -
 def dealer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of the dealer entity, snapshotted at each year end and at the latest sync."""
     from partsmart.operators.history import scd2_snapshot
-    from partsmart.sources.incremental import high_water_mark
 
     b = _build(spark, source_dir)
-    marks = [high_water_mark(b.raw(s), specs.SYNC_COL) for s in _DEALER_SOURCES]
-    # Collected timestamps are naive local times; astimezone reads them as such.
-    latest = max(t.astimezone(timezone.utc) for t in marks if t is not None)
-    times = [*(t for t in DEALER_SNAPSHOT_TIMES if t < latest), latest]
+    times = snapshot_times([b.raw(s) for s in _DEALER_SOURCES])
     # The states are independent builds: run them concurrently, then fold in time order.
     with ThreadPoolExecutor(max_workers=len(times)) as pool:
         states = list(pool.map(lambda t: dealer_as_of(spark, source_dir, t), times))
@@ -403,6 +404,23 @@ def part_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.part_price_spread(_current(_build(spark, source_dir), facts.PARTPOOL_FACT))
 
 
+def reconcile_document_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return analytics.reconcile_document_totals(_current(b, facts.DOCUMENT_FACT), _current(b, facts.LINEITEM_FACT))
+
+
+def part_offer_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return analytics.part_offer_conversion(_current(b, facts.PARTPOOL_FACT), _current(b, facts.LINEITEM_FACT))
+
+
+def program_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return analytics.program_summary(
+        _current(b, facts.PROGRAM_LINE_FACT), _current(b, facts.LINEITEM_FACT), _current(b, facts.TRANSACTION_FACT)
+    )
+
+
 def line_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     return analytics.line_amount_quantiles_approx(_current(b, facts.LINEITEM_FACT), _current(b, facts.DOCUMENT_FACT))
@@ -490,4 +508,4 @@ def resolve_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lineitem_programs(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _report(spark, source_dir)
-    return facts.lineitem_programs(b.table("fct_lineitem"), b.table("fct_program_line"))
+    return facts.lineitem_programs(_current(b, facts.LINEITEM_FACT), _current(b, facts.PROGRAM_LINE_FACT))

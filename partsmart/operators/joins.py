@@ -9,21 +9,15 @@ from pyspark.sql import functions as F
 
 from partsmart.functions.standardize import positional_signature
 
-# Lookups up to this many rows are shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
 
-
-def decode_lookup(df: DataFrame, lookup: DataFrame, code: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def decode_lookup(df: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
     """Left-join the labels of a code; unknown codes keep NULL labels.
 
-    The lookup is broadcast only after its row count is checked against a
-    bound; a larger lookup falls back to a shuffled join, so nothing whose
-    size grows with the data is ever broadcast blindly.  Several label rows
-    for one code multiply the row, as a relational lookup does.
+    Adaptive execution broadcasts the lookup if its measured size is small.
+    Several label rows for one code multiply the row, as a relational lookup
+    does.
     """
-    small = lookup.count() <= max_broadcast_rows
-    side = F.broadcast(lookup) if small else lookup
-    return df.join(side, code, "left")
+    return df.join(lookup, code, "left")
 
 
 def signature_join(

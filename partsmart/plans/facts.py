@@ -123,9 +123,8 @@ def publish(staged: DataFrame, fact: FactSpec) -> DataFrame:
 def current_staged(raw: DataFrame, fact: FactSpec) -> DataFrame:
     """Live version of each id from a raw change log, staged and cleaned (all columns)."""
     spec = fact.source
-    raw_key = spec.columns[0].raw_name
-    updated = next(c.raw_name for c in spec.columns if c.name == "updated_at")
-    return clean(conform_schema(current_rows(raw, raw_key, updated), spec), fact)
+    names = {c.name: c.raw_name for c in spec.columns}
+    return clean(conform_schema(current_rows(raw, [names[k] for k in spec.key], names["updated_at"]), spec), fact)
 
 
 def orphans(child: DataFrame, child_key: str, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:

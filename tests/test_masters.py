@@ -53,11 +53,13 @@ def test_program_lines_are_trimmed_and_orphans_kept(spark, folder):
     assert jobs.stage_supplier_map(spark, folder).count() == 1
 
 
-def test_line_programs_keep_line_grain_per_program(spark, folder):
-    lines = jobs.fct_lineitem(spark, folder).count()
-    progs = jobs.lineitem_programs(spark, folder)
-    assert progs.where("NOT has_program").count() + progs.where("has_program").count() == progs.count()
-    assert progs.count() >= lines
+def test_line_programs_never_repeat(spark, folder):
+    rows = jobs.lineitem_programs(spark, folder).collect()
+    pairs = [(r.line_item_id, r.program_id) for r in rows]
+    assert len(pairs) == len(set(pairs))
+    current = spark.read.parquet(f"{folder}/line_item.parquet").where("_fivetran_deleted = false").select("lineitemid").distinct()
+    assert {r.line_item_id for r in rows} == {r.lineitemid for r in current.collect()}
+    assert len({r.line_item_id for r in rows if not r.has_program}) == sum(not r.has_program for r in rows)
 
 
 def test_resolve_country_flags_unknown_codes(spark, folder):

@@ -80,15 +80,10 @@ def test_scan_reads_only_needed_columns(models):
     assert read_schemas and all(s.count(":") < 20 for s in read_schemas)
 
 
-def test_decode_lookup_checks_size_before_broadcasting(spark):
+def test_decode_lookup_keeps_unknown_codes_and_repeats_labels(spark):
     rows = spark.createDataFrame([(1,), (2,), (3,)], "code bigint")
     labels = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "code bigint, label string")
-    small = decode_lookup(rows, labels, "code")
-    large = decode_lookup(rows, labels, "code", max_broadcast_rows=1)
-    want = [(1, "a"), (1, "b"), (2, "c"), (3, None)]
-    assert sorted(tuple(r) for r in small.collect()) == want
-    assert sorted(tuple(r) for r in large.collect()) == want
-    assert "broadcast" in _plan(small).lower()
+    assert sorted(tuple(r) for r in decode_lookup(rows, labels, "code").collect()) == [(1, "a"), (1, "b"), (2, "c"), (3, None)]
 
 
 def test_spread_adds_no_shuffle_to_a_well_split_scan(spark):

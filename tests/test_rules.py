@@ -10,7 +10,7 @@ from partsmart.operators.graph import connected_components
 from partsmart.operators.quality import Rule, quality_report
 from partsmart.plans import contacts, dealers, facts
 from partsmart.sources import specs
-from partsmart.sources.incremental import high_water_mark, incremental_stage, upsert
+from partsmart.sources.incremental import high_water_mark, incremental_scan, incremental_stage, upsert
 from partsmart.sources.staging import stage
 
 UTC = dt.timezone.utc
@@ -176,3 +176,27 @@ def test_history_first_row_with_all_tracked_values_null_opens_a_version(spark):
     log = spark.createDataFrame(rows, "k bigint, v string, synced timestamp, deleted boolean")
     got = sorted((r.valid_from.hour, r.v) for r in scd2_versions(log, "k", "synced", "deleted", ["v"]).collect())
     assert got == [(1, None), (2, "a")]
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(10, 24)], "s string, t string")
+    got = {r.node: (r.comp, r.component_size, r.hops) for r in connected_components(edges, "s", "t").collect()}
+    assert got == {f"n{i}": ("n10", 15, i - 10) for i in range(10, 25)}
+
+
+def test_mark_is_exact_in_a_repeated_hour(spark):
+    """The driver's zone sets its clock back; a row at the mark is not newer than it."""
+    import os
+    import time
+
+    moment = dt.datetime(2024, 11, 3, 6, 30, tzinfo=UTC)  # 1:30 for the second time in New York
+    raw = _raw_enrollments(spark, [(1, 1, "DL1", "a", True, None, None, moment, False)])
+    target = stage(raw, specs.ENROLLMENT)
+    before = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        assert incremental_scan(raw, high_water_mark(target)).count() == 0
+    finally:
+        os.environ["TZ"] = before or "UTC"
+        time.tzset()
