@@ -53,7 +53,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in chunks(batch["text"].to_pylist()):
+            for at, texts in chunks(batch["text"]):
                 sets = shingle_sets(texts)
                 yield pa.record_batch(
                     {
@@ -201,7 +201,7 @@ def shingles_of(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in chunks(batch["text"].to_pylist()):
+            for at, texts in chunks(batch["text"]):
                 rows = {c: batch[c].slice(at, len(texts)) for c in kept}
                 yield pa.record_batch(rows | {"shingles": pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())})
 

@@ -62,7 +62,7 @@ def line_table(docs: DataFrame, fewest: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for at, texts in chunks(batch["text"].to_pylist()):
+            for at, texts in chunks(batch["text"]):
                 lines = [t.split("\n") for t in texts]
                 counts = np.array([len(x) for x in lines])
                 words, bounds = word_hashes([line for x in lines for line in x])
@@ -104,7 +104,7 @@ def variants(lines: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in chunks(batch["text"].to_pylist(), 200_000):
+            for at, texts in chunks(batch["text"], 200_000):
                 words, bounds = word_hashes(texts)
                 runs, n = Runs(words), np.diff(bounds)
                 row = np.repeat(np.arange(len(texts)), n)

@@ -63,9 +63,7 @@ class WordLevel:
     an ordinary one over bytes.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
-        from tokenizers import Tokenizer
-
+    def __init__(self, path: str, most: int = 200_000):
         vocabulary, self.added = _read(path)
         symbols = _byte_of_symbol()
         ranks = {}
@@ -73,12 +71,19 @@ class WordLevel:
             end = k.endswith(WORD_END) and k != WORD_END
             ranks[bytes(symbols[c] for c in k.removesuffix(WORD_END)) + b" " * end if end else bytes(symbols[c] for c in k)] = i
         self.encoding = tiktoken.Encoding("word-level", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         self.ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.ends[[i for b, i in ranks.items() if b.endswith(b" ")]] = True
         self.most = most
         self.known: dict[bytes, bytes] = {}
 
+    @functools.cached_property
+    def whole(self):
+        """The library's own tokenizer, loaded when a word needs it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _learn(self, words: list[bytes]) -> None:
         pieces, counts, plain, rare = [], [], [], []
         for w in words:
@@ -95,7 +100,7 @@ class WordLevel:
             pieces += found
             counts.append(len(found))
             plain.append(w)
-        for w, e in zip(rare, self.whole.encode_batch([w.decode() for w in rare], add_special_tokens=False)):
+        for w, e in zip(rare, rare and self.whole.encode_batch([w.decode() for w in rare], add_special_tokens=False)):
             self.known[w] = np.array(e.ids, dtype="<u4").tobytes()
         ids = self.encoding.encode_to_numpy(" ".join([*pieces, ""])).astype("<u4")
         after = np.concatenate(([0], np.flatnonzero(self.ends[ids]) + 1)) * 4

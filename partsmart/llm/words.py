@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: ASCII white space ends a word; A to Z count as a to z.
 _SPACE = np.zeros(256, dtype=bool)
@@ -30,16 +32,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: list[str | None], characters: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about so many characters, with the index of the first; a longer text stands alone."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > characters:
-            yield start, [t or "" for t in texts[start:i]]
-            start, size = i, 0
-        size += len(text or "") + 1
-    if start < len(texts):
-        yield start, [t or "" for t in texts[start:]]
+def chunks(column: pa.Array, size: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about ``size`` bytes, with the index of the first; a longer text stands alone.
+
+    Only one run at a time leaves the Arrow column.  Null texts become empty.
+    """
+
+    def texts(a: int, b: int) -> list[str]:
+        return [t or "" for t in column.slice(a, b - a).to_pylist()]
+
+    start, total = 0, 0
+    for i, n in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+        if total and total + n > size:
+            yield start, texts(start, i)
+            start, total = i, 0
+        total += n + 1
+    if start < len(column):
+        yield start, texts(start, len(column))
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
