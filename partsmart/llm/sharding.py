@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmart.llm.positions import with_positions
-from partsmart.llm.store import table
+from partsmart.llm.store import stored, table
 
 
 class Shard(NamedTuple):
@@ -95,6 +95,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
     )
     placed = place(place(rows, "doc_id", uniform_tree(shards)), "doc_id", uniform_tree(shards + 1), "grown_shard")
+    placed = stored(placed, "shards")  # read twice below, and drawing costs most
     return with_positions(placed, ["shard"], ["doc_id", "size", "text_crc32"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
