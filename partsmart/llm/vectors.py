@@ -39,6 +39,9 @@ ALPHA = 1.2
 
 AUDITED = 64
 
+#: Numbers that one step of a search gathers at most, whatever the size of a group of similar vectors.
+GATHERED = 4_000_000
+
 
 def unit_vectors(rows: DataFrame, column: str) -> DataFrame:
     """``(vec_id, unit)`` of the vectors that have a direction: no null or non-finite part, and not all zero."""
@@ -127,13 +130,30 @@ def both_ways(graph: np.ndarray) -> list[np.ndarray]:
     return np.split(pairs % n, np.searchsorted(pairs // n, np.arange(1, n)))
 
 
-def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float, beam: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row of ``queries`` and a row of ``x`` with a cosine of ``least`` or more.
+def in_range(x: np.ndarray, queries: np.ndarray, who: np.ndarray, node: np.ndarray, least: float) -> np.ndarray:
+    """Does query ``who[i]`` have a cosine of ``least`` or more with row ``node[i]`` of ``x``?"""
+    step = max(1, GATHERED // x.shape[1])
+    parts = [np.einsum("ij,ij->i", queries[who[at : at + step]], x[node[at : at + step]]) >= least for at in range(0, len(who), step)]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=bool)
+
+
+def compare_all(x: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``x`` are in range of each query, by comparing them all."""
+    value = queries @ x.T
+    near = value >= least
+    who, node = np.nonzero(np.abs(value - least) < 1e-9)  # the order of additions in the product must not decide
+    near[who, node] = in_range(x, queries, who, node, least)
+    return near
+
+
+def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float, beam: int = 16) -> np.ndarray:
+    """Which rows of ``x`` are in range of each row of ``queries``, by walks over the graph.
 
     All queries walk side by side: each expands its best unexpanded candidate
     among ``beam``, starting at the medoid and, if the query is a row of ``x``
     itself, at its place ``own`` (-1 if not).  Then hits are expanded until no new
-    row in range is found.
+    row in range is found.  A query with so many hits that their neighbour lists
+    are longer than ``x`` is compared with all rows instead.
     """
     n, q = len(x), len(queries)
     beam = max(2, min(beam, n))
@@ -162,35 +182,42 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.
         flags = np.concatenate((done[rows], np.zeros(new.shape, dtype=bool)), axis=1)
         order = np.argsort(-values, axis=1)[:, :beam]
         found[rows], value[rows], done[rows] = (np.take_along_axis(a, order, 1) for a in (names, values, flags))
-    who, slot = np.nonzero((found >= 0) & (value >= least - 1e-9))
-    hits = edge = np.unique(who * n + found[who, slot])
+    who, slot = np.nonzero(found >= 0)
+    edge = np.unique(who * n + found[who, slot])
+    edge = edge[in_range(x, queries, edge // n, edge % n, least)]
+    near = np.zeros(q * n, dtype=bool)
+    near[edge] = True
+    crowded = np.zeros(q, dtype=bool)
     while len(edge):
-        who, node = np.repeat(edge // n, graph.shape[1]), graph[edge % n].ravel()
-        new = np.setdiff1d(np.unique(who * n + node), hits, assume_unique=True)
-        new = new[np.einsum("ij,ij->i", queries[new // n], x[new % n]) >= least - 1e-9]
-        hits, edge = np.union1d(hits, new), new
-    return hits // n, hits % n
-
-
-def audited_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs in range of the queries.
+        crowded |= near.reshape(q, n).sum(axis=1) * DEGREE > n
+        edge = edge[~crowded[edge // n]]
+        grown = [edge[:0]]
+        for part in np.array_split(edge, len(edge) * graph.shape[1] // GATHERED + 1):
+            new = np.unique((part // n * n)[:, None] + graph[part % n])
+            new = new[~near[new]]
+            new = new[in_range(x, queries, new // n, new % n, least)]
+            near[new] = True
+            grown.append(new)
+        edge = np.concatenate(grown)
+    near = near.reshape(q, n)
+    near[crowded] = compare_all(x, queries[crowded], least)
+    return near
+
+
+def audited_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``x`` are in range of each query.
 
     A sample of the queries is compared with every row first.  If the graph
     misses any of their neighbours, all queries are compared with every row.
     """
     sample = np.unique(np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int))
-    who, node = range_search(x, graph, queries[sample], own[sample], least)
-    true = queries[sample] @ x.T >= least
-    true[who, node] = False
-    a, b = [], []
-    for at in range(0, len(queries), 512):
-        part = queries[at : at + 512]
-        who, node = np.nonzero(part @ x.T >= least - 1e-9) if true.any() else range_search(x, graph, part, own[at : at + 512], least)
-        a.append(at + who)
-        b.append(node)
-    a, b = np.concatenate(a), np.concatenate(b)
-    exact = np.einsum("ij,ij->i", queries[a], x[b]) >= least
-    return a[exact], b[exact]
+    missed = compare_all(x, queries[sample], least) & ~range_search(x, graph, queries[sample], own[sample], least)
+    near = np.zeros((len(queries), len(x)), dtype=bool)
+    step = max(1, min(512, GATHERED // (graph.shape[1] * x.shape[1])))
+    for at in range(0, len(queries), step):
+        part = slice(at, at + step)
+        near[part] = compare_all(x, queries[part], least) if missed.any() else range_search(x, graph, queries[part], own[part], least)
+    return near
 
 
 def deal(vectors: DataFrame, centres: Centres) -> DataFrame:
@@ -251,18 +278,22 @@ def shard_links(members: DataFrame, least: float) -> DataFrame:
             return pa.table({"id": ids[:0], "links": copies[:0], "root": ids[:0]})
         graph = _local_graph(ids[nodes], rows["near"].take(pa.array(nodes)))
         own = np.arange(len(nodes)) if nodes_block == query_block else np.full(len(asked), -1)
-        a, b = audited_search(x[nodes], graph, x[asked], own, least)
-        a, b = asked[a], nodes[b]
-        pairs = np.unique(np.minimum(a, b) * len(ids) + np.maximum(a, b))  # a link that one side found holds for both
-        a, b = pairs // len(ids), pairs % len(ids)
-        common = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2) & (shards[a] >= 0)
-        mine = (a != b) & (shards[a, np.argmax(common, axis=1)] == shard)
-        a, b = a[mine], b[mine]
-        links = np.zeros(len(ids), dtype=np.int64)
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
+        near = audited_search(x[nodes], graph, x[asked], own, least)
+        if nodes_block == query_block:
+            near = np.triu(near | near.T, 1)  # a link that one side found holds for both
+        links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        step = max(1, GATHERED // (8 * len(nodes)))
+        for at in range(0, len(asked), step):
+            a, b = np.nonzero(near[at : at + step])
+            a, b = asked[at + a], nodes[b]
+            common = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2) & (shards[a] >= 0)
+            mine = shards[a, np.argmax(common, axis=1)] == shard
+            a, b = a[mine], b[mine]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            root = local_labels(len(ids), np.append(np.arange(len(ids)), a), np.append(root, b))
         linked = np.flatnonzero(links)
-        return pa.table({"id": ids[linked], "links": links[linked], "root": ids[local_labels(len(ids), a, b)[linked]]})
+        return pa.table({"id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
 
     tasks = F.concat(
         F.transform(F.sequence(F.lit(0), F.col("block")), lambda q: F.struct(F.col("block").alias("nodes"), q.alias("queries"))),
