@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmart.operators.graph import connected_components
-from partsmart.plans import analytics, contacts, dealers, facts, quality, vehicles
-from partsmart.plans.warehouse import WarehouseBuild, build_warehouse as _build_warehouse
+from partsmart.operators.history import row_versions, scd2_snapshot
+from partsmart.plans import analytics, contacts, dealers, facts, quality, shops, vehicles
+from partsmart.plans.warehouse import PUBLISHED, WarehouseBuild, refresh_warehouse
+from partsmart.plans.warehouse import apply_replicated_deletes as _apply_replicated_deletes
+from partsmart.plans.warehouse import build_warehouse as _build_warehouse
 from partsmart.sources import specs
 from partsmart.sources.incremental import high_water_mark, incremental_stage
 from partsmart.sources.staging import returned, stage
@@ -164,6 +168,22 @@ def incremental_load_contact_propagate_deletes(spark: SparkSession, source_dir:
     return incremental_load(spark, source_dir, specs.CONTACT, propagate_deletes=True)
 
 
+def incremental_load_program_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incremental_load(spark, source_dir, specs.PROGRAM_LINE)
+
+
+def incremental_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a warehouse from the rows synced up to the cutoff, then bring it up to date with all rows."""
+    new = _build(spark, source_dir)
+    early = {s.raw_table: new.raw(s.raw_table).where(F.col(specs.SYNC_COL) <= F.lit(INCREMENTAL_CUTOFF)) for s in specs.WAREHOUSE_SPECS}
+    WarehouseBuild(spark, source_dir, warehouse=new.warehouse, raw_inputs=early).build(PUBLISHED)
+    return refresh_warehouse(new)
+
+
+def apply_replicated_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _apply_replicated_deletes(_build(spark, source_dir))
+
+
 # --- lookups, survivors, dimensions, bridges, facts ------------------------
 
 def ref_contact_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,8 +251,6 @@ def dealer_operational_only(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shop_operational_only(spark: SparkSession, source_dir: str) -> DataFrame:
-    from partsmart.plans import shops
-
     b = _report(spark, source_dir)
     return shops.shop_operational_only(
         b.table("stage_shop_config"), b.table("contact_survivors"), b.table("stage_contact_type")
@@ -269,11 +287,8 @@ def dealer_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None) -
     return WarehouseBuild(spark, source_dir, warehouse=base.warehouse, raw_inputs=raw).table("int_dealer")
 
 
-
 def dealer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of the dealer entity, snapshotted at each year end and at the latest sync."""
-    from partsmart.operators.history import scd2_snapshot
-
     b = _build(spark, source_dir)
     times = snapshot_times([b.raw(s) for s in _DEALER_SOURCES])
     # The states are independent builds: run them concurrently, then fold in time order.
@@ -285,6 +300,29 @@ def dealer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
         history = b.warehouse.write(f"dealer_history_{i}", folded)
     return history
 
+
+def shop_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History of the shop dimension's rows at every turn of the year and at the latest sync."""
+    b = _build(spark, source_dir)
+    logs = [b.raw(s.raw_table) for s in (specs.CONTACT, specs.SHOP_CONFIG)]
+    ends = [t for log in logs for t in log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() if t is not None]
+    first, latest = min(ends, default=0), max(ends, default=0)
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    years = range((epoch + timedelta(microseconds=first)).year, (epoch + timedelta(microseconds=latest)).year + 1)
+    turns = [(datetime(y, 1, 1, tzinfo=timezone.utc) - epoch) // timedelta(microseconds=1) for y in years]
+    times = sorted({*(t for t in turns if first <= t <= latest), latest})
+    staged, configs, types = _tables(b, "stage_contact", "stage_shop_config", "stage_contact_type")
+
+    def state(i: int) -> DataFrame:
+        known = F.col(specs.INGESTED_AT) <= F.timestamp_micros(F.lit(times[i]))
+        survivors = b.warehouse.write(f"contact_survivors_{i}", contacts.contact_survivors(staged.where(known)))
+        return shops.dim_shop(shops.int_shop(configs.where(known), survivors, types)).withColumn("at", F.lit(i))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        states = reduce(DataFrame.unionByName, pool.map(state, range(len(times))))
+    return b.warehouse.write("shop_history", row_versions(states, "at", times))
+
+
 def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     return b.warehouse.write("contact_history", contacts.contact_history_scd2(b.raw("contact")))
@@ -414,6 +452,29 @@ def part_offer_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.part_offer_conversion(_current(b, facts.PARTPOOL_FACT), _current(b, facts.LINEITEM_FACT))
 
 
+def lineitem_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lineitem_hierarchy(_current(_build(spark, source_dir), facts.LINEITEM_FACT))
+
+
+def dealer_manufacturer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return analytics.dealer_manufacturer_sales(
+        _current(b, facts.LINEITEM_FACT),
+        _current(b, facts.DOCUMENT_FACT),
+        _current(b, facts.TRANSACTION_FACT),
+        facts.current_version(b.raw("dealer_enrollment"), specs.ENROLLMENT),
+        facts.current_version(b.raw("manufacturer"), specs.MANUFACTURER),
+    )
+
+
+def nearest_dealer_for_missing_oem(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return analytics.nearest_dealer_for_missing_oem(
+        facts.current_version(b.raw("dealer_link"), specs.DEALER_LINK),
+        facts.current_version(b.raw("dealer_enrollment"), specs.ENROLLMENT),
+    )
+
+
 def program_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
     return analytics.program_summary(

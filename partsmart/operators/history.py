@@ -131,3 +131,23 @@ def scd2_snapshot(
     )
     out_cols = [*cols, "valid_from", "valid_to", "is_current"]
     return closed.select(*out_cols).unionByName(kept).unionByName(ended).unionByName(opened)
+
+
+def row_versions(states: DataFrame, at: str, times: Sequence[int]) -> DataFrame:
+    """Versions of whole rows from a table's states at several times.
+
+    ``states`` holds the rows of every state with its number ``at``; ``times`` are
+    their instants in microseconds since 1970 UTC.  A version is one distinct row over an
+    unbroken run of states, NULL equal to NULL.  ``valid_to`` is the first
+    state without the row, or NULL.  No group has more rows than there are states.
+    """
+    row = [c for c in states.columns if c != at]
+    run = F.col(at) - F.row_number().over(Window.partitionBy(*row).orderBy(at))
+    runs = states.distinct().withColumn("__run", run).groupBy(*row, "__run").agg(F.min(at).alias("__first"), F.max(at).alias("__last"))
+    instants = F.array(*[F.timestamp_micros(F.lit(t)) for t in times])
+    return runs.select(
+        *row,
+        F.get(instants, F.col("__first")).alias("valid_from"),
+        F.get(instants, F.col("__last") + 1).alias("valid_to"),
+        (F.col("__last") == len(times) - 1).alias("is_current"),
+    )

@@ -57,14 +57,14 @@ def prefer_matched(df: DataFrame, keys: Sequence[str], flag: Column, tiebreak: S
 def current_rows(
     raw: DataFrame,
     keys: Sequence[str],
-    updated: str,
+    updated: str | None,
     sync: str = SYNC_COL,
     deleted: str = DELETED_COL,
 ) -> DataFrame:
     """The current version of each key in a replicated change log.
 
     Among rows whose tombstone flag is false, the one synced last; a tie on
-    the sync time goes to the later business update (NULL last).
+    the sync time goes to the later business update (NULL last), if the table has one.
     """
     live = raw.where(F.col(deleted) == F.lit(False))
-    return keep_first(live, keys, [F.col(sync).desc(), F.col(updated).desc_nulls_last()])
+    return keep_first(live, keys, [F.col(sync).desc(), *([F.col(updated).desc_nulls_last()] if updated else [])])

@@ -120,11 +120,15 @@ def publish(staged: DataFrame, fact: FactSpec) -> DataFrame:
     return clean(staged, fact).select(*fact.columns)
 
 
+def current_version(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Live version of each id from a raw change log, staged."""
+    names = {c.name: c.raw_name for c in spec.columns}
+    return conform_schema(current_rows(raw, [names[k] for k in spec.key], names.get("updated_at")), spec)
+
+
 def current_staged(raw: DataFrame, fact: FactSpec) -> DataFrame:
     """Live version of each id from a raw change log, staged and cleaned (all columns)."""
-    spec = fact.source
-    names = {c.name: c.raw_name for c in spec.columns}
-    return clean(conform_schema(current_rows(raw, [names[k] for k in spec.key], names["updated_at"]), spec), fact)
+    return clean(current_version(raw, fact.source), fact)
 
 
 def orphans(child: DataFrame, child_key: str, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:

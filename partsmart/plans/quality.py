@@ -237,7 +237,7 @@ def _table_sql() -> dict[str, str]:
     from partsmart.plans import contacts, dealers, facts, shops, vehicles
     from partsmart.sources.staging import staging_select_sql
 
-    out = {s.staged_table: staging_select_sql(s, returned_only=False) for s in specs.CHANGE_LOGS}
+    out = {s.staged_table: staging_select_sql(s, returned_only=False) for s in specs.WAREHOUSE_SPECS}
     out.update(
         {
             "stage_contact_type": shops.STAGE_CONTACT_TYPE_SQL,
@@ -254,6 +254,10 @@ def _table_sql() -> dict[str, str]:
             "fct_document": facts.FCT_DOCUMENT_SQL,
             "fct_lineitem": facts.FCT_LINEITEM_SQL,
             "fct_partpool": facts.FCT_PARTPOOL_SQL,
+            "fct_program_line": out["stage_program_line"],
+            "ref_country": f"{out['stage_country']} AND countryid <> 0",
+            "ref_currency": f"{out['stage_currency']} AND currencyid <> 0",
+            "dim_manufacturer": f"{out['stage_manufacturer']} AND manufacturerid <> 0",
         }
     )
     return out

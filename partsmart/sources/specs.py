@@ -474,6 +474,9 @@ ALL_SPECS: tuple[SourceSpec, ...] = (
     SUPPLIER_MAP,
 )
 
+# Tables that a warehouse is built from and kept up to date with.
+WAREHOUSE_SPECS: tuple[SourceSpec, ...] = tuple(s for s in ALL_SPECS if s.replicated and s not in (SHOP_USER, SUPPLIER_MAP))
+
 SPECS_BY_RAW = {s.raw_table: s for s in ALL_SPECS}
 SPECS_BY_STAGED = {s.staged_table: s for s in ALL_SPECS}
 

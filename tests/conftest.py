@@ -10,6 +10,7 @@ time.tzset()
 RAW_TABLES = (
     "contact", "contact_type", "dealer_trial", "dealer_link", "dealer_enrollment", "shop_config",
     "vehicle", "vin_pattern", "trx", "trx_document", "line_item", "part_pool",
+    "program_line", "countrymaster", "currencymaster", "manufacturer",
 )
 
 

@@ -19,7 +19,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 @pytest.fixture(scope="module")
 def folder(spark):
     out = tempfile.mkdtemp(prefix="masters-")
-    for t in RAW_TABLES:
+    for t in set(RAW_TABLES) - {"program_line", "countrymaster", "currencymaster", "manufacturer"}:
         shutil.copy(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
 
     def write(spec, rows):
