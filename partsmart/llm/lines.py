@@ -12,6 +12,9 @@ pairwise:
 Most lines have no such partner.  One half of a line survives any single edit,
 so lines whose halves occur nowhere else are set aside before variants are
 written.
+
+In a short line one word is much of what it says, so short lines count as the
+same only if all their words are equal.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from partsmart.llm.store import stored, table
 from partsmart.llm.words import chunks, mixed, powers, word_hashes
 
-#: Shorter lines, such as headings and greetings, are left alone.
+#: Shorter lines, such as headings and greetings, repeat an earlier line only word for word.
 FEWEST_WORDS = 8
 
 _INVERSE = pow(0x9E3779B97F4A7C15, -1, 2**64)
@@ -57,7 +60,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def line_table(docs: DataFrame, fewest: int) -> DataFrame:
-    """One row per line of at least ``fewest`` words: its place, its hash and the hashes of its halves."""
+    """One row per line with words: its place, its hash and, from ``fewest`` words on, the hashes of its halves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +72,7 @@ def line_table(docs: DataFrame, fewest: int) -> DataFrame:
                 runs, n = Runs(words), np.diff(bounds)
                 doc = np.repeat(np.arange(len(texts)), counts)
                 number = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-                keep = n >= fewest
+                keep = n > 0
                 a, b, n = bounds[:-1][keep], bounds[1:][keep], n[keep]
                 half = []
                 for size in (n // 2, (n - 1) // 2):  # a line and one with a word more or less share one of these sizes
@@ -81,7 +84,7 @@ def line_table(docs: DataFrame, fewest: int) -> DataFrame:
                         "line": pa.array(number[keep], pa.int32()),
                         "hash": _signed(mixed(runs.hash(a, b) + n.astype(np.uint64))),
                     }
-                    | {name: _signed(h) for name, h in zip(HALVES, half)}
+                    | {name: pa.array(h.view(np.int64), mask=n < fewest) for name, h in zip(HALVES, half)}
                 )
 
     schema = "doc_id long, line int, hash long, " + ", ".join(f"{h} long" for h in HALVES)
@@ -146,9 +149,9 @@ def _verified(pairs: DataFrame) -> DataFrame:
 def near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
     """The ``hash`` of each distinct line within one edit of a line that occurs earlier.
 
-    ``first`` has the first place and the halves of each distinct line.
+    ``first`` has the first place of each distinct line, and the halves of those that may differ by an edit.
     """
-    halves = first.select("hash", F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
+    halves = first.select("hash", F.explode(F.array_distinct(F.array(*HALVES))).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     likely = halves.join(shared, "half", "left_semi").select("hash").distinct()
     lines = stored(_texts(docs, first.join(likely, "hash", "left_semi").select("doc_id", "line", "hash")), "line-texts")
@@ -177,6 +180,8 @@ def repeated_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, then a smaller line number.  Letters A
     to Z count as lower case, and white space between words does not count.
+    Lines of fewer than ``fewest`` words repeat only equal lines; lines without
+    words never do.
     """
     lines = stored(line_table(docs, fewest), "lines")
     first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), *[F.max(h).alias(h) for h in HALVES])

@@ -138,9 +138,9 @@ def test_repeated_lines_equal_a_sequential_pass(docs, nothing):
         kept = []
         for line in (text or "").split("\n"):
             tokens = line.lower().split()  # the made-up texts have no other white space or capitals
-            if len(tokens) >= 8 and any(lines.within_one_edit(tokens, s) for s in seen):
+            if any(tokens == s or min(len(tokens), len(s)) >= 8 and lines.within_one_edit(tokens, s) for s in seen):
                 continue
-            if len(tokens) >= 8:
+            if tokens:
                 seen.append(tokens)
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
@@ -152,6 +152,12 @@ def test_repeated_lines_equal_a_sequential_pass(docs, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_repeat_word_for_word(spark):
+    rows = [(1, "Read more\n\nshare this page"), (2, "read  more\n\nshare that page"), (3, "Read more\nshare this page")]
+    got = {r.doc_id: (r.text, r.n_dropped_lines) for r in lines.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\nshare that page", 1), 3: ("", 2)}
+
+
 def brute_counts(text):
     tokens = (text or "").split()
     windows = [tuple(tokens[i : i + 8]) for i in range(len(tokens) - 7)]
