@@ -1,14 +1,12 @@
-"""Near-duplicate vectors over a flat neighbour graph.
-
-Vectors are dealt to cluster shards that overlap: each goes to the shards of
-its nearest centres.  A shard builds a robust-pruned graph: a vector keeps a
-neighbour only if no kept neighbour lies much closer to it, so few links lead
-everywhere.  A vector's lists from all its shards are united.  Then each shard
-searches for the neighbours of its vectors: a greedy walk from the medoid finds
-the surroundings, and the search goes on from every hit until no new vector in
-range turns up.  A sample of each shard is compared with all its vectors; a shard
-whose graph misses any of their neighbours is compared in full.  Every link is checked in
-double precision.
+"""Near-duplicate vectors over overlapping cluster shards.
+
+Each vector is at home in the shard of its nearest centre and a guest in those
+of the next ones.  A shard compares its home vectors with all its members, so
+two similar vectors meet if one is a guest, or at home, where the other is at
+home.  How many shards that takes depends on the vectors and on the number of
+centres.  So a sample of vectors is first compared with the whole table, and
+every vector is dealt to twice as many shards as the farthest link of the
+sample needs.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmart.llm.components import component_labels, local_labels
@@ -27,19 +25,17 @@ from partsmart.llm.store import stored, table
 #: Vectors link at this cosine.
 SIMILAR = 0.9
 
-#: Vectors per shard on average, shards per vector, and vectors per centre that the centres are fitted on.
+#: Vectors per shard on average, shards at most, and vectors per centre that the centres are fitted on.
 SHARD = 1000
-OVERLAP = 3
+MOST_SHARDS = 20_000
 SAMPLE_PER_CENTRE = 20
 MOST_SAMPLED = 100_000
 
-#: Neighbours per vector and shard, and how much closer a kept neighbour must be to replace another.
-DEGREE = 16
-ALPHA = 1.2
-
-AUDITED = 64
+#: Vectors whose links are looked up in the whole table, and the fewest shards per vector whatever they show.
+ASKED = 1000
+OVERLAP = 3
 
-#: Numbers that one step of a search gathers at most, whatever the size of a group of similar vectors.
+#: Numbers that one step of a comparison holds at most, whatever the size of a group of similar vectors.
 GATHERED = 4_000_000
 
 
@@ -60,7 +56,7 @@ def fit_centres(sample: np.ndarray, n: int, rounds: int = 5) -> np.ndarray:
     """Unit centres of ``n`` clusters of a sample, by a few rounds of spherical k-means."""
     centres = sample[np.random.default_rng(0).permutation(len(sample))[:n]].copy()
     for _ in range(rounds):
-        near = np.concatenate([np.argmax(part @ centres.T, axis=1) for part in np.array_split(sample, len(sample) // 4096 + 1)])
+        near = np.concatenate([np.argmax(part @ centres.T, axis=1) for part in np.array_split(sample, len(sample) * n // GATHERED + 1)])
         sums = np.zeros_like(centres)
         np.add.at(sums, near, sample)
         norms = np.linalg.norm(sums, axis=1)
@@ -68,27 +64,9 @@ def fit_centres(sample: np.ndarray, n: int, rounds: int = 5) -> np.ndarray:
     return centres
 
 
-class Centres:
-    """Cluster centres under a coarser layer, so that a vector is compared with a small part of them."""
-
-    def __init__(self, sample: np.ndarray, n: int):
-        self.fine = fit_centres(sample, n)
-        self.coarse = fit_centres(self.fine, max(1, round(len(self.fine) ** 0.5)))
-        self.parent = np.argmax(self.fine @ self.coarse.T, axis=1)
-
-    def nearest(self, x: np.ndarray, n: int, branches: int = 4) -> np.ndarray:
-        """The ``n`` nearest centres of each row under its nearest coarse centres; -1 where there are fewer."""
-        close = np.argsort(-(x @ self.coarse.T), axis=1)[:, :branches]
-        best = np.full((len(x), n), -np.inf)
-        which = np.full((len(x), n), -1)
-        for c in range(len(self.coarse)):
-            rows, members = np.flatnonzero((close == c).any(axis=1)), np.flatnonzero(self.parent == c)
-            if len(rows) and len(members):
-                values = np.concatenate((best[rows], x[rows] @ self.fine[members].T), axis=1)
-                names = np.concatenate((which[rows], np.broadcast_to(members, (len(rows), len(members)))), axis=1)
-                order = np.argsort(-values, axis=1)[:, :n]
-                best[rows], which[rows] = np.take_along_axis(values, order, 1), np.take_along_axis(names, order, 1)
-        return which
+def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """All centres for each row of ``x``, the nearest first."""
+    return np.argsort(-(x @ centres.T), axis=1, kind="stable")
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -96,40 +74,6 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def prune(x: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA) -> np.ndarray:
-    """Robust-pruned neighbours of every row of ``x``, padded with the row itself."""
-    n = len(x)
-    pool = min(n - 1, 4 * degree)
-    graph = np.tile(np.arange(n)[:, None], (1, degree))
-    if pool < 1:
-        return graph
-    for start in range(0, n, 256):
-        rows = np.arange(start, min(start + 256, n))
-        far = 1 - x[rows] @ x.T
-        far[np.arange(len(rows)), rows] = np.inf
-        near = np.argpartition(far, pool - 1, axis=1)[:, :pool]
-        near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), axis=1), 1)
-        far = np.take_along_axis(far, near, 1)
-        between = 1 - np.einsum("rid,rjd->rij", x[near], x[near])
-        alive = np.ones(near.shape, dtype=bool)
-        for k in range(degree):
-            some = alive.any(axis=1)
-            pick = np.argmax(alive, axis=1)
-            each = np.flatnonzero(some)
-            graph[rows[each], k] = near[each, pick[each]]
-            alive[each] &= alpha * between[each, pick[each]] > far[each]
-            alive[each, pick[each]] = False
-    return graph
-
-
-def both_ways(graph: np.ndarray) -> list[np.ndarray]:
-    """Neighbour lists that also lead back along every link, so that no row is out of reach."""
-    n = len(graph)
-    a, b = np.repeat(np.arange(n), graph.shape[1]), graph.ravel()
-    pairs = np.unique(np.concatenate((a * n + b, b * n + a)))
-    return np.split(pairs % n, np.searchsorted(pairs // n, np.arange(1, n)))
-
-
 def in_range(x: np.ndarray, queries: np.ndarray, who: np.ndarray, node: np.ndarray, least: float) -> np.ndarray:
     """Does query ``who[i]`` have a cosine of ``least`` or more with row ``node[i]`` of ``x``?"""
     step = max(1, GATHERED // x.shape[1])
@@ -146,161 +90,92 @@ def compare_all(x: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
     return near
 
 
-def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float, beam: int = 16) -> np.ndarray:
-    """Which rows of ``x`` are in range of each row of ``queries``, by walks over the graph.
-
-    All queries walk side by side: each expands its best unexpanded candidate
-    among ``beam``, starting at the medoid and, if the query is a row of ``x``
-    itself, at its place ``own`` (-1 if not).  Then hits are expanded until no new
-    row in range is found.  A query with so many hits that their neighbour lists
-    are longer than ``x`` is compared with all rows instead.
-    """
-    n, q = len(x), len(queries)
-    beam = max(2, min(beam, n))
-    medoid = int(np.argmax(x @ x.mean(axis=0)))
-    found = np.full((q, beam), -1)
-    value = np.full((q, beam), -np.inf)
-    done = np.zeros((q, beam), dtype=bool)
-    found[:, 0], value[:, 0] = medoid, queries @ x[medoid]
-    found[:, 1] = np.where(own == medoid, -1, own)
-    value[:, 1] = np.where(found[:, 1] < 0, -np.inf, 1.0)
-    while True:
-        waiting = np.where(done | (found < 0), -np.inf, value)
-        pick = np.argmax(waiting, axis=1)
-        rows = np.flatnonzero(waiting[np.arange(q), pick] > -np.inf)
-        if not len(rows):
-            break
-        done[rows, pick[rows]] = True
-        new = np.sort(graph[found[rows, pick[rows]]], axis=1)
-        known = (new[:, :, None] == found[rows][:, None, :]).any(axis=2)
-        known[:, 1:] |= new[:, 1:] == new[:, :-1]
-        score = np.einsum("rkd,rd->rk", x[new], queries[rows])
-        known |= score <= value[rows].min(axis=1)[:, None]  # what left the beam never comes back
-        score[known] = -np.inf
-        names = np.concatenate((found[rows], np.where(known, -1, new)), axis=1)
-        values = np.concatenate((value[rows], score), axis=1)
-        flags = np.concatenate((done[rows], np.zeros(new.shape, dtype=bool)), axis=1)
-        order = np.argsort(-values, axis=1)[:, :beam]
-        found[rows], value[rows], done[rows] = (np.take_along_axis(a, order, 1) for a in (names, values, flags))
-    who, slot = np.nonzero(found >= 0)
-    edge = np.unique(who * n + found[who, slot])
-    edge = edge[in_range(x, queries, edge // n, edge % n, least)]
-    near = np.zeros(q * n, dtype=bool)
-    near[edge] = True
-    crowded = np.zeros(q, dtype=bool)
-    while len(edge):
-        crowded |= near.reshape(q, n).sum(axis=1) * DEGREE > n
-        edge = edge[~crowded[edge // n]]
-        grown = [edge[:0]]
-        for part in np.array_split(edge, len(edge) * graph.shape[1] // GATHERED + 1):
-            new = np.unique((part // n * n)[:, None] + graph[part % n])
-            new = new[~near[new]]
-            new = new[in_range(x, queries, new // n, new % n, least)]
-            near[new] = True
-            grown.append(new)
-        edge = np.concatenate(grown)
-    near = near.reshape(q, n)
-    near[crowded] = compare_all(x, queries[crowded], least)
-    return near
-
-
-def audited_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> np.ndarray:
-    """Which rows of ``x`` are in range of each query.
+def shards_needed(vectors: DataFrame, asked: np.ndarray, centres: np.ndarray, least: float) -> int:
+    """To how many shards vectors must be dealt so that every link of the vectors ``asked`` is found.
 
-    A sample of the queries is compared with every row first.  If the graph
-    misses any of their neighbours, all queries are compared with every row.
+    They are compared with the whole table, across all shards.
     """
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(len(queries), AUDITED)).astype(int))
-    missed = compare_all(x, queries[sample], least) & ~range_search(x, graph, queries[sample], own[sample], least)
-    near = np.zeros((len(queries), len(x)), dtype=bool)
-    step = max(1, min(512, GATHERED // (graph.shape[1] * x.shape[1])))
-    for at in range(0, len(queries), step):
-        part = slice(at, at + step)
-        near[part] = compare_all(x, queries[part], least) if missed.any() else range_search(x, graph, queries[part], own[part], least)
-    return near
-
-
-def deal(vectors: DataFrame, centres: Centres) -> DataFrame:
-    """Each vector once per shard of its nearest centres, with the list of those shards."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = nearest(asked, centres)
+        home, rank = order[:, 0], np.argsort(order, axis=1).astype(np.int32)
+        step = max(1, GATHERED // max(len(asked), len(centres)))
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = np.sort(centres.nearest(_matrix(batch["unit"]), OVERLAP), axis=1)
-            row, slot = np.nonzero(near >= 0)
-            columns = {c: batch[c].take(pa.array(row)) for c in ("id", "copies", "unit")}
-            yield pa.record_batch(columns | {"shards": pa.array(list(near[row].astype(np.int32)), pa.list_(pa.int32())), "shard": pa.array(near[row, slot], pa.int32())})
-
-    return vectors.select("id", "copies", "unit").mapInArrow(run, "id long, copies long, unit array<double>, shards array<int>, shard int")
-
+            most = 0
+            for at in range(0, batch.num_rows, step):
+                x = _matrix(batch["unit"].slice(at, step))
+                near = compare_all(asked, x, least)
+                x, near = x[near.any(axis=1)], near[near.any(axis=1)]
+                if len(x):
+                    order = nearest(x, centres)
+                    row, other = np.nonzero(near)
+                    there = np.argsort(order, axis=1)[row, home[other]]
+                    most = max(most, 1 + int(np.minimum(there, rank[other, order[row, 0]]).max()))
+            yield pa.record_batch({"most": pa.array([most], pa.int32())})
 
-def united_lists(members: DataFrame) -> DataFrame:
-    """``(id, near)``: each vector's neighbours from all its shards, and those that have it as a neighbour."""
+    return vectors.select("unit").mapInArrow(run, "most int").agg(F.max("most")).first()[0]
 
-    def build(rows: pa.Table) -> pa.Table:
-        ids = rows["id"].to_numpy()
-        lists = both_ways(prune(_matrix(rows["unit"])))
-        return pa.table({"id": ids, "near": pa.array([ids[near] for near in lists], pa.list_(pa.int64()))})
 
-    lists = members.groupBy("shard", "block").applyInArrow(build, "id long, near array<long>")
-    return lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))  # OVERLAP lists at most
+def deal(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
+    """Adds ``shards``, those of each vector's nearest centres; the first is its home."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, GATHERED // len(centres))
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                near = nearest(_matrix(part["unit"]), centres)[:, :overlap].astype(np.int32)
+                yield pa.record_batch({c: part[c] for c in ("id", "copies", "unit")} | {"shards": pa.array(list(near), pa.list_(pa.int32()))})
 
-def _local_graph(ids: np.ndarray, near: pa.ChunkedArray) -> np.ndarray:
-    """Neighbour lists as row numbers of ``ids``, which is sorted; lists are padded with the row itself."""
-    lists = near.combine_chunks()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-    graph = np.tile(np.arange(len(ids))[:, None], (1, int(sizes.max())))
-    names = lists.flatten().to_numpy()
-    row = np.repeat(np.arange(len(ids)), sizes)
-    slot = np.arange(len(names)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
-    here = ids[at] == names
-    graph[row[here], slot[here]] = at[here]
-    return graph
+    return vectors.select("id", "copies", "unit").mapInArrow(run, "id long, copies long, unit array<double>, shards array<int>")
 
 
-def shard_links(members: DataFrame, least: float) -> DataFrame:
+def shard_links(dealt: DataFrame, least: float, block: int) -> DataFrame:
     """``(id, links, root)`` per task: how many vectors each vector links to, and a vector of its component.
 
-    A shard of several blocks is searched block against block.  A link whose
-    ends share several shards is counted in the first of them alone.
+    Home vectors and members of a large shard are compared in blocks of about
+    ``block``.  A link that two shards find is counted in the lower one alone.
     """
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        shard, nodes_block, query_block = (k.as_py() for k in key)
-        block, ids, copies = (rows[c].to_numpy() for c in ("block", "id", "copies"))
+        shard = key[0].as_py()
+        asks, ids, copies = (rows[c].to_numpy() for c in ("asks", "id", "copies"))
         x, shards = _matrix(rows["unit"]), _matrix(rows["shards"])
-        nodes, asked = np.flatnonzero(block == nodes_block), np.flatnonzero(block == query_block)
-        if not len(nodes) or not len(asked):
-            return pa.table({"id": ids[:0], "links": copies[:0], "root": ids[:0]})
-        graph = _local_graph(ids[nodes], rows["near"].take(pa.array(nodes)))
-        own = np.arange(len(nodes)) if nodes_block == query_block else np.full(len(asked), -1)
-        near = audited_search(x[nodes], graph, x[asked], own, least)
-        if nodes_block == query_block:
-            near = np.triu(near | near.T, 1)  # a link that one side found holds for both
-        links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        step = max(1, GATHERED // (8 * len(nodes)))
-        for at in range(0, len(asked), step):
-            a, b = np.nonzero(near[at : at + step])
-            a, b = asked[at + a], nodes[b]
-            common = (shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2) & (shards[a] >= 0)
-            mine = shards[a, np.argmax(common, axis=1)] == shard
+        names, at = np.unique(ids, return_inverse=True)
+        asked, members = np.flatnonzero(asks), np.flatnonzero(~asks)
+        links, root = np.zeros(len(names), dtype=np.int64), np.arange(len(names))
+        step = max(1, GATHERED // (8 * max(1, len(members))))
+        for start in range(0, len(asked), step):
+            part = asked[start : start + step]
+            a, b = np.nonzero(compare_all(x[members], x[part], least))
+            a, b = part[a], members[b]
+            home = shards[b, 0]
+            mine = (ids[a] != ids[b]) & ((home >= shard) | ~(shards[a] == home[:, None]).any(axis=1))
             a, b = a[mine], b[mine]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            root = local_labels(len(ids), np.append(np.arange(len(ids)), a), np.append(root, b))
+            guest = shards[b, 0] != shard  # two home vectors ask for each other
+            np.add.at(links, at[a], copies[b])
+            np.add.at(links, at[b[guest]], copies[a[guest]])
+            root = local_labels(len(names), np.append(np.arange(len(names)), at[a]), np.append(root, at[b]))
         linked = np.flatnonzero(links)
-        return pa.table({"id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
+        return pa.table({"id": names[linked], "links": links[linked], "root": names[root[linked]]})
 
-    tasks = F.concat(
-        F.transform(F.sequence(F.lit(0), F.col("block")), lambda q: F.struct(F.col("block").alias("nodes"), q.alias("queries"))),
-        F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda n: n > F.col("block")), lambda n: F.struct(n.alias("nodes"), F.col("block").alias("queries"))),
-    )
-    dealt = members.withColumn("task", F.explode(tasks)).select("*", "task.nodes", "task.queries").drop("task")
-    return dealt.groupBy("shard", "nodes", "queries").applyInArrow(search, "id long, links long, root long")
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / block).cast("int")
+
+    def numbered(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    members = dealt.select("*", F.explode("shards").alias("shard"))
+    at_home = F.col("shard") == F.col("shards")[0]
+    sizes = members.groupBy("shard").agg(F.count(F.lit(1)).alias("members"), F.count_if(at_home).alias("homes"))
+    sizes = sizes.where("homes > 0").select("shard", blocks("members").alias("member_blocks"), blocks("homes").alias("home_blocks"))
+    members = members.join(F.broadcast(sizes), "shard")  # MOST_SHARDS rows at most
+    own = [F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("home_blocks", "member_blocks")]
+    columns = ["shard", "id", "copies", "unit", "shards"]
+    asking = members.where(at_home).select(*columns, F.lit(True).alias("asks"), own[0].alias("home_block"), numbered("member_blocks").alias("member_block"))
+    answering = members.select(*columns, F.lit(False).alias("asks"), numbered("home_blocks").alias("home_block"), own[1].alias("member_block"))
+    tasks = asking.unionByName(answering).groupBy("shard", "home_block", "member_block")
+    return tasks.applyInArrow(search, "id long, links long, root long")
 
 
 def similar_vectors(rows: DataFrame, column: str = "embedding", least: float = SIMILAR, shard: int = SHARD) -> DataFrame:
@@ -315,16 +190,16 @@ def similar_vectors(rows: DataFrame, column: str = "embedding", least: float = S
     units = stored(units, "unit-vectors")
     same = units.groupBy("a", "b").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     vectors = stored(units.join(same, ["a", "b"]).where("vec_id = id").dropDuplicates(["id"]).select("id", "copies", "unit", "a", "b"), "distinct-vectors")
-    n = max(1, math.ceil(vectors.count() / shard))
+    n = min(MOST_SHARDS, max(1, math.ceil(vectors.count() / shard)))
     size = min(MOST_SAMPLED, n * SAMPLE_PER_CENTRE)
     sample = vectors.select("unit", F.xxhash64("id").alias("h")).orderBy("h").limit(size).select("unit").toArrow()
     every = rows.select("vec_id")
     if not sample.num_rows:
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    members = stored(deal(vectors, Centres(_matrix(sample["unit"]), n)), "vector-shards")
-    blocks = members.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (8 * shard)).cast("int").alias("blocks"))
-    members = members.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    found = stored(shard_links(members.join(stored(united_lists(members), "vector-graph"), "id"), least), "vector-links")
+    centres = fit_centres(_matrix(sample["unit"]), n)
+    asked = vectors.select("unit", F.xxhash64(F.lit(1), "id").alias("h")).orderBy("h").limit(ASKED).select("unit").toArrow()
+    overlap = max(OVERLAP, 2 * shards_needed(vectors, _matrix(asked["unit"]), centres, least))
+    found = stored(shard_links(stored(deal(vectors, centres, overlap), "vector-shards"), least, 4 * shard), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     labels = component_labels(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     known = same.join(links, "id", "left").join(labels, "id", "left").select(

@@ -84,10 +84,22 @@ def test_similar_vectors_equal_all_pairs(spark):
     for shard in (1000, 20):  # one shard, and hot shards in several blocks
         got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.similar_vectors(table, shard=shard).collect()}
         wrong = [i for i in want if got[i] != want[i]]
-        assert len(got) == len(want) and len(wrong) <= (0 if shard == 1000 else len(want) // 10)
+        assert len(got) == len(want) and not wrong
     assert vectors.similar_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_links_cross_the_borders_of_many_shards(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(2000, 32))
+    x = np.concatenate((x, x + 0.45 * rng.normal(size=x.shape)))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = (x @ x.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.similar_vectors(table, shard=4).collect()}  # 1000 shards
+    assert want.sum() > 1000 and sum(got.values()) == want.sum()
+    assert all(got[i] == n for i, n in enumerate(want))
+
+
 def test_revisits_equal_a_sequential_pass(spark):
     rng = random.Random(6)
     start = dt.datetime(2024, 1, 1)
