@@ -14,7 +14,7 @@ often than others.  The words of the other transducers are few and listed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,9 @@ WORD = regex.compile(r"[\p{L}\p{M}'’]+")
 CLAUSE_END = regex.compile(r"[.!?;:,\n|]")
 THREAT_WEIGHT = 1.0
 
+#: Characters around an insult or threat in which other words of its clause bear on it.
+REACH = 400
+
 
 class Grammar(NamedTuple):
     """Weighted insults, and the weights of text features in a score."""
@@ -55,42 +58,56 @@ def insult_weight(word: str, insults: dict[str, float]) -> float:
     return next((insults[word[:n]] for n in reversed(STEMS) if word[:n] in insults), 0.0)
 
 
-def clause_weight(words: list[str], insults: dict[str, float]) -> float:
-    """Run the composed transducers over one clause.
+def clause_weight(words: list[str], insults: dict[str, float], around: Sequence[str] = ()) -> float:
+    """Run the composed transducers over one clause, or over a stretch of it with the words ``around``.
 
     A clause without a target's insult or threat weighs nothing.  A threat
     needs a target.  Negation turns most of the weight off, reported speech
-    half of it, and a target next to an insult adds a quarter.
+    half of it, and a target next to an insult adds a quarter.  Insults and
+    threats count in ``words`` alone, the other marks in ``around`` too.
     """
     insult = sum(insult_weight(w, insults) for w in words)
-    target = any(w in TARGETS for w in words)
+    every = [*words, *around]
+    target = any(w in TARGETS for w in every)
     threat = THREAT_WEIGHT * target * any(w in THREATS for w in words)
     if not insult + threat:
         return 0.0
     weight = insult * (1.25 if target else 1.0) + threat
-    if any(w in NEGATIONS for w in words):
+    if any(w in NEGATIONS for w in every):
         weight *= 0.3
-    if any(w in REPORTS for w in words):
+    if any(w in REPORTS for w in every):
         weight *= 0.5
     return weight
 
 
 def features(text: str, insults: dict[str, float]) -> tuple[float, float, float]:
-    """Heaviest clause, total weight and weight per hundred words of a whole text."""
+    """Heaviest clause, total weight and weight per hundred words of a whole text.
+
+    A clause whose matches lie far apart is read in stretches, each with the
+    words in reach around it, so that a distant negation changes nothing.
+    """
     lower = text.lower()
     total = heaviest = 0.0
     count = 0
-    clauses: dict[int, tuple[int, int]] = {}
+    stretches: list[list[int]] = []  # where the clause begins and ends, and the matches of the stretch
+    end = -1
     for match in WORD.finditer(lower):
         count += 1
         word = match.group()
         if insult_weight(word, insults) or word in THREATS:
-            before = [m.end() for m in CLAUSE_END.finditer(lower, max(0, match.start() - 400), match.start())]
-            after = CLAUSE_END.search(lower, match.end())
-            start = before[-1] if before else max(0, match.start() - 400)
-            clauses[after.start() if after else len(lower)] = (start, match.end())
-    for end, (start, seen) in clauses.items():
-        weight = clause_weight(WORD.findall(lower[start : min(end, seen + 400)]), insults)
+            if match.start() >= end:
+                after = CLAUSE_END.search(lower, match.end())
+                end = after.start() if after else len(lower)
+                start = max(0, match.start() - REACH)
+                start = max((m.end() for m in CLAUSE_END.finditer(lower, start, match.start())), default=start)
+                stretches.append([start, end, match.start(), match.end()])
+            elif match.end() - stretches[-1][2] > REACH:
+                stretches.append([start, end, match.start(), match.end()])
+            else:
+                stretches[-1][3] = match.end()
+    for start, end, first, last in stretches:
+        around = WORD.findall(lower[max(start, first - REACH) : first]) + WORD.findall(lower[last : min(end, last + REACH)])
+        weight = clause_weight(WORD.findall(lower[first:last]), insults, around)
         total += weight
         heaviest = max(heaviest, weight)
     return math.log1p(heaviest), math.log1p(total), math.log1p(100 * total / max(count, 20))

@@ -209,3 +209,12 @@ def test_toxicity_reads_clauses(spark, docs):
     assert {r.score for r in toxicity.score_texts(docs.where("text is null or text = ''"), grammar).collect()} == {toxicity.score("", grammar)}
     nobody = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(docs, nobody).columns == docs.columns
+
+
+def test_distant_insults_of_one_clause_all_count():
+    """The insult is made up."""
+    insults, filler = {"snurf": 2.0}, " word" * 200
+    once = toxicity.features("you snurfel" + filler, insults)
+    assert toxicity.features("you snurfel" + filler + " you snurfel" + filler, insults)[1] > once[1]
+    assert toxicity.features("you snurfel" + filler + " a kill", insults)[0] == once[0] > 0
+    assert toxicity.features("you snurfel" + filler + " not" + filler, insults)[0] == once[0]
