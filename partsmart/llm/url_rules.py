@@ -49,12 +49,39 @@ SITE_RULES = (
     site_rule("allow", "org", "/fr/"),
 )
 
-#: Signs of link farms and unwanted shops in a host name.
+
+def host_rule(name: str, word: str) -> Rule:
+    """Rule that blocks hosts with ``word`` between dots and hyphens."""
+    return Rule(name, "block", rf"^(?:[^/]*[.-])?{word}(?:[.:/-]|$)", (word,))
+
+
+#: Words in host names that hardly any site with texts worth reading has, by kind of site.
+HOST_WORDS = {
+    "betting": """bet bets bet365 betting bettingtips bookie bookies bookmaker bookmakers sportsbook sportsbooks freebet freebets
+        gamble gambling casinos onlinecasino casinoonline casinobonus poker pokeronline slot slots slotmachine freeslots roulette
+        blackjack baccarat jackpot jackpots bingo lotto lottery togel wetten sportwetten spielautomaten apuestas tragaperras""",
+    "advertising": """ads adserver adservers adserve adserving adservice adservices adsystem adnetwork adnetworks adexchange adclick
+        adclicks adsense adwords adtech advert adverts advertise advertiser advertisers advertising banner banners bannerads popads
+        popunder popunders popup popups doubleclick affiliate affiliates clickbank werbung publicidad publicite""",
+    "tracking": """tracking track trk trck adtrack adtracker adtracking clicktrack clicktracker clicktracking clickstream telemetry
+        analytics webstats hitcounter retargeting remarketing""",
+    "adult": """adults porn porno porns pornos pornhub xxx sex sexcam sexcams sexchat sexshop livesex camgirl camgirls hentai milf nude
+        nudes erotic erotica erotik fetish escort escorts hookup hookups""",
+    "medicine shop": """pill viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax valium phentermine ambien steroids
+        onlinepharmacy cheapmeds rxmeds""",
+    "link farm": """spammer spammers linkfarm linkfarms linkexchange backlink backlinks buylinks freelinks doorway""",
+    "quick money": """payday paydayloan paydayloans quickcash fastcash easymoney getrich getrichquick forexsignals binaryoptions replica
+        replicas replicawatches giveaway giveaways sweepstakes""",
+    "stolen software": """warez keygen keygens cracks cracked crackz serialz nulled torrent torrents""",
+}
+
+#: Signs of link farms, unwanted shops, betting, advertising and tracking in a host name.
 SPAM_RULES = (
-    Rule("spam host", "block", r"^(?:[^/]*[.-])?spam[.-]", ("spam",)),
-    Rule("pill shop", "block", r"^(?:[^/]*[.-])?pills[.-]", ("pills",)),
-    Rule("casino host", "block", r"^(?:[^/]*[.-])?casino[.-]", ("casino",)),
-    Rule("adult host", "block", r"^(?:[^/]*[.-])?adult[.-]", ("adult",)),
+    host_rule("spam host", "spam"),
+    host_rule("pill shop", "pills"),
+    host_rule("casino host", "casino"),
+    host_rule("adult host", "adult"),
+    *(host_rule(f"{kind}: {word}", word) for kind, words in HOST_WORDS.items() for word in words.split()),
 )
 
 

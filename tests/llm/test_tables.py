@@ -53,6 +53,11 @@ def test_url_rules(spark):
         "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
         "http://x.org/fr/a/b": ("x.org", "/fr/a/b", "org/fr/", "allow"),
         "http://spam-farm.example.org/en/": ("spam-farm.example.org", "/en/", "spam host", "block"),
+        "http://free-bets.example.com/en/": ("free-bets.example.com", "/en/", "betting: bets", "block"),
+        "http://m.ads-server.example.com/x": ("m.ads-server.example.com", "/x", "advertising: ads", "block"),
+        "http://stats.telemetry.example.com:80/": ("stats.telemetry.example.com:80", "/", "tracking: telemetry", "block"),
+        "http://lucky.poker": ("lucky.poker", "", "betting: poker", "block"),
+        "http://alphabets.example.com/bets/": ("alphabets.example.com", "/bets/", None, "allow"),
         "http://b.net": ("b.net", "", None, "allow"),
         "no address": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
