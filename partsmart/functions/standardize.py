@@ -84,18 +84,6 @@ def trim_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: text(c) for c in cols})
 
 
-def standardize_names(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.withColumns({c: name_case(c) for c in cols})
-
-
-def standardize_address(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, address_line(col))
-
-
-def canonical_key(df: DataFrame, col: str, out: str | None = None, width: int = 11) -> DataFrame:
-    return df.withColumn(out or col, parent_key(col, width))
-
-
 def positional_signature(c: Column | str, spans: Iterable[tuple[int, int]]) -> list[Column]:
     """Fixed 1-based ``(start, length)`` spans of a string, as match keys."""
     return [F.substring(_col(c), start, length) for start, length in spans]

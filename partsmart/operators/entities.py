@@ -45,11 +45,6 @@ def count_members(df: DataFrame, key: str, member: str, outputs: dict[str, Colum
     return df.groupBy(key).agg(*aggs)
 
 
-def count_members_where(df: DataFrame, key: str, member: str, cond: Column, name: str) -> DataFrame:
-    """Distinct non-NULL members per key among rows where ``cond`` holds; other keys count 0."""
-    return count_members(df, key, member, {name: cond})
-
-
 def attach_metrics(entities: DataFrame, metrics: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Left-join counts onto entities, with 0 where an entity has none."""
     joined = entities.join(metrics, key, "left")

@@ -49,11 +49,6 @@ def latest_per_parent(df: DataFrame, key: str, out: str, width: int, ts: str, ti
     return keep_first(keyed, [out], [F.col(ts).desc_nulls_last(), *tiebreak])
 
 
-def prefer_matched(df: DataFrame, keys: Sequence[str], flag: Column, tiebreak: Sequence[Column] = ()) -> DataFrame:
-    """One row per key, a row whose flag is true before one whose flag is not."""
-    return keep_first(df, keys, [F.when(flag, 0).otherwise(1), *tiebreak])
-
-
 def current_rows(
     raw: DataFrame,
     keys: Sequence[str],

@@ -233,7 +233,7 @@ HIGH_WATER_MARKS_SQL = " UNION ALL ".join(
 
 
 def _table_sql() -> dict[str, str]:
-    """Reference SQL of every table a rule reads, keyed by table name."""
+    """Reference SQL of the tables that rules read, keyed by table name; dealers and shops have none."""
     from partsmart.plans import contacts, dealers, facts, shops, vehicles
     from partsmart.sources.staging import staging_select_sql
 
@@ -244,8 +244,6 @@ def _table_sql() -> dict[str, str]:
             "ref_contact_type": shops.REF_CONTACT_TYPE_SQL,
             "ref_oem": dealers.REF_OEM_SQL,
             "contact_survivors": contacts.CONTACT_SURVIVORS_SQL,
-            "dim_dealer": dealers.DIM_DEALER_SQL,
-            "dim_shop": shops.DIM_SHOP_SQL,
             "dim_vehicle": vehicles.DIM_VEHICLE_SQL,
             "dim_dealer_trial": dealers.DIM_DEALER_TRIAL_SQL,
             "bridge_dealer_oem": dealers.BRIDGE_DEALER_OEM_SQL,
@@ -289,7 +287,8 @@ def quality_report_sql(rules: list[Rule]) -> str:
 
 
 QUALITY_REPORT_STAGING_SQL = quality_report_sql(STAGING_RULES)
-QUALITY_REPORT_PUBLISHED_SQL = quality_report_sql(PUBLISHED_RULES)
+QUALITY_REPORT_PUBLISHED_SQL = quality_report_sql([r for r in PUBLISHED_RULES if r.table in TABLE_SQL])
+
 
 def _returned_sql(s: specs.SourceSpec) -> str:
     from partsmart.sources.staging import staging_select_sql

@@ -255,7 +255,7 @@ def _build_report_sql() -> str:
     from partsmart.plans.quality import TABLE_SQL
 
     return " UNION ALL ".join(
-        f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({TABLE_SQL[n]})" for n in PUBLISHED if n not in VIEWS
+        f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({TABLE_SQL[n]})" for n in PUBLISHED if n in TABLE_SQL
     )
 
 

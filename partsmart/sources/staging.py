@@ -33,12 +33,6 @@ def conform_columns(spec: SourceSpec) -> list[SparkColumn]:
     return exprs
 
 
-def pad_absent_columns(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Add a typed NULL for every staged column the source does not deliver."""
-    by_name = {c.name: c for c in spec.staged_columns}
-    return df.withColumns({name: F.lit(None).cast(by_name[name].spark_type) for name in spec.absent})
-
-
 def conform_schema(df: DataFrame, spec: SourceSpec) -> DataFrame:
     """Project a raw table onto its staged names and types, dropping the rest."""
     return df.select(*conform_columns(spec))
