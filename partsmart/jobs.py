@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 
 from partsmart.operators.graph import connected_components
 from partsmart.operators.history import row_versions, scd2_snapshot
+from partsmart.operators.quality import quality_report
 from partsmart.plans import analytics, contacts, dealers, facts, quality, shops, vehicles
-from partsmart.plans.warehouse import PUBLISHED, WarehouseBuild, refresh_warehouse
-from partsmart.plans.warehouse import apply_replicated_deletes as _apply_replicated_deletes
+from partsmart.plans.refresh import refresh_warehouse, remove_deleted
+from partsmart.plans.warehouse import WarehouseBuild
 from partsmart.plans.warehouse import build_warehouse as _build_warehouse
 from partsmart.sources import specs
 from partsmart.sources.incremental import high_water_mark, incremental_stage
+from partsmart.sources.sinks import Warehouse
 from partsmart.sources.staging import returned, stage
 
 # Incremental loads start from a target staged up to this sync time.
 INCREMENTAL_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def _incremental_sql(spec: specs.SourceSpec, propagate_deletes: bool = False) -> str:
     from partsmart.sources.incremental import incremental_load_sql
@@ -175,13 +179,32 @@ def incremental_load_program_line(spark: SparkSession, source_dir: str) -> DataF
 def incremental_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a warehouse from the rows synced up to the cutoff, then bring it up to date with all rows."""
     new = _build(spark, source_dir)
-    early = {s.raw_table: new.raw(s.raw_table).where(F.col(specs.SYNC_COL) <= F.lit(INCREMENTAL_CUTOFF)) for s in specs.WAREHOUSE_SPECS}
-    WarehouseBuild(spark, source_dir, warehouse=new.warehouse, raw_inputs=early).build(PUBLISHED)
-    return refresh_warehouse(new)
+    refresh_warehouse(new.as_of(INCREMENTAL_CUTOFF))
+    return refresh_warehouse(new).select("table_name", "rows_before", "rows_loaded", "row_count", "mark")
+
+
+def refresh_stored_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, deletes: bool = True) -> DataFrame:
+    """Create the warehouse at ``warehouse_dir`` or bring it up to date, and test its stored tables."""
+    build = WarehouseBuild(spark, source_dir, warehouse=Warehouse(spark, warehouse_dir))
+    return refresh_warehouse(build, deletes=deletes, rules=[*quality.STAGING_RULES, *quality.PUBLISHED_RULES])
+
+
+def scheduled_warehouse_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warehouse kept current by a run at every turn of the year and at the latest sync, with each run's report."""
+    new = _build(spark, source_dir)
+    rules = [*quality.STAGING_RULES, *quality.PUBLISHED_RULES]
+    reports = []
+    for micros in year_turns([new.raw(s.raw_table) for s in specs.WAREHOUSE_SPECS]):
+        report = refresh_warehouse(new.as_of(EPOCH + timedelta(microseconds=micros)), deletes=True, rules=rules)
+        reports.append(report.select(F.timestamp_micros(F.lit(micros)).alias("run_at"), "table_name", "rows_loaded", "rows_removed", "row_count", "failed_rules"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def apply_replicated_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _apply_replicated_deletes(_build(spark, source_dir))
+    """Stage every table, then remove what was deleted at the source; reports the removed keys."""
+    b = _build(spark, source_dir)
+    refresh_warehouse(b, [s.staged_table for s in specs.WAREHOUSE_SPECS])
+    return remove_deleted(b)
 
 
 # --- lookups, survivors, dimensions, bridges, facts ------------------------
@@ -301,16 +324,20 @@ def dealer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return history
 
 
+def year_turns(logs: list[DataFrame]) -> list[int]:
+    """Every 1 January within the span of the change logs' sync times, and the latest sync, in microseconds since 1970 UTC."""
+    ends = [t for log in logs for t in log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() if t is not None]
+    first, latest = min(ends, default=0), max(ends, default=0)
+    years = range((EPOCH + timedelta(microseconds=first)).year, (EPOCH + timedelta(microseconds=latest)).year + 1)
+    turns = [(datetime(y, 1, 1, tzinfo=timezone.utc) - EPOCH) // timedelta(microseconds=1) for y in years]
+    return sorted({*(t for t in turns if first <= t <= latest), latest})
+
+
 def shop_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """History of the shop dimension's rows at every turn of the year and at the latest sync."""
     b = _build(spark, source_dir)
     logs = [b.raw(s.raw_table) for s in (specs.CONTACT, specs.SHOP_CONFIG)]
-    ends = [t for log in logs for t in log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() if t is not None]
-    first, latest = min(ends, default=0), max(ends, default=0)
-    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    years = range((epoch + timedelta(microseconds=first)).year, (epoch + timedelta(microseconds=latest)).year + 1)
-    turns = [(datetime(y, 1, 1, tzinfo=timezone.utc) - epoch) // timedelta(microseconds=1) for y in years]
-    times = sorted({*(t for t in turns if first <= t <= latest), latest})
+    times = year_turns(logs)
     staged, configs, types = _tables(b, "stage_contact", "stage_shop_config", "stage_contact_type")
 
     def state(i: int) -> DataFrame:
@@ -335,12 +362,13 @@ def _report_prebuilt(spark: SparkSession, source_dir: str) -> WarehouseBuild:
 
 
 def quality_report_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.report(quality.STAGING_RULES, _report(spark, source_dir).table)
+    b = _report(spark, source_dir)
+    return quality_report(quality.STAGING_RULES, b.table, b.keep("rule_values"))
 
 
 def quality_report_published(spark: SparkSession, source_dir: str) -> DataFrame:
-    rules = quality.PUBLISHED_RULES
-    return quality.report(rules, _report_prebuilt(spark, source_dir).table)
+    b = _report_prebuilt(spark, source_dir)
+    return quality_report(quality.PUBLISHED_RULES, b.table, b.keep("rule_values"))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:

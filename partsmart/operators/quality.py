@@ -1,16 +1,17 @@
 """Data-quality rules: each returns offending rows, or one failure count per rule.
 
 A rule passes when it finds nothing.  ``quality_report`` evaluates a list of
-rules into one table ``(table_name, rule, column_names, failures)``; the
-not-null rules of one table share a single scan.
+rules into one table ``(table_name, rule, column_names, failures)`` and reads
+each table once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ("table_name", "rule", "column_names", "failures")
@@ -63,57 +64,66 @@ def relationship(table: str, col: str, parent_table: str, parent_col: str) -> li
     return [Rule(table, "relationship", (col,), (parent_table, parent_col))]
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+def offending_rows(rule: Rule, table: Callable[[str], DataFrame]) -> DataFrame:
+    """What breaks a rule: rows, or repeated values with their counts."""
+    df, column = table(rule.table), rule.columns[0]
+    if rule.rule == "not_null":
+        return check_not_null(df, column)
+    if rule.rule == "unique":
+        return check_unique(df, column)
+    if rule.rule == "unique_combination":
+        return check_unique_combination(df, rule.columns)
+    return check_relationship(df, column, table(rule.parent[0]), rule.parent[1])
 
 
-def quality_report(rules: Sequence[Rule], table: Callable[[str], DataFrame]) -> DataFrame:
-    """Evaluate every rule into one report row; passing rules report 0."""
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Rule]] = {}
+def rule_values(rules: Sequence[Rule], table: Callable[[str], DataFrame]) -> DataFrame:
+    """``(table_name, checked, value, n)``: how often each value occurs in the columns that rules look at.
+
+    Each table is read once.  Columns that are only tested for NULL are
+    counted by that alone, so they add two rows.
+    """
+    cells: dict[str, dict[str, Column]] = {}
     for r in rules:
-        by_table.setdefault(r.table, []).append(r)
-    for name, table_rules in by_table.items():
-        df = table(name)
-        nn = [r for r in table_rules if r.rule == "not_null"]
-        if nn:
-            counts = df.agg(*[F.count_if(F.col(r.columns[0]).isNull()).alias(f"c{i}") for i, r in enumerate(nn)])
-            stacked = counts.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(r.table).alias("table_name"),
-                                F.lit(r.rule).alias("rule"),
-                                F.lit(r.column_names).alias("column_names"),
-                                F.col(f"c{i}").cast("bigint").alias("failures"),
-                            )
-                            for i, r in enumerate(nn)
-                        ]
-                    )
-                )
-            )
-            parts.append(stacked)
-        for r in table_rules:
-            if r.rule == "not_null":
-                continue
-            if r.rule == "unique":
-                offenders = check_unique(df, r.columns[0])
-            elif r.rule == "unique_combination":
-                offenders = check_unique_combination(df, r.columns)
-            elif r.rule == "relationship":
-                offenders = check_relationship(df, r.columns[0], table(r.parent[0]), r.parent[1])
-            else:
-                raise ValueError(f"unknown rule {r.rule}")
-            parts.append(
-                _count(offenders).select(
-                    F.lit(r.table).alias("table_name"),
-                    F.lit(r.rule).alias("rule"),
-                    F.lit(r.column_names).alias("column_names"),
-                    "failures",
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+        own = cells.setdefault(r.table, {})
+        if r.rule == "not_null":
+            own.setdefault(r.columns[0], F.when(F.col(r.columns[0]).isNotNull(), F.lit("")))
+        elif r.rule == "unique_combination":
+            own[",".join(r.columns)] = F.to_json(F.struct(*r.columns))
+        else:
+            own[r.columns[0]] = F.col(r.columns[0]).cast("string")
+        if r.parent:
+            cells.setdefault(r.parent[0], {})[r.parent[1]] = F.col(r.parent[1]).cast("string")
+    parts = []
+    for name, columns in cells.items():
+        values = F.array(*[F.struct(F.lit(c).alias("checked"), v.alias("value")) for c, v in columns.items()])
+        counted = table(name).select(F.inline(values)).groupBy("checked", "value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counted.select(F.lit(name).alias("table_name"), "checked", "value", "n"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def quality_report(
+    rules: Sequence[Rule], table: Callable[[str], DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
+    """Evaluate every rule into one report row; passing rules report 0.
+
+    All rules follow from one count of values per table.  ``keep`` stores that
+    count, which is read three times.
+    """
+    values = keep(rule_values(rules, table))
+    rows = [(r.table, r.rule, r.column_names, ",".join(r.columns), *(r.parent or (None, None))) for r in rules]
+    declared = values.sparkSession.createDataFrame(
+        rows, "table_name string, rule string, column_names string, checked string, parent_table string, parent_column string"
+    )
+    stats = values.groupBy("table_name", "checked").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("repeated")
+    )
+    children = values.where("value is not null").join(declared.where("parent_table is not null"), ["table_name", "checked"])
+    parents = values.select(F.col("table_name").alias("parent_table"), F.col("checked").alias("parent_column"), "value")
+    orphans = children.join(parents, ["parent_table", "parent_column", "value"], "left_anti").groupBy("table_name", "column_names").agg(F.sum("n").alias("orphans"))
+    failures = F.when(F.col("rule") == "not_null", F.col("nulls")).when(F.col("rule") == "relationship", F.col("orphans")).otherwise(F.col("repeated"))
+    return (
+        declared.join(stats, ["table_name", "checked"], "left")
+        .join(orphans, ["table_name", "column_names"], "left")
+        .withColumn("failures", F.coalesce(failures, F.lit(0)).cast("bigint"))
+        .select(*REPORT_COLUMNS)
+    )

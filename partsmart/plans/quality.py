@@ -165,10 +165,6 @@ def rule_tables(rules: list[Rule]) -> list[str]:
     return names
 
 
-def report(rules: list[Rule], table: Callable[[str], DataFrame]) -> DataFrame:
-    return quality_report(rules, table)
-
-
 def duplicate_key_report(table: Callable[[str], DataFrame]) -> DataFrame:
     """Every key value repeated within a staged change-log table (rows as staging returns them)."""
     parts = [

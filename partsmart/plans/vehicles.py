@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partsmart.functions import standardize as S
 from partsmart.operators.joins import signature_join
-from partsmart.operators.survivorship import latest_per_key
+from partsmart.operators.survivorship import latest_per_key, prefer_matched
 
 # A VIN signature: characters 1-8 and 10-11 (position 9, the check digit, is ignored).
 SIGNATURE_SPANS = ((1, 8), (10, 2))
@@ -61,10 +61,11 @@ def vin_signature_catalogue(patterns: DataFrame) -> DataFrame:
 
 
 def dedupe_patterns(patterns: DataFrame) -> DataFrame:
-    """One decoding pattern per complete signature, as the vehicle job matches them."""
-    return vin_signature_catalogue(patterns).where(F.col("sig8").isNotNull() & F.col("sig2").isNotNull()).select(
-        "sig8", "sig2", "vin_signi_pattrn_mask", "mak_nm", "mdl_desc"
-    )
+    """One decoding pattern per complete signature, the catalogue's choice: one with a make before one without."""
+    columns = ["vin_signi_pattrn_mask", "mak_nm", "mdl_desc"]
+    keyed = patterns.select(*_signature("vin_signi_pattrn_mask"), *columns).where(F.col("sig8").isNotNull() & F.col("sig2").isNotNull())
+    order = [F.col(c).asc_nulls_last() for c in ("mak_nm", "vin_signi_pattrn_mask", "mdl_desc")]
+    return prefer_matched(keyed, ["sig8", "sig2"], F.col("mak_nm").isNotNull(), order)
 
 
 def int_vehicle(vehicles: DataFrame, patterns: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from partsmart.plans import contacts, dealers, facts, reference, shops, vehicles
 from partsmart.sources import specs
-from partsmart.sources.incremental import LOAD_ID, append_load, high_water_mark, newest_loads, read_loads, replicated_deletes
 from partsmart.sources.raw import read_raw, read_vin_patterns, table_path
 from partsmart.sources.sinks import Warehouse, publish_view, spread
 from partsmart.sources.staging import stage
@@ -50,8 +49,10 @@ JOBS: dict[str, TableJob] = {
     "int_manufacturer": TableJob(("stage_manufacturer",), reference.int_manufacturer),
     "dim_manufacturer": TableJob(("int_manufacturer",), reference.dim_manufacturer),
     "contact_survivors": TableJob(("stage_contact",), contacts.contact_survivors),
+    "dealer_oem_counts": TableJob(("stage_enrollment",), dealers.oem_counts),
     "int_dealer": TableJob(
-        ("stage_dealer_trial", "stage_dealer_link", "stage_enrollment", "contact_survivors"), dealers.int_dealer
+        ("stage_dealer_trial", "stage_dealer_link", "stage_enrollment", "contact_survivors", "dealer_oem_counts"),
+        dealers.int_dealer,
     ),
     "dim_dealer": TableJob(("int_dealer",), dealers.dim_dealer),
     "int_shop": TableJob(("stage_shop_config", "contact_survivors", "stage_contact_type"), shops.int_shop),
@@ -150,10 +151,18 @@ class WarehouseBuild:
                 elif self.materialize is not None and name not in self.materialize:
                     self._built[name] = spread(df) if narrow else df
                 else:
-                    loads = f"/{LOAD_ID}=0" if name in specs.SPECS_BY_STAGED else ""  # later loads are added beside it
-                    self._built[name] = self.warehouse.write(name + loads, df, narrow=narrow)
+                    self._built[name] = self.warehouse.write(name, df, narrow=narrow)
             return self._built[name]
 
+    def as_of(self, time: datetime) -> WarehouseBuild:
+        """A build into the same warehouse that sees replicated rows up to ``time`` only."""
+        known = {s.raw_table: self.raw(s.raw_table).where(F.col(specs.SYNC_COL) <= F.lit(time)) for s in specs.WAREHOUSE_SPECS}
+        return WarehouseBuild(self.spark, self.source_dir, self.warehouse, self.raw_inputs | known)
+
+    def keep(self, name: str) -> Callable[[DataFrame], DataFrame]:
+        """Writes a table that several steps read into the warehouse."""
+        return lambda df: self.warehouse.write(name, df)
+
     def adopt(self, name: str, df: DataFrame) -> None:
         """Take a table as already built."""
         self._built[name] = df
@@ -199,58 +208,6 @@ def build_warehouse(build: WarehouseBuild, names: Sequence[str] = PUBLISHED) ->
     return out
 
 
-def refresh_warehouse(build: WarehouseBuild, names: Sequence[str] = PUBLISHED) -> DataFrame:
-    """Bring the build's existing warehouse up to date and report rows before, loaded and after per table.
-
-    Every staged table gets the rows synced after its own mark as one more load.
-    Tables that depend on a table with new rows, or on an unreplicated one, are computed again.
-    """
-    spark, warehouse = build.spark, build.warehouse
-    staged = {n: specs.SPECS_BY_STAGED[n] for n in names if n in specs.SPECS_BY_STAGED}
-
-    def current(name: str) -> DataFrame:
-        if name in staged:
-            return newest_loads(read_loads(spark, warehouse.path(name), staged[name]), staged[name])
-        return warehouse.read(name)
-
-    def load(name: str) -> int:
-        return append_load(build.raw(staged[name].raw_table), warehouse.path(name), staged[name])
-
-    def mark(name: str) -> int | None:
-        return high_water_mark(current(name)) if name in staged else None
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        before = list(pool.map(lambda n: current(n).count(), names))
-        loaded = dict(zip(staged, pool.map(load, staged)))
-        stale = {n for n, rows in loaded.items() if rows}
-        for name in (n for layer in dependency_layers(names) for n in layer):
-            if name in staged or not any(i in stale or i.startswith("raw:") for i in JOBS[name].inputs):
-                build.adopt(name, current(name))
-            else:
-                stale.add(name)
-        build.build(names)
-        after = list(pool.map(lambda n: current(n).count(), names))
-        marks = list(pool.map(mark, names))
-    rows = [(n, b, loaded.get(n), a, m) for n, b, a, m in zip(names, before, after, marks)]
-    report = spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_loaded bigint, row_count bigint, mark bigint")
-    return report.withColumn("mark", F.timestamp_micros("mark"))
-
-
-def apply_replicated_deletes(build: WarehouseBuild, tables: Sequence[specs.SourceSpec] = specs.WAREHOUSE_SPECS) -> DataFrame:
-    """Write every staged table without the keys deleted at the source; report each removed key."""
-
-    def apply(spec: specs.SourceSpec) -> DataFrame:
-        raw, keys = build.raw(spec.raw_table), list(spec.key)
-        rows, deleted = stage(raw, spec), replicated_deletes(raw, spec)
-        build.warehouse.write(f"{spec.staged_table}/{LOAD_ID}=0", rows.join(deleted, keys, "left_anti"))
-        removed = rows.select(*keys).join(deleted, keys).groupBy(*keys, "deleted_at").agg(F.count(F.lit(1)).alias("removed_rows"))
-        key = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-        return removed.select(F.lit(spec.raw_table).alias("table_name"), key.alias("key_value"), "deleted_at", "removed_rows")
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        return reduce(DataFrame.unionByName, pool.map(apply, tables))
-
-
 def _build_report_sql() -> str:
     from partsmart.plans.quality import TABLE_SQL
 

@@ -32,7 +32,7 @@ def models(spark):
     types = shops.stage_contact_type(spark.read.parquet(f"{folder}/contact_type.parquet"))
     survivors = contacts.contact_survivors(staged(specs.CONTACT))
     trials, links, enr = staged(specs.DEALER_TRIAL), staged(specs.DEALER_LINK), staged(specs.ENROLLMENT)
-    dealer = dealers.int_dealer(trials, links, enr, survivors)
+    dealer = dealers.int_dealer(trials, links, enr, survivors, dealers.oem_counts(enr))
     shop = shops.int_shop(staged(specs.SHOP_CONFIG), survivors, types)
     cur = {f.source.raw_table: facts.current_staged(read_raw(spark, folder, f.source.raw_table), f)
            for f in (facts.TRANSACTION_FACT, facts.DOCUMENT_FACT, facts.LINEITEM_FACT, facts.PARTPOOL_FACT)}

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -11,10 +12,12 @@ from partsmart import jobs
 from partsmart.operators.graph import resolve_roots
 from partsmart.operators.history import row_versions
 from partsmart.plans import analytics
-from partsmart.plans.warehouse import PUBLISHED, WarehouseBuild, refresh_warehouse
+from partsmart.plans.refresh import refresh_warehouse, remove_deleted, stored_table
+from partsmart.plans.warehouse import JOBS, PUBLISHED, TableJob, WarehouseBuild
 from partsmart.sources import specs
-from partsmart.sources.incremental import append_load, newest_loads, read_loads, replicated_deletes
-from partsmart.sources.staging import returned, stage
+from partsmart.sources.incremental import replicated_deletes
+from partsmart.sources.loads import LoadedTable, staged_changes
+from partsmart.sources.staging import returned
 from tests.compare import rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
 
@@ -32,18 +35,25 @@ def program_rows(spark, rows):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in data], specs.PROGRAM_LINE.raw_schema())
 
 
-def test_loads_replace_pairs_and_repeat_nothing(spark, tmp_path):
-    spec, path = specs.PROGRAM_LINE, str(tmp_path / "programs")
-    first = program_rows(spark, [(1, 1, 10, 1, False), (1, 2, 10, 1, False), (2, 1, 10, 2, False), (2, 1, 11, 2, False)])
-    stage(first, spec).write.parquet(f"{path}/load_id=0")
-    later = first.union(program_rows(spark, [(1, 1, 20, 3, False), (1, 2, None, 3, True), (2, 1, 21, 2, False), (3, 1, 20, 4, False)]))
-    state = lambda: sorted((r.line_item_id, r.program_id, r.status_id) for r in newest_loads(read_loads(spark, path, spec), spec).collect())
-    assert append_load(later, path, spec) == 2
-    assert state() == [(1, 1, 20), (1, 2, 10), (2, 1, 10), (2, 1, 11), (3, 1, 20)]
-    assert append_load(later, path, spec) == 0
-    again = later.union(program_rows(spark, [(1, 1, 30, 5, False), (1, 1, 31, 5, False)]))
-    assert append_load(again, path, spec) == 2
-    assert state() == [(1, 1, 30), (1, 1, 31), (1, 2, 10), (2, 1, 10), (2, 1, 11), (3, 1, 20)]
+def test_loads_replace_and_remove_pairs(spark, tmp_path):
+    spec = specs.PROGRAM_LINE
+    table = LoadedTable(spark, str(tmp_path / "programs"), spec.key)
+    state = lambda t: sorted((r.line_item_id, r.program_id, r.status_id) for r in t.rows().collect())
+    log = program_rows(spark, [(1, 1, 10, 1, False), (1, 2, 10, 1, False), (2, 1, 10, 2, False), (2, 1, 11, 2, False)])
+    mark = lambda n: int(day(n).timestamp() * 1e6)
+    table = table.add(0, staged_changes(log, spec, table, None, deletes=True))
+    assert state(table) == [(1, 1, 10), (1, 2, 10), (2, 1, 10), (2, 1, 11)]
+    assert table.add(1, staged_changes(log, spec, table, mark(2), deletes=True)) is table
+    log = log.union(program_rows(spark, [(1, 1, 20, 3, False), (1, 2, None, 3, True), (3, 1, 20, 4, False), (4, 1, 20, 4, False), (4, 1, 20, 5, True)]))
+    kept = table.add(1, staged_changes(log, spec, table, mark(2), deletes=False))
+    assert state(kept) == [(1, 1, 20), (1, 2, 10), (2, 1, 10), (2, 1, 11), (3, 1, 20), (4, 1, 20)]
+    table = table.add(1, staged_changes(log, spec, table, mark(2), deletes=True))
+    assert state(table) == [(1, 1, 20), (2, 1, 10), (2, 1, 11), (3, 1, 20)]
+    marker = table.load(1).where("program_id = 2").collect()  # only the key is written
+    assert [(r.line_item_id, r.status_id, r.removed) for r in marker] == [(1, None, True)]
+    log = log.union(program_rows(spark, [(1, 2, 40, 6, False)]))
+    table = table.add(2, staged_changes(log, spec, table, mark(4), deletes=True))
+    assert (1, 2, 40) in state(table)  # a deleted pair that came back
 
 
 def test_deleted_keys_are_those_whose_latest_rows_are_all_tombstones(spark):
@@ -65,18 +75,73 @@ def test_refreshed_warehouse_equals_upserts_and_a_rerun_loads_nothing(spark, fol
     assert report["dim_dealer"].rows_loaded is None and report["dim_dealer"].mark is None
 
 
-def test_a_second_refresh_writes_no_staged_rows(spark):
-    source = data_dir("sf0.001")
+# Tables of every kind: staged, grouped, looked up, joined.
+SOME = ("stage_contact", "stage_program_line", "contact_survivors", "ref_oem", "dim_dealer", "dim_shop", "fct_program_line")
+
+
+def assert_equals_a_full_build(spark, source, build, first_run):
+    """Every stored table holds what a build gives from the source rows that upserts and deletes leave.
+
+    Those are the rows of keys not deleted, without the ones of the first run
+    whose key has live rows after it.
+    """
+    raw = {}
+    for spec in (specs.CONTACT, specs.PROGRAM_LINE, specs.ENROLLMENT, specs.DEALER_LINK, specs.DEALER_TRIAL, specs.SHOP_CONFIG):
+        log = build.raw(spec.raw_table)
+        raw_names = {c.name: c.raw_name for c in spec.columns}
+        keys = [raw_names[k] for k in spec.key]
+        gone = replicated_deletes(log, spec).select(*[F.col(k).alias(raw_names[k]) for k in spec.key])
+        late = F.col(specs.SYNC_COL) > F.lit(first_run)
+        replaced = log.where(late & ~F.col(specs.DELETED_COL)).select(*keys)
+        kept = log.where(~late).join(replaced, keys, "left_anti").unionByName(log.where(late))
+        raw[spec.raw_table] = kept.join(gone, keys, "left_anti").select(*log.columns)
+    whole = WarehouseBuild(spark, source, raw_inputs=raw)
+    whole.build(SOME)
+    for name in SOME:
+        got, want = stored_table(build.warehouse, name), whole.table(name)
+        assert got.columns == want.columns, name
+        assert rows_of_spark(got) == rows_of_spark(want), name
+
+
+def test_a_run_that_died_is_completed_by_the_next(spark, monkeypatch):
+    source = data_dir("odd")
     build = WarehouseBuild(spark, source)
-    early = build.raw("contact").where(F.col("_fivetran_synced") <= F.lit(jobs.INCREMENTAL_CUTOFF))
-    names = ["stage_contact", "contact_survivors"]
-    WarehouseBuild(spark, source, warehouse=build.warehouse, raw_inputs={"contact": early}).build(names)
-    one = {r.table_name: r for r in refresh_warehouse(build, names).collect()}
-    assert one["stage_contact"].rows_loaded > 0
-    assert rows_of_spark(returned(build.table("stage_contact"), specs.CONTACT)) == rows_of_spark(jobs.incremental_load_contact(spark, source))
-    two = {r.table_name: r for r in refresh_warehouse(WarehouseBuild(spark, source, warehouse=build.warehouse), names).collect()}
-    assert two["stage_contact"].rows_loaded == 0
-    assert [two[n].row_count for n in names] == [one[n].row_count for n in names]
+    turns = jobs.year_turns([build.raw(s.raw_table) for s in specs.WAREHOUSE_SPECS])
+    first_run = jobs.EPOCH + dt.timedelta(microseconds=turns[-2])
+    refresh_warehouse(build.as_of(first_run), SOME, deletes=True)
+
+    def broken(_):
+        raise RuntimeError("the machine went away")
+
+    with monkeypatch.context() as patch:
+        patch.setitem(JOBS, "dim_dealer", TableJob(("int_dealer",), broken))
+        with pytest.raises(RuntimeError, match="went away"):
+            refresh_warehouse(WarehouseBuild(spark, source, warehouse=build.warehouse), SOME, deletes=True)
+    done = {r.table_name: r for r in refresh_warehouse(WarehouseBuild(spark, source, warehouse=build.warehouse), SOME, deletes=True).collect()}
+    assert done["stage_contact"].rows_loaded > 0 and done["stage_contact"].rows_removed > 0
+    assert_equals_a_full_build(spark, source, build, first_run)
+
+    written = lambda: {p: p.stat().st_mtime_ns for p in Path(build.warehouse.root.removeprefix("file:")).rglob("*.parquet") if "refreshes" not in str(p)}
+    before = written()
+    again = refresh_warehouse(WarehouseBuild(spark, source, warehouse=build.warehouse), SOME, deletes=True).collect()
+    assert before and written() == before
+    assert {(r.rows_loaded, r.rows_removed) for r in again} == {(0, 0), (None, None)}
+    assert {r.table_name: r.row_count for r in again} == {n: r.row_count for n, r in done.items()}
+
+
+def test_deletes_last_on_a_warehouse_with_several_loads(spark):
+    build = WarehouseBuild(spark, data_dir("odd"))
+    names = ["stage_contact", "fct_program_line"]
+    refresh_warehouse(build.as_of(jobs.INCREMENTAL_CUTOFF), names)
+    refresh_warehouse(build, names)
+    changed = (specs.CONTACT, specs.PROGRAM_LINE)
+    assert remove_deleted(build, changed).count() > 0 and remove_deleted(build, changed).count() == 0
+    refresh_warehouse(WarehouseBuild(spark, build.source_dir, warehouse=build.warehouse), names)
+    for spec in changed:
+        gone = replicated_deletes(build.raw(spec.raw_table), spec)
+        assert stored_table(build.warehouse, spec.staged_table).join(gone, list(spec.key), "left_semi").count() == 0
+    fact = stored_table(build.warehouse, "fct_program_line")  # follows the staged table
+    assert fact.count() == stored_table(build.warehouse, "stage_program_line").count()
 
 
 def test_removed_keys_of_contacts_and_program_lines(spark):
