@@ -8,6 +8,7 @@ result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmart.operators.graph import connected_components
-from partsmart.operators.history import row_versions, scd2_snapshot
+from partsmart.operators.history import row_versions
 from partsmart.operators.quality import quality_report
 from partsmart.plans import analytics, contacts, dealers, facts, quality, shops, vehicles
 from partsmart.plans.refresh import refresh_warehouse, remove_deleted
@@ -286,68 +287,57 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- history and quality ---------------------------------------------------
 
-_DEALER_SOURCES = ("dealer_trial", "dealer_link", "dealer_enrollment", "contact")
+def year_turns(logs: list[DataFrame]) -> list[int]:
+    """Every 1 January within the span of the change logs' sync times, and the latest sync, in microseconds since 1970 UTC."""
+    ends = [t for log in logs for t in log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() if t is not None]
+    first, latest = min(ends, default=0), max(ends, default=0)
+    years = range((EPOCH + timedelta(microseconds=first)).year, (EPOCH + timedelta(microseconds=latest)).year + 1)
+    turns = [(datetime(y, 1, 1, tzinfo=timezone.utc) - EPOCH) // timedelta(microseconds=1) for y in years]
+    return sorted({*(t for t in turns if first <= t <= latest), latest})
+
 
+def _entity_history(
+    b: WarehouseBuild, sources: list[specs.SourceSpec], entity: Callable[[dict[str, DataFrame], DataFrame], DataFrame], name: str
+) -> DataFrame:
+    """Versions of an entity's rows, from its states at every turn of the year and at the latest sync.
 
-def snapshot_times(logs: list[DataFrame]) -> list[datetime]:
-    """Every year end within the span of the change logs' sync times, then the latest sync."""
-    ends = [log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() for log in logs]
-    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    times = [epoch + timedelta(microseconds=t) for row in ends for t in row if t is not None]
-    if not times:
-        return []
-    first, latest = min(times), max(times)
-    year_ends = (datetime(y, 12, 31, 23, 59, 59, tzinfo=timezone.utc) for y in range(first.year, latest.year + 1))
-    return [*(t for t in year_ends if first <= t < latest), latest]
+    The sources are staged once; a state is built from the rows that were
+    replicated by its time.  Without any row the history is empty.
+    """
+    times = year_turns([b.raw(s.raw_table) for s in sources])
+    names = [s.staged_table for s in sources]
+    staged = dict(zip(names, _tables(b, *names)))
 
+    def state(i: int) -> DataFrame:
+        known = {n: df.where(F.col(specs.INGESTED_AT) <= F.timestamp_micros(F.lit(times[i]))) for n, df in staged.items()}
+        survivors = b.warehouse.write(f"contact_survivors_{i}", contacts.contact_survivors(known["stage_contact"]))
+        return entity(known, survivors).withColumn("at", F.lit(i))
 
-def dealer_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None) -> DataFrame:
-    """The dealer entity built from the rows replicated up to ``as_of`` (all rows for ``None``)."""
-    base = _build(spark, source_dir)
-    raw = {t: base.raw(t) for t in _DEALER_SOURCES}
-    if as_of is not None:
-        raw = {t: df.where(F.col(specs.SYNC_COL) <= F.lit(as_of)) for t, df in raw.items()}
-    return WarehouseBuild(spark, source_dir, warehouse=base.warehouse, raw_inputs=raw).table("int_dealer")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        states = reduce(DataFrame.unionByName, pool.map(state, range(len(times))))
+    return b.warehouse.write(name, row_versions(states, "at", times))
 
 
 def dealer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 history of the dealer entity, snapshotted at each year end and at the latest sync."""
-    b = _build(spark, source_dir)
-    times = snapshot_times([b.raw(s) for s in _DEALER_SOURCES])
-    # The states are independent builds: run them concurrently, then fold in time order.
-    with ThreadPoolExecutor(max_workers=len(times)) as pool:
-        states = list(pool.map(lambda t: dealer_as_of(spark, source_dir, t), times))
-    history = None
-    for i, (as_of, current) in enumerate(zip(times, states)):
-        folded = scd2_snapshot(history, current, "dealer_id", list(dealers.DEALER_HISTORY_TRACKED), as_of)
-        history = b.warehouse.write(f"dealer_history_{i}", folded)
-    return history
+    """History of each dealer: origin, OEM counts and newest contact, without the times of that contact's record."""
 
+    def entity(staged: dict[str, DataFrame], survivors: DataFrame) -> DataFrame:
+        trials, links, enrollments = staged["stage_dealer_trial"], staged["stage_dealer_link"], staged["stage_enrollment"]
+        rows = dealers.int_dealer(trials, links, enrollments, survivors, dealers.oem_counts(enrollments))
+        return rows.select("dealer_id", *dealers.DEALER_HISTORY_TRACKED)
 
-def year_turns(logs: list[DataFrame]) -> list[int]:
-    """Every 1 January within the span of the change logs' sync times, and the latest sync, in microseconds since 1970 UTC."""
-    ends = [t for log in logs for t in log.agg(*[F.unix_micros(f(specs.SYNC_COL)) for f in (F.min, F.max)]).first() if t is not None]
-    first, latest = min(ends, default=0), max(ends, default=0)
-    years = range((EPOCH + timedelta(microseconds=first)).year, (EPOCH + timedelta(microseconds=latest)).year + 1)
-    turns = [(datetime(y, 1, 1, tzinfo=timezone.utc) - EPOCH) // timedelta(microseconds=1) for y in years]
-    return sorted({*(t for t in turns if first <= t <= latest), latest})
+    return _entity_history(_build(spark, source_dir), [specs.CONTACT, specs.DEALER_TRIAL, specs.DEALER_LINK, specs.ENROLLMENT], entity, "dealer_history")
 
 
 def shop_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """History of the shop dimension's rows at every turn of the year and at the latest sync."""
+    """History of the shop dimension's rows."""
     b = _build(spark, source_dir)
-    logs = [b.raw(s.raw_table) for s in (specs.CONTACT, specs.SHOP_CONFIG)]
-    times = year_turns(logs)
-    staged, configs, types = _tables(b, "stage_contact", "stage_shop_config", "stage_contact_type")
+    types = b.table("stage_contact_type")
 
-    def state(i: int) -> DataFrame:
-        known = F.col(specs.INGESTED_AT) <= F.timestamp_micros(F.lit(times[i]))
-        survivors = b.warehouse.write(f"contact_survivors_{i}", contacts.contact_survivors(staged.where(known)))
-        return shops.dim_shop(shops.int_shop(configs.where(known), survivors, types)).withColumn("at", F.lit(i))
+    def entity(staged: dict[str, DataFrame], survivors: DataFrame) -> DataFrame:
+        return shops.dim_shop(shops.int_shop(staged["stage_shop_config"], survivors, types))
 
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        states = reduce(DataFrame.unionByName, pool.map(state, range(len(times))))
-    return b.warehouse.write("shop_history", row_versions(states, "at", times))
+    return _entity_history(b, [specs.CONTACT, specs.SHOP_CONFIG], entity, "shop_history")
 
 
 def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:

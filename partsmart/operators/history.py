@@ -87,52 +87,6 @@ def scd2_versions(
     )
 
 
-def scd2_snapshot(
-    history: DataFrame | None, current: DataFrame, key: str, tracked: Sequence[str], as_of
-) -> DataFrame:
-    """Fold the current state of an entity table into its type-2 history.
-
-    ``history`` holds ``key``, the tracked columns, ``valid_from``, ``valid_to``
-    and ``is_current`` (``None`` before the first snapshot); ``current`` is
-    unique on ``key``.  An open version whose tracked values changed is closed
-    at ``as_of`` and a new one opened; an open version whose key vanished is
-    closed; a new key opens a version; closed versions pass through.  One
-    full outer join of open versions with the current rows does it.
-    """
-    cols = [key, *tracked]
-    as_of_col = F.lit(as_of).cast("timestamp")
-    cur = current.select(*cols)
-    if history is None:
-        return cur.select(
-            *cols, as_of_col.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-            F.lit(True).alias("is_current"),
-        )
-    closed = history.where(~F.col("is_current"))
-    open_ = history.where(F.col("is_current"))
-    o = open_.select(F.col(key), F.struct(*[F.col(c) for c in tracked]).alias("__old"), F.col("valid_from").alias("__from"))
-    n = cur.select(F.col(key), F.struct(*[F.col(c) for c in tracked]).alias("__new"), F.lit(True).alias("__seen"))
-    j = o.join(n, key, "full")
-    has_old = F.col("__from").isNotNull()
-    has_new = F.coalesce(F.col("__seen"), F.lit(False))
-    same = has_old & has_new
-    for c in tracked:
-        same = same & F.col(f"__old.{c}").eqNullSafe(F.col(f"__new.{c}"))
-    kept = j.where(same).select(
-        key, *[F.col(f"__old.{c}").alias(c) for c in tracked], F.col("__from").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    ended = j.where(has_old & ~same).select(
-        key, *[F.col(f"__old.{c}").alias(c) for c in tracked], F.col("__from").alias("valid_from"),
-        as_of_col.alias("valid_to"), F.lit(False).alias("is_current"),
-    )
-    opened = j.where(has_new & ~same).select(
-        key, *[F.col(f"__new.{c}").alias(c) for c in tracked], as_of_col.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    out_cols = [*cols, "valid_from", "valid_to", "is_current"]
-    return closed.select(*out_cols).unionByName(kept).unionByName(ended).unionByName(opened)
-
-
 def row_versions(states: DataFrame, at: str, times: Sequence[int]) -> DataFrame:
     """Versions of whole rows from a table's states at several times.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsmart.functions import standardize as S
@@ -137,14 +137,40 @@ def orphans(child: DataFrame, child_key: str, fk: str, parent: DataFrame, parent
     return child.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti").select(child_key, fk)
 
 
-# Narrowing both factors to 18 digits keeps the product exact at 8 decimals.
-_FACTOR = "decimal(18,4)"
 _EXACT = "decimal(38,8)"
-_EXT = "decimal(30,8)"
+# Adding two of these gives the exact type above.
+_PART = "decimal(37,8)"
+# Amounts are split here, so that products of their parts keep all 8 decimals.
+_SPLIT = 10**9
+
+
+def exact_product(a: Column, b: Column) -> Column:
+    """The product of two ``decimal(38,4)`` columns with all 8 decimals; NULL if it has 30 digits or more before the point.
+
+    A plain product of two wide decimals would be rounded.  So both factors
+    are cut into billions and a rest, and the products of these parts are
+    added up.
+    """
+    high = [F.try_divide(F.round(x - x % _SPLIT, 0), F.lit(_SPLIT)).try_cast("decimal(21,0)") for x in (a, b)]
+    low = [(x % _SPLIT).cast("decimal(13,4)") for x in (a, b)]
+    billions = F.lit(_SPLIT).cast("decimal(10,0)")
+    parts = [
+        F.try_multiply(F.try_multiply(high[0], high[1]), billions * billions),
+        F.try_multiply(high[0] * low[1], billions),
+        F.try_multiply(high[1] * low[0], billions),
+        low[0] * low[1],
+    ]
+    total = parts[0].try_cast(_PART)
+    for part in parts[1:]:
+        total = F.try_add(total, part.try_cast(_PART)).try_cast(_PART)
+    return total.cast(_EXACT)
 
 
 def reconcile_extended_price(lines: DataFrame) -> DataFrame:
-    """Line rows whose carried extended net or final price differs from unit price times qty."""
+    """Line rows whose carried extended net or final price differs from unit price times qty.
+
+    A product too large to be stored differs from every price; it is reported as NULL.
+    """
     kinds = F.array(
         *[
             F.struct(
@@ -157,16 +183,16 @@ def reconcile_extended_price(lines: DataFrame) -> DataFrame:
     )
     rows = lines.select("line_item_id", "qty", F.inline(kinds))
     operands = rows.where(F.col("qty").isNotNull() & F.col("amt_unit").isNotNull() & F.col("amt_ext").isNotNull())
-    expected = (F.col("amt_unit").cast(_FACTOR) * F.col("qty").cast(_FACTOR)).cast(_EXACT)
+    expected = exact_product(F.col("amt_unit"), F.col("qty"))
     with_expected = operands.withColumn("expected", expected)
-    return with_expected.where(F.col("amt_ext") != F.col("expected")).select(
+    return with_expected.where(~F.col("amt_ext").eqNullSafe(F.col("expected"))).select(
         "line_item_id",
         "price_kind",
         "qty",
         "amt_unit",
         "amt_ext",
         "expected",
-        (F.col("amt_ext").cast(_EXT) - F.col("expected")).cast(_EXACT).alias("difference"),
+        F.try_subtract(F.col("amt_ext").try_cast(_PART), F.col("expected").try_cast(_PART)).cast(_EXACT).alias("difference"),
     )
 
 

@@ -1,154 +1,114 @@
-"""Streaming staging: keep a staged table current from appended raw files.
-
-Each micro-batch drops tombstones, keeps the newest row per key within the
-batch, and merges it into the staged table so that a key keeps its newest
-version by sync time however the files were split into batches: a row that
-arrives late never replaces a newer one.  Offsets are checkpointed by
-Structured Streaming.  The staged table is a base snapshot plus one delta
-per micro-batch (see ``DeltaSnapshot``): a batch writes only its own rows,
-and deltas are folded into a new base every few batches, so a replayed
-batch changes nothing and no batch rewrites the whole table.
+"""Streaming staging: keep tables current from appended raw files.
+
+Every micro-batch writes its own rows to one partition, named after the
+batch.  A batch that is replayed after a restart overwrites its partition, so
+nothing is lost or doubled.  Readers take the newest row per key by sync time,
+however the files were split into batches: a row that arrives late never
+replaces a newer one.  Structured Streaming checkpoints the offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from partsmart.functions import standardize as S
 from partsmart.operators.survivorship import keep_first
 from partsmart.sources.specs import DELETED_COL, INGESTED_AT, SYNC_COL, SourceSpec
-from partsmart.sources.staging import conform_schema, drop_soft_deleted
-from partsmart.streaming.snapshots import DeltaSnapshot, SnapshotTable
+from partsmart.sources.staging import stage
+
+BATCH = "batch"
+COUNTS_SCHEMA = "dealer_id string, total_oem_count bigint, active_oem_count bigint"
 
 
-def _newest_order(updated: str, sync: str):
+def _newest(updated: str, sync: str) -> list[Column]:
     return [F.col(sync).desc(), F.col(updated).desc_nulls_last()]
 
 
-def merge_newest(current: DataFrame | None, batch: DataFrame, keys: list[str], updated: str, sync: str) -> DataFrame:
-    """Merge a batch into a table that holds the newest row per key.
+def _batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of every micro-batch, with its number."""
+    return spark.read.schema(StructType(schema.fields).add(BATCH, "long")).parquet(root)
 
-    Only keys present in the batch are re-ranked; other rows pass through.
-    """
-    reduced = keep_first(batch, keys, _newest_order(updated, sync))
-    if current is None:
-        return reduced
-    batch_keys = reduced.select(*keys)
-    untouched = current.join(batch_keys, keys, "left_anti")
-    contested = current.join(batch_keys, keys, "left_semi").unionByName(reduced)
-    return untouched.unionByName(keep_first(contested, keys, _newest_order(updated, sync)))
+
+def _write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def stage_batch(batch: DataFrame, spec: SourceSpec) -> DataFrame:
-    """A raw micro-batch staged: tombstones and NULL flags dropped, renamed and cast."""
-    return conform_schema(drop_soft_deleted(batch), spec)
+def _start(
+    spark: SparkSession, landing_dir: str, spec: SourceSpec, update: Callable[[DataFrame, int], None], checkpoint_dir: str, max_files: int | None
+) -> StreamingQuery:
+    """A stream over ``landing_dir`` that processes the files that are there and stops."""
+    reader = spark.readStream.schema(spec.raw_schema())
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(update)
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 
 
 def stream_stage(
-    spark: SparkSession,
-    landing_dir: str,
-    spec: SourceSpec,
-    table_root: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing_dir: str, spec: SourceSpec, table_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Start the stream over ``landing_dir``; it processes what is there and stops."""
-    table = staged_table(spark, table_root, spec)
+    """Stage the files in ``landing_dir`` into the table at ``table_root``."""
+    spark.createDataFrame([], spec.staged_schema()).write.mode("ignore").parquet(f"{table_root}/{BATCH}=-1")  # readable before any batch
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        reduced = keep_first(stage_batch(batch, spec), list(spec.key), _newest_order("updated_at", INGESTED_AT))
-        table.apply(batch_id, reduced)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(keep_first(stage(batch, spec), list(spec.key), _newest("updated_at", INGESTED_AT)), table_root, batch_id)
 
-    reader = spark.readStream.schema(spec.raw_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        reader.parquet(landing_dir)
-        .writeStream.foreachBatch(upsert_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(spark, landing_dir, spec, update, checkpoint_dir, max_files_per_trigger)
 
 
-def staged_table(spark: SparkSession, table_root: str, spec: SourceSpec, compact_every: int = 8) -> DeltaSnapshot:
-    """The stream's staged table: newest live row per key by sync time, then update time."""
-    return DeltaSnapshot(spark, table_root, spec.key, _newest_order("updated_at", INGESTED_AT), compact_every)
+def staged_table(spark: SparkSession, table_root: str, spec: SourceSpec) -> DataFrame:
+    """The streamed table: the newest live row per key by sync time, then by update time."""
+    rows = _batches(spark, table_root, spec.staged_schema())
+    return keep_first(rows, list(spec.key), _newest("updated_at", INGESTED_AT)).select(*spec.returned_names)
 
 
-def staged_snapshot(spark: SparkSession, table_root: str, spec: SourceSpec) -> DataFrame:
-    """The staged table as of the last committed micro-batch (empty before any)."""
-    df = staged_table(spark, table_root, spec).read()
-    if df is None:
-        return spark.createDataFrame([], spec.staged_schema()).select(*spec.returned_names)
-    return df.select(*spec.returned_names)
+def _count_dealers(changes: DataFrame, key: str, dealers: DataFrame) -> DataFrame:
+    """OEM counts of some dealers from all enrollment changes so far; NULL counts for dealers that have no enrollment left."""
+    keyed = changes.withColumn("dealer_id", S.parent_key("dealerid"))
+    ids = keyed.join(dealers, "dealer_id", "left_semi").select(key).distinct()
+    newest = keep_first(keyed.join(ids, key, "left_semi"), [key], _newest("updatedonutc", SYNC_COL))
+    counts = newest.where(F.col(DELETED_COL) == F.lit(False)).groupBy("dealer_id").agg(
+        F.count_distinct("oemid").alias("total_oem_count"),
+        F.count_distinct(F.when(F.col("isactive") == F.lit(True), F.col("oemid"))).alias("active_oem_count"),
+    )
+    return dealers.join(counts, "dealer_id", "left")
 
 
 def stream_dealer_oem_counts(
     spark: SparkSession,
     landing_dir: str,
     spec: SourceSpec,
-    state_root: str,
+    changes_root: str,
     counts_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep per-dealer OEM counts current while enrollment changes stream in.
 
-    State is the newest raw row per enrollment id, tombstones included (a
-    tombstone must be able to retract an earlier live row).  Each batch
-    recounts only the dealers whose enrollments it touched.
+    A batch keeps its newest row per enrollment, tombstones included, as those
+    must retract earlier rows.  Then it counts again the dealers that its
+    enrollments belong to or once belonged to, and writes only these.
     """
     key = spec.columns[0].raw_name
-    state = SnapshotTable(spark, state_root)
-    counts = SnapshotTable(spark, counts_root)
-
-    def dealer_of(df: DataFrame) -> DataFrame:
-        return df.where(F.col("dealerid").isNotNull()).select(S.parent_key("dealerid").alias("dealer_id"))
+    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("ignore").parquet(f"{counts_root}/{BATCH}=-1")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if counts.is_committed(batch_id):
-            return
-        previous = state.read(before=batch_id)
-        prev_counts = counts.read(before=batch_id)
-        new_state = merge_newest(previous, batch, [key], "updatedonutc", SYNC_COL)
-        batch_ids = batch.select(key).distinct()
-        touched = new_state.join(batch_ids, key, "left_semi")
-        affected = dealer_of(touched)
-        if previous is not None:
-            affected = affected.unionByName(dealer_of(previous.join(batch_ids, key, "left_semi")))
-        affected = affected.distinct()
-        written_state = state.commit(batch_id, new_state)
-        live = written_state.where(F.col(DELETED_COL) == F.lit(False)).where(F.col("dealerid").isNotNull())
-        recounted = (
-            live.select(S.parent_key("dealerid").alias("dealer_id"), "oemid", "isactive")
-            .join(affected, "dealer_id", "left_semi")
-            .groupBy("dealer_id")
-            .agg(
-                F.count_distinct("oemid").alias("total_oem_count"),
-                F.count_distinct(F.when(F.col("isactive") == F.lit(True), F.col("oemid"))).alias("active_oem_count"),
-            )
-        )
-        kept = prev_counts.join(affected, "dealer_id", "left_anti") if prev_counts is not None else None
-        new_counts = recounted if kept is None else kept.unionByName(recounted)
-        counts.commit(batch_id, new_counts)
+        _write_batch(keep_first(batch, [key], _newest("updatedonutc", SYNC_COL)), changes_root, batch_id)
+        changes = _batches(spark, changes_root, spec.raw_schema()).where(F.col(BATCH) <= batch_id)
+        ids = changes.where(F.col(BATCH) == batch_id).select(key)
+        dealers = changes.join(ids, key, "left_semi").where(F.col("dealerid").isNotNull()).select(S.parent_key("dealerid").alias("dealer_id")).distinct()
+        _write_batch(_count_dealers(changes, key, dealers), counts_root, batch_id)
 
-    reader = spark.readStream.schema(spec.raw_schema())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        reader.parquet(landing_dir)
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(spark, landing_dir, spec, update, checkpoint_dir, max_files_per_trigger)
 
 
-def dealer_oem_counts_snapshot(spark: SparkSession, counts_root: str) -> DataFrame:
-    df = SnapshotTable(spark, counts_root).read()
-    if df is None:
-        return spark.createDataFrame([], "dealer_id string, total_oem_count bigint, active_oem_count bigint")
-    return df.select("dealer_id", "total_oem_count", "active_oem_count")
+def dealer_oem_counts(spark: SparkSession, counts_root: str) -> DataFrame:
+    """The streamed counts: each dealer's from the newest batch that counted it."""
+    schema = spark.createDataFrame([], COUNTS_SCHEMA).schema
+    newest = keep_first(_batches(spark, counts_root, schema), ["dealer_id"], [F.col(BATCH).desc()])
+    return newest.where("total_oem_count is not null").drop(BATCH)

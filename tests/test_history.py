@@ -6,32 +6,16 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from partsmart import jobs
-from partsmart.operators.history import scd2_snapshot, scd2_versions
+from partsmart.operators.history import scd2_versions
 from partsmart.plans.dealers import DEALER_HISTORY_TRACKED
+from partsmart.plans.warehouse import WarehouseBuild
+from partsmart.sources import specs
 from tests.compare import _norm
 from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 
 
-def test_snapshot_opens_closes_and_keeps(spark):
-    t1, t2 = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 2, 1, tzinfo=UTC)
-    s1 = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k bigint, v string")
-    s2 = spark.createDataFrame([(1, "a"), (2, "c"), (3, None), (4, "d")], "k bigint, v string")
-    s3 = spark.createDataFrame([(2, "c")], "k bigint, v string")
-    h = scd2_snapshot(None, s1, "k", ["v"], t1)
-    h = scd2_snapshot(h, s2, "k", ["v"], t2)
-    h = scd2_snapshot(h, s3, "k", ["v"], dt.datetime(2024, 3, 1, tzinfo=UTC))
-    got = sorted((r.k, r.v, r.valid_from.month, r.valid_to.month if r.valid_to else None, r.is_current) for r in h.collect())
-    assert got == [
-        (1, "a", 1, 3, False),
-        (2, "b", 1, 2, False),
-        (2, "c", 2, None, True),
-        (3, None, 1, 3, False),
-        (4, "d", 2, 3, False),
-    ]
-
-
 def test_dealer_history_round_trips_every_snapshot(spark):
     folder = data_dir("sf0.001")
     history = jobs.dealer_history_scd2(spark, folder)
@@ -42,12 +26,18 @@ def test_dealer_history_round_trips_every_snapshot(spark):
         valid = history.where(
             (F.col("valid_from") <= F.lit(t)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(t)))
         )
-        rebuilt = jobs.dealer_as_of(spark, folder, t.replace(tzinfo=UTC))
+        rebuilt = WarehouseBuild(spark, folder).as_of(t.replace(tzinfo=UTC)).table("int_dealer")
         left = Counter(tuple(_norm(v) for v in r) for r in valid.select(*cols).collect())
         right = Counter(tuple(_norm(v) for v in r) for r in rebuilt.select(*cols).collect())
         assert left == right, t
 
 
+def test_history_of_empty_tables_is_empty(spark, tmp_path):
+    for spec in (specs.CONTACT, specs.DEALER_TRIAL, specs.DEALER_LINK, specs.ENROLLMENT):
+        spark.createDataFrame([], spec.raw_schema()).write.parquet(f"{tmp_path}/{spec.raw_table}.parquet")
+    assert jobs.dealer_history_scd2(spark, str(tmp_path)).count() == 0
+
+
 def _brute_force_versions(rows):
     """Type-2 versions by walking each key's sorted log in plain Python."""
     def order(r):

@@ -1,7 +1,7 @@
 """Hand-built cases for the cleaning, survivorship and loading rules."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -124,6 +124,20 @@ def test_reconcile_is_exact_to_eight_decimals(spark):
     assert out[0].expected == Decimal("0.99990000") and out[0].difference == Decimal("0.00010000")
 
 
+def test_wide_amounts_are_multiplied_exactly(spark):
+    values = ["0.0001", "-0.3333", "999999999.9999", "1000000000.0000", "-123456789012345.6789", "98765432109876543210.1234", "100000000000000.0000", "1e29", "9e33", "3.0000"]
+    pairs = [(Decimal(a), Decimal(b)) for a in values for b in values]
+    table = spark.createDataFrame(pairs, "a decimal(38,4), b decimal(38,4)")
+    with localcontext() as wide:
+        wide.prec = 90
+        for r in table.select("a", "b", facts.exact_product(F.col("a"), F.col("b")).alias("p")).collect():
+            want = r.a * r.b
+            if max(abs(r.a), abs(r.b)) < 10**29 and abs(want) < 10**28:
+                assert r.p == want, (r.a, r.b)
+            else:
+                assert r.p is None or r.p == want, (r.a, r.b)
+
+
 def test_quality_report_counts_planted_faults(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id bigint")
     child = spark.createDataFrame([(1, 1), (2, 1), (2, 9), (None, None)], "cid bigint, pid bigint")

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from partsmart.sources import specs
-from partsmart.streaming.stage_stream import staged_snapshot, stream_stage
+from partsmart.streaming.stage_stream import dealer_oem_counts, staged_table, stream_dealer_oem_counts, stream_stage
 
 UTC = dt.timezone.utc
 
@@ -45,48 +47,41 @@ def test_stream_keeps_newest_live_row_across_batches_and_restart(spark):
         ],
     ).coalesce(1).write.mode("append").parquet(landing)
     _run(stream_stage(spark, landing, spec, table, os.path.join(root, "ckpt"), max_files_per_trigger=1))
-    got = {r.dealer_oem_enrollment_id: r.oem_name for r in staged_snapshot(spark, table, spec).collect()}
+    got = {r.dealer_oem_enrollment_id: r.oem_name for r in staged_table(spark, table, spec).collect()}
     assert got == {1: "v2", 2: "a", 4: "new"}  # deletes are not propagated; NULL flags are ignored
 
 
-def test_half_written_version_is_invisible_and_replay_is_harmless(spark):
-    from partsmart.streaming.snapshots import SnapshotTable
-    from partsmart.streaming.stage_stream import merge_newest
-
-    root = tempfile.mkdtemp(prefix="snapshot-test-")
-    t = SnapshotTable(spark, root)
-    first = spark.createDataFrame([(1, "a", 1)], "k bigint, v string, s bigint")
-    t.commit(0, first)
-    # a crash after writing version 1's files but before its commit is recorded
-    spark.createDataFrame([(1, "junk", 9)], "k bigint, v string, s bigint").write.parquet(f"{root}/v=1")
-    fresh = SnapshotTable(spark, root)
-    assert fresh.latest_version() == 0
-    batch = spark.createDataFrame([(1, "b", 2), (2, "c", 1)], "k bigint, v string, s bigint")
-    for _ in range(2):  # the replayed batch recomputes the same version from version 0
-        merged = merge_newest(fresh.read(before=1), batch, ["k"], "s", "s")
-        fresh.commit(1, merged)
-        got = sorted(tuple(r) for r in fresh.read().collect())
-        assert got == [(1, "b", 2), (2, "c", 1)]
-
-
-def test_delta_snapshot_folds_deltas_and_compacts(spark):
-    from pyspark.sql import functions as F
-
-    from partsmart.streaming.snapshots import DeltaSnapshot
-
-    root = tempfile.mkdtemp(prefix="delta-test-")
-    order = [F.col("s").desc()]
-    t = DeltaSnapshot(spark, root, ["k"], order, compact_every=2)
+def test_a_replayed_batch_overwrites_what_it_left_half_written(spark):
+    """The stream dies after writing part of a batch and before its checkpoint notes it."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, table, checkpoint = (os.path.join(root, n) for n in ("landing", "table", "ckpt"))
+    spec, moment = specs.ENROLLMENT, dt.datetime(2024, 1, 1, 1, tzinfo=UTC)
+    holds = lambda want: sorted((r.dealer_oem_enrollment_id, r.oem_name) for r in staged_table(spark, table, spec).collect()) == want
+    # made-up enrollments
+    _rows(spark, [(1, 1, "DL1", "a", True, None, None, moment, False)]).coalesce(1).write.mode("append").parquet(landing)
+    _run(stream_stage(spark, landing, spec, table, checkpoint))
+    assert holds([(1, "a")])
+    # the next batch left rows of its own before the machine went away
+    spark.read.parquet(f"{table}/batch=0").withColumn("dealer_oem_enrollment_id", F.lit(99).cast("bigint")).write.parquet(f"{table}/batch=1")
+    _rows(spark, [(2, 1, "DL1", "b", True, None, None, moment, False)]).coalesce(1).write.mode("append").parquet(landing)
+    _run(stream_stage(spark, landing, spec, table, checkpoint))
+    assert holds([(1, "a"), (2, "b")])
+    _run(stream_stage(spark, landing, spec, table, checkpoint))  # nothing new
+    assert holds([(1, "a"), (2, "b")])
+
+
+def test_counts_follow_dealers_that_lose_enrollments(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    paths = [os.path.join(root, n) for n in ("landing", "changes", "counts", "ckpt")]
+    ts = lambda h: dt.datetime(2024, 1, 1, h, tzinfo=UTC)
+    # made-up enrollments: one moves to another dealer, one is deleted, one has no maker
     batches = [
-        [(1, "a", 1), (2, "b", 1)],
-        [(1, "late", 0)],  # arrives later but is older: must not win
-        [(2, "c", 5), (3, "d", 1)],
-        [(3, "e", 2)],
+        [(1, 1, "DL1", "a", True, None, None, ts(1), False), (2, 2, "DL1", "b", False, None, None, ts(1), False), (3, 1, "DL2", "a", True, None, None, ts(1), False)],
+        [(2, 2, "DL3", "b", True, None, None, ts(2), False), (3, 1, "DL2", "a", True, None, None, ts(3), True), (4, None, "DL4", None, True, None, None, ts(1), False)],
+        [(1, 9, "DL1", "late", True, None, None, ts(0), False)],
     ]
-    for i, rows in enumerate(batches):
-        t.apply(i, spark.createDataFrame(rows, "k bigint, v string, s bigint"))
-        t.apply(i, spark.createDataFrame(rows, "k bigint, v string, s bigint"))  # replayed batch
-    fresh = DeltaSnapshot(spark, root, ["k"], order, compact_every=2)
-    assert sorted(tuple(r) for r in fresh.read().collect()) == [(1, "a", 1), (2, "c", 5), (3, "e", 2)]
-    assert fresh.base.latest_version() is not None  # compaction happened
-    assert sorted(tuple(r) for r in fresh.read(before=2).collect()) == [(1, "a", 1), (2, "b", 1)]
+    wants = [{("DL1", 2, 1), ("DL2", 1, 1)}, {("DL1", 1, 1), ("DL3", 1, 1), ("DL4", 0, 0)}, {("DL1", 1, 1), ("DL3", 1, 1), ("DL4", 0, 0)}]
+    for rows, want in zip(batches, wants):
+        _rows(spark, rows).coalesce(1).write.mode("append").parquet(paths[0])
+        _run(stream_dealer_oem_counts(spark, paths[0], specs.ENROLLMENT, *paths[1:]))
+        assert {tuple(r) for r in dealer_oem_counts(spark, paths[2]).collect()} == want
