@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 #   shuffle output towards 256 MB partitions, so a task's share of a hot key
 #   stays within executor memory; set the initial shuffle partition count
 #   for the cluster (spark.sql.adaptive.coalescePartitions.initialPartitionNum).
+# - No call sites for column expressions: noting them takes longer than
+#   planning these wide tables.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -23,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

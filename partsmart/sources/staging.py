@@ -7,7 +7,6 @@ not fit its declared type raises instead of silently becoming NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +18,14 @@ def drop_soft_deleted(df: DataFrame, flag: str = DELETED_COL) -> DataFrame:
     return df.where(F.col(flag) == F.lit(False))
 
 
-def conform_columns(spec: SourceSpec) -> list[SparkColumn]:
-    """Cast-and-rename expressions for every staged column of a spec.
+def conform_schema(df: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Project a raw table onto its staged names and types, dropping the rest.
 
-    Columns the spec declares absent upstream become a typed NULL.
+    Columns the spec declares absent upstream become a typed NULL.  One SQL
+    expression per column: wide tables would take seconds to plan otherwise.
     """
-    exprs = []
-    for c in spec.staged_columns:
-        if c.name in spec.absent:
-            exprs.append(F.lit(None).cast(c.spark_type).alias(c.name))
-        else:
-            exprs.append(F.col(c.raw_name).cast(c.spark_type).alias(c.name))
-    return exprs
-
-
-def conform_schema(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Project a raw table onto its staged names and types, dropping the rest."""
-    return df.select(*conform_columns(spec))
+    source = {c.name: "NULL" if c.name in spec.absent else f"`{c.raw_name}`" for c in spec.staged_columns}
+    return df.selectExpr(*[f"CAST({source[c.name]} AS {c.spark_type.simpleString()}) AS `{c.name}`" for c in spec.staged_columns])
 
 
 def stage(raw: DataFrame, spec: SourceSpec) -> DataFrame:
