@@ -1,20 +1,23 @@
 """Scoring abusive texts with a small weighted grammar.
 
 A word alone says little: "not an idiot" and "they called it stupid" insult
-nobody.  So texts are read clause by clause.  Transducers mark insults,
-threats, targets, negations and reported speech, and are composed in that
-order: an insult or threat opens a match with its weight, and the other marks
-in its clause raise or lower it.  A text's score follows from its matched
-clauses.
+nobody.  So a text is read by transducers, each a few states with weighted
+steps.  The first turns words into symbols: insults with their weight,
+threats, targets, negations, reporting verbs and ends of clauses.  Each of the
+others rewrites what the one before hands on: a threat with a target becomes
+an attack, an insult at a target grows, and what a negation or a reporting
+verb governs shrinks.  They are composed into one machine, which reads every
+text once from end to end.  The score follows from the weights of its
+sentences.
 
 Insults are learned: word beginnings that labelled abusive texts use far more
-often than others.  The words of the other transducers are few and listed.
+often than others.  The words of the other kinds are few and listed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +42,20 @@ NEGATIONS = frozenset("not no never nobody isn't aren't nicht kein keine nie nie
 REPORTS = frozenset("said says called quoted wrote claimed sagte nannte schrieb behauptete disait appelé écrit dijo llamó escribió".split())
 
 WORD = regex.compile(r"[\p{L}\p{M}'’]+")
-CLAUSE_END = regex.compile(r"[.!?;:,\n|]")
-THREAT_WEIGHT = 1.0
+#: Words, ends of sentences, and pauses inside them.
+TOKEN = regex.compile(r"[\p{L}\p{M}'’]+|[.!?;\n|]|[,:]")
+STRETCH = regex.compile(r"(?s).{1,1000000}[\p{L}\p{M}'’]*")
 
-#: Characters around an insult or threat in which other words of its clause bear on it.
-REACH = 400
+#: Symbols that the transducers read and write.
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, PAUSE, STOP, ATTACK = range(9)
+
+#: Words that a negation governs after it, and in which a threat may name its target.
+REACH = 4
+
+ATTACK_WEIGHT = 1.0
+
+#: Words whose symbol a task remembers.
+KNOWN = 200_000
 
 
 class Grammar(NamedTuple):
@@ -53,69 +65,117 @@ class Grammar(NamedTuple):
     weights: tuple[float, ...]
 
 
-def insult_weight(word: str, insults: dict[str, float]) -> float:
-    """Weight of the longest known beginning of a word, 0 if none is known."""
-    return next((insults[word[:n]] for n in reversed(STEMS) if word[:n] in insults), 0.0)
-
-
-def clause_weight(words: list[str], insults: dict[str, float], around: Sequence[str] = ()) -> float:
-    """Run the composed transducers over one clause, or over a stretch of it with the words ``around``.
-
-    A clause without a target's insult or threat weighs nothing.  A threat
-    needs a target.  Negation turns most of the weight off, reported speech
-    half of it, and a target next to an insult adds a quarter.  Insults and
-    threats count in ``words`` alone, the other marks in ``around`` too.
-    """
-    insult = sum(insult_weight(w, insults) for w in words)
-    every = [*words, *around]
-    target = any(w in TARGETS for w in every)
-    threat = THREAT_WEIGHT * target * any(w in THREATS for w in words)
-    if not insult + threat:
-        return 0.0
-    weight = insult * (1.25 if target else 1.0) + threat
-    if any(w in NEGATIONS for w in every):
-        weight *= 0.3
-    if any(w in REPORTS for w in every):
-        weight *= 0.5
-    return weight
-
-
-def features(text: str, insults: dict[str, float]) -> tuple[float, float, float]:
-    """Heaviest clause, total weight and weight per hundred words of a whole text.
-
-    A clause whose matches lie far apart is read in stretches, each with the
-    words in reach around it, so that a distant negation changes nothing.
-    """
-    lower = text.lower()
-    total = heaviest = 0.0
-    count = 0
-    stretches: list[list[int]] = []  # where the clause begins and ends, and the matches of the stretch
-    end = -1
-    for match in WORD.finditer(lower):
-        count += 1
-        word = match.group()
-        if insult_weight(word, insults) or word in THREATS:
-            if match.start() >= end:
-                after = CLAUSE_END.search(lower, match.end())
-                end = after.start() if after else len(lower)
-                start = max(0, match.start() - REACH)
-                start = max((m.end() for m in CLAUSE_END.finditer(lower, start, match.start())), default=start)
-                stretches.append([start, end, match.start(), match.end()])
-            elif match.end() - stretches[-1][2] > REACH:
-                stretches.append([start, end, match.start(), match.end()])
-            else:
-                stretches[-1][3] = match.end()
-    for start, end, first, last in stretches:
-        around = WORD.findall(lower[max(start, first - REACH) : first]) + WORD.findall(lower[last : min(end, last + REACH)])
-        weight = clause_weight(WORD.findall(lower[first:last]), insults, around)
-        total += weight
-        heaviest = max(heaviest, weight)
+class Lexicon(dict):
+    """The first transducer: the symbol and weight of each word or mark, none for words without meaning here."""
+
+    def __init__(self, insults: dict[str, float]):
+        self.insults = insults
+        self.listed = {w: (symbol, 0.0) for symbol, words in ((REPORT, REPORTS), (NEGATION, NEGATIONS), (TARGET, TARGETS), (THREAT, THREATS)) for w in words}
+        self.listed |= {c: (STOP, 0.0) for c in ".!?;\n|"} | {c: (PAUSE, 0.0) for c in ",:"}
+
+    def __missing__(self, word: str) -> tuple[int, float] | None:
+        if len(self) > KNOWN:
+            self.clear()
+        stem = next((word[:n] for n in reversed(STEMS) if word[:n] in self.insults), None)
+        self[word] = found = self.listed.get(word) or ((INSULT, self.insults[stem]) if stem else None)
+        return found
+
+
+# The steps of the other transducers: from a state and a symbol to the next state, the symbol handed on and its factor.
+
+
+def threat_step(state: int, symbol: int) -> tuple[int, int, float]:
+    """A target soon after a threat becomes an attack; a threat alone means nothing."""
+    if symbol == THREAT:
+        return REACH, OTHER, 1.0
+    if symbol == TARGET and state:
+        return 0, ATTACK, 1.0
+    return 0 if symbol in (PAUSE, STOP) else max(state - 1, 0), symbol, 1.0
+
+
+def target_step(state: int, symbol: int) -> tuple[int, int, float]:
+    """An insult after a target in its sentence weighs a quarter more."""
+    if symbol in (TARGET, ATTACK, STOP):
+        return int(symbol != STOP), symbol, 1.0
+    return state, symbol, 1.25 if symbol == INSULT and state else 1.0
+
+
+def negation_step(state: int, symbol: int) -> tuple[int, int, float]:
+    """An insult or attack soon after a negation in its clause loses most of its weight."""
+    if symbol == NEGATION:
+        return REACH, symbol, 1.0
+    return 0 if symbol in (PAUSE, STOP) else max(state - 1, 0), symbol, 0.3 if symbol in (INSULT, ATTACK) and state else 1.0
+
+
+def report_step(state: int, symbol: int) -> tuple[int, int, float]:
+    """An insult or attack after a reporting verb in its sentence loses half its weight."""
+    if symbol in (REPORT, STOP):
+        return int(symbol == REPORT), symbol, 1.0
+    return state, symbol, 0.5 if symbol in (INSULT, ATTACK) and state else 1.0
+
+
+def compose(*steps: Callable[[int, int], tuple[int, int, float]]) -> list[list[tuple[int, int, float]]]:
+    """One transducer that does what the given ones do in a row: for each state and symbol its step.  State 0 starts."""
+    numbers, table = {(0,) * len(steps): 0}, []
+    for states in (waiting := [(0,) * len(steps)]):
+        row = []
+        for symbol in range(ATTACK + 1):
+            after, factor = [], 1.0
+            for step, state in zip(steps, states):
+                state, symbol, weight = step(state, symbol)
+                after.append(state)
+                factor *= weight
+            if tuple(after) not in numbers:
+                numbers[tuple(after)] = len(numbers)
+                waiting.append(tuple(after))
+            row.append((numbers[tuple(after)], symbol, factor))
+        table.append(row)
+    return table
+
+
+MACHINE = compose(threat_step, target_step, negation_step, report_step)
+
+
+def _drift(state: int) -> list[int]:
+    """Where up to ``REACH`` words without meaning lead; more lead no further."""
+    out = [state]
+    for _ in range(REACH):
+        out.append(MACHINE[out[-1]][OTHER][0])
+    return out
+
+
+DRIFT = [_drift(state) for state in range(len(MACHINE))]
+
+
+def features(text: str, lexicon: Lexicon) -> tuple[float, float, float]:
+    """Heaviest sentence, total weight and weight per hundred words of a whole text, on a logarithmic scale."""
+    total = heaviest = weight = 0.0
+    count = state = 0
+    for stretch in STRETCH.finditer(text.lower()):
+        last = -1
+        tokens = TOKEN.findall(stretch.group())
+        count += len(tokens)
+        for i, found in enumerate(map(lexicon.__getitem__, tokens)):
+            if found is None:
+                continue
+            state, symbol, factor = MACHINE[DRIFT[state][min(i - last - 1, REACH)]][found[0]]
+            last = i
+            if symbol == INSULT:
+                weight += found[1] * factor
+            elif symbol == ATTACK:
+                weight += ATTACK_WEIGHT * factor
+            elif symbol == STOP or symbol == PAUSE:
+                count -= 1
+                if symbol == STOP and weight:
+                    total, heaviest, weight = total + weight, max(heaviest, weight), 0.0
+        state = DRIFT[state][min(len(tokens) - last - 1, REACH)]
+    total, heaviest = total + weight, max(heaviest, weight)
     return math.log1p(heaviest), math.log1p(total), math.log1p(100 * total / max(count, 20))
 
 
-def score(text: str, grammar: Grammar) -> float:
+def score(text: str, weights: Sequence[float], lexicon: Lexicon) -> float:
     """Between 0 and 1; texts without a match score the lowest."""
-    z = grammar.weights[0] + sum(w * x for w, x in zip(grammar.weights[1:], features(text, grammar.insults)))
+    z = weights[0] + sum(w * x for w, x in zip(weights[1:], features(text, lexicon)))
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
@@ -178,8 +238,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Grammar:
     insults = learn_insults(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(insults)
         for batch in batches:
-            rows = [features(t, insults) for t in batch["text"].to_pylist()]
+            rows = [features(t, lexicon) for t in batch["text"].to_pylist()]
             columns = dict(zip("abc", (pa.array(c, pa.float64()) for c in zip(*rows)))) if rows else {c: pa.array([], pa.float64()) for c in "abc"}
             yield pa.record_batch({"toxic": batch["toxic"].cast(pa.int32())} | columns)
 
@@ -194,8 +255,9 @@ def score_texts(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """``(doc_id, score)`` of every whole text; a null text scores like an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(grammar.insults)
         for batch in batches:
-            scores = [score(t.as_py() or "", grammar) for t in batch["text"]]
+            scores = [score(t.as_py() or "", grammar.weights, lexicon) for t in batch["text"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
 
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, "doc_id long, score double")

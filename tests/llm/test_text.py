@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import zlib
@@ -203,18 +204,46 @@ def test_toxicity_reads_clauses(spark, docs):
     scores = {r.doc_id: r.score for r in toxicity.score_texts(corpus, grammar).collect()}
     held_out = [i for i in scores if zlib.crc32(str(i).encode()) % 3 == 1]
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in held_out)
-    plain = toxicity.clause_weight("you are a snurfel".split(), grammar.insults)
-    assert toxicity.clause_weight("you are not a snurfel".split(), grammar.insults) < plain / 2
-    assert toxicity.clause_weight("he said you are a snurfel".split(), grammar.insults) < plain
-    assert {r.score for r in toxicity.score_texts(docs.where("text is null or text = ''"), grammar).collect()} == {toxicity.score("", grammar)}
+    lexicon = toxicity.Lexicon(grammar.insults)
+    weigh = lambda text: toxicity.features(text, lexicon)[1]
+    assert weigh("You are a snurfel and not wanted here") == weigh("You are a snurfel") > weigh("you are not a snurfel") > 0
+    assert weigh("he said: you are a snurfel") < weigh("he said so. you are a snurfel")
+    lowest = toxicity.score("", grammar.weights, lexicon)
+    assert {r.score for r in toxicity.score_texts(docs.where("text is null or text = ''"), grammar).collect()} == {lowest}
     nobody = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.drop_toxic(docs, nobody).columns == docs.columns
 
 
-def test_distant_insults_of_one_clause_all_count():
-    """The insult is made up."""
-    insults, filler = {"snurf": 2.0}, " word" * 200
-    once = toxicity.features("you snurfel" + filler, insults)
-    assert toxicity.features("you snurfel" + filler + " you snurfel" + filler, insults)[1] > once[1]
-    assert toxicity.features("you snurfel" + filler + " a kill", insults)[0] == once[0] > 0
-    assert toxicity.features("you snurfel" + filler + " not" + filler, insults)[0] == once[0]
+def brute_weights(tokens, insults):
+    """The weight of every sentence, each insult and threat judged by looking around it."""
+    out, weight = [], 0.0
+    for i, token in enumerate(tokens):
+        sentence = max((k + 1 for k in range(i) if tokens[k] in ".!?;\n|"), default=0)
+        clause = max((k + 1 for k in range(i) if tokens[k] in ".!?;\n|,:"), default=0)
+        near = tokens[max(clause, i - 4) : i]
+        factor = (0.3 if any(t in toxicity.NEGATIONS for t in near) else 1) * (0.5 if any(t in toxicity.REPORTS for t in tokens[sentence:i]) else 1)
+        if token in insults:
+            weight += insults[token] * factor * (1.25 if any(t in toxicity.TARGETS for t in tokens[sentence:i]) else 1)
+        elif token in toxicity.TARGETS:
+            threat = max((k for k in range(len(near)) if near[k] in toxicity.THREATS), default=None)
+            if threat is not None and not any(t in toxicity.TARGETS for t in near[threat:]):
+                weight += toxicity.ATTACK_WEIGHT * factor
+        elif token in ".!?;\n|":
+            out.append(weight)
+            weight = 0.0
+    return [*out, weight]
+
+
+def test_composed_transducers_equal_a_look_around_every_word():
+    """The insults are made up."""
+    rng = random.Random(9)
+    insults = {"snurf": 2.0, "grobn": 0.7}
+    pool = ["snurf", "grobn", "kill", "hurt", "you", "them", "not", "never", "said", ".", ",", "\n", *["word"] * 8]
+    lexicon = toxicity.Lexicon(insults)
+    for _ in range(2000):
+        tokens = [rng.choice(pool) for _ in range(rng.randrange(30))]
+        weights = brute_weights(tokens, insults)
+        got = toxicity.features(" ".join(tokens), lexicon)
+        assert got[:2] == pytest.approx((math.log1p(max(weights)), math.log1p(sum(weights))))
+    far = "you snurfel" + " word" * 500_000  # two stretches
+    assert toxicity.features(far + " you snurfel", lexicon)[1] == pytest.approx(math.log1p(2 * 2.5))
