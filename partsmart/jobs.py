@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from partsmart.operators.graph import connected_components
 from partsmart.operators.history import row_versions
 from partsmart.operators.quality import quality_report
-from partsmart.plans import analytics, contacts, dealers, facts, quality, shops, vehicles
+from partsmart.plans import analytics, contacts, dealers, facts, purchases, quality, shops, vehicles
 from partsmart.plans.refresh import refresh_warehouse, remove_deleted
 from partsmart.plans.warehouse import WarehouseBuild
 from partsmart.plans.warehouse import build_warehouse as _build_warehouse
@@ -505,6 +505,35 @@ def line_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFr
     return analytics.line_amount_quantiles_approx(_current(b, facts.LINEITEM_FACT), _current(b, facts.DOCUMENT_FACT))
 
 
+def _parts_bought(b: WarehouseBuild) -> DataFrame:
+    bought = purchases.parts_bought(_current(b, facts.LINEITEM_FACT), _current(b, facts.DOCUMENT_FACT), _current(b, facts.PARTPOOL_FACT))
+    return b.warehouse.write("parts_bought", bought)
+
+
+def parts_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.parts_bought_together(_parts_bought(_build(spark, source_dir)))
+
+
+def parts_by_vehicle_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _report(spark, source_dir)
+    return purchases.parts_by_vehicle_model(_parts_bought(b), facts.current_version(b.raw("vehicle"), specs.VEHICLE), b.table("dim_vehicle"))
+
+
+def document_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return purchases.document_flow(b.warehouse.write("document_steps", purchases.document_steps(_current(b, facts.DOCUMENT_FACT))))
+
+
+def buying_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _report(spark, source_dir)
+    return purchases.buying_groups(b.table("stage_contact"), _current(b, facts.TRANSACTION_FACT))
+
+
+def supplier_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _build(spark, source_dir)
+    return purchases.supplier_sales(_current(b, facts.TRANSACTION_FACT), facts.current_version(b.raw("supplier_map"), specs.SUPPLIER_MAP))
+
+
 def unmatched_vin_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
     return vehicles.unmatched_vin_signatures(_report(spark, source_dir).table("dim_vehicle"))
 
