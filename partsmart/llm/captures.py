@@ -21,11 +21,11 @@ SLICE = 86_400
 
 
 def canonical_url(url: Column) -> Column:
-    """Address without scheme, ``www.``, default port, fragment and closing slash; the host in lower case."""
+    """Address without scheme, ``www.``, default port, fragment and the path's closing slash; the host in lower case."""
     bare = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^www\.|:(80|443)$", "")
     rest = F.regexp_extract(bare, r"^[^/?]*(.*)$", 1)
-    return F.concat(host, F.regexp_replace(rest, r"/$", ""))
+    return F.concat(host, F.regexp_replace(rest, r"^([^?]*)/$", "$1"))
 
 
 def _normal(headers: Column) -> Column:
@@ -46,8 +46,9 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE) -> DataFra
     ``outcome`` is ``resolved``, ``changed`` if the validators disagree,
     ``unverified`` if no validator is on both sides, or ``missing`` if there is
     no earlier full response; only resolved rows name one.  Full responses at
-    the very same time do not count as earlier.  Captures without an address
-    or a time are missing theirs.
+    the very same time do not count as earlier; of several latest ones at one
+    time, the greatest ``capture_id`` counts.  Captures without an address or a
+    time are missing theirs.
 
     The latest response is found in two steps, within a time slice and then
     among the last responses of earlier slices.  So an address with a third of
@@ -59,7 +60,8 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE) -> DataFra
     rows = rows.withColumn("slice", F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000)))
     full = F.when((F.col("status") == FULL) & F.col("url_key").isNotNull(), F.struct("captured_at", F.col("capture_id").alias("id"), "headers"))
     before = Window.partitionBy("url_key", "slice").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
-    inside = rows.withColumn("near", F.last(full, ignorenulls=True).over(before)).where(F.col("status") == NOT_MODIFIED)
+    order = F.when(full.isNotNull(), F.struct("captured_at", "capture_id"))
+    inside = rows.withColumn("near", F.max_by(full, order).over(before)).where(F.col("status") == NOT_MODIFIED)
     latest = (
         rows.where((F.col("status") == FULL) & F.col("captured_at").isNotNull())
         .groupBy("url_key", "slice")

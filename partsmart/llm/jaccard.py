@@ -273,9 +273,19 @@ def similar_documents(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def keep_first_similar(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; all columns stay."""
+    """One document of each group of near duplicates, the one with the smallest id; all columns stay.
+
+    Of rows with equal ``doc_id`` and text one stays.  Different texts under one
+    ``doc_id`` count as one document and stay or go together.  Rows without a
+    ``doc_id`` stay.
+    """
     later = similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.select("doc_id").dropna().groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,12 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+def line_hashes(texts: list[str]) -> np.ndarray:
+    """The hash that ``line_table`` gives each of these lines."""
+    words, bounds = word_hashes(texts)
+    return mixed(Runs(words).hash(bounds[:-1], bounds[1:]) + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def line_table(docs: DataFrame, fewest: int) -> DataFrame:
     """One row per line with words: its place, its hash and, from ``fewest`` words on, the hashes of its halves."""
 
@@ -118,7 +124,9 @@ def variants(lines: DataFrame) -> DataFrame:
                 own = batch.slice(at, len(texts)).select(["hash", "doc_id", "line"]).take(pa.array(rows))
                 left_out = np.concatenate((np.full(len(texts), -1), every - bounds[row]))
                 columns = {c: own[c] for c in own.schema.names}
-                yield pa.record_batch(columns | {"variant": _signed(np.concatenate((whole, short))), "left_out": pa.array(left_out, pa.int32())})
+                out = pa.record_batch(columns | {"variant": _signed(np.concatenate((whole, short))), "left_out": pa.array(left_out, pa.int32())})
+                meant = whole.view(np.int64) == batch["hash"].slice(at, len(texts)).to_numpy()  # not the line of another text with this doc_id
+                yield out if meant.all() else out.filter(pa.array(meant[rows]))
 
     return lines.mapInArrow(run, "hash long, doc_id long, line int, variant long, left_out int")
 
@@ -141,7 +149,9 @@ def _verified(pairs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [[t.encode().translate(lower).split() for t in batch[c].to_pylist()] for c in ("text", "earlier_text")]
-            yield pa.record_batch({"hash": batch["hash"].filter(pa.array([within_one_edit(a, b) for a, b in zip(*texts)], pa.bool_()))})
+            near = np.array([within_one_edit(a, b) for a, b in zip(*texts)], dtype=bool)
+            meant = line_hashes(batch["text"].to_pylist()) == batch["hash"].to_numpy()
+            yield pa.record_batch({"hash": batch["hash"].filter(pa.array(near & meant))})
 
     return pairs.select("hash", "text", "earlier_text").mapInArrow(run, "hash long")
 
@@ -176,12 +186,13 @@ def near_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFrame:
-    """``(doc_id, lines)``: the line numbers, from 0, that repeat an earlier line of the corpus.
+    """``(doc_id, lines)``: the number, from 0, and the hash of each line that repeats an earlier line of the corpus.
 
     Earlier means a smaller ``doc_id``, then a smaller line number.  Letters A
     to Z count as lower case, and white space between words does not count.
     Lines of fewer than ``fewest`` words repeat only equal lines; lines without
-    words never do.
+    words never do.  A line goes even if the earlier line that it is near to
+    goes as well, so a chain of small edits leaves only its first line.
     """
     lines = stored(line_table(docs, fewest), "lines")
     first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), *[F.max(h).alias(h) for h in HALVES])
@@ -189,32 +200,39 @@ def repeated_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFrame:
     near = near_lines(docs, first).withColumn("near", F.lit(True))
     known = first.select("hash", F.col("doc_id").alias("d"), F.col("line").alias("n")).join(near, "hash", "left")
     later = (F.col("doc_id") != F.col("d")) | (F.col("line") != F.col("n")) | F.col("near")
-    return lines.select("hash", "doc_id", "line").join(known, "hash").where(later).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    return lines.select("hash", "doc_id", "line").join(known, "hash").where(later).groupBy("doc_id").agg(F.collect_set(F.struct("line", "hash")).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFrame:
     """Documents without repeated lines; adds ``n_dropped_lines``.
 
     All columns and rows stay, also documents that lose every line.  Null
-    texts stay null.  Rows without a ``doc_id`` are left as they are.
+    texts stay null.  Rows without a ``doc_id`` are left as they are.  If rows
+    share a ``doc_id``, each loses only lines of its own; a line that stands at
+    the same place in several of them stays in all.
     """
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("text string, n int")
     def remaining(text, lines):
         import pandas as pd
 
         out = []
-        for t, numbers in zip(text, lines):
-            gone = set() if numbers is None else set(numbers)
-            out.append("\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone) if gone and t is not None else t)
-        return pd.Series(out, dtype="object")
-
-    repeated = repeated_lines(docs, fewest).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
-    joined = docs.join(repeated, docs["doc_id"] == F.col("_doc"), "left")
-    return joined.select(
-        *[remaining("text", "_lines").alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_dropped_lines"],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped_lines"),
-    )
+        for t, repeats in zip(text, lines):
+            if t is None or repeats is None:
+                out.append((t, 0))
+                continue
+            kept = t.split("\n")
+            asked = [r for r in repeats if r["line"] < len(kept)]
+            hashes = line_hashes([kept[r["line"]] for r in asked])
+            gone = {r["line"] for r, h in zip(asked, hashes.tolist()) if r["hash"] == h}
+            out.append(("\n".join(x for i, x in enumerate(kept) if i not in gone), len(gone)))
+        return pd.DataFrame(out, columns=["text", "n"])
+
+    repeated = repeated_lines(docs, fewest).withColumnRenamed("doc_id", "repeating")
+    joined = docs.join(repeated, docs["doc_id"] == repeated["repeating"], "left")
+    left = remaining(docs["text"], repeated["lines"])
+    columns = [left["text"].alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_dropped_lines"]
+    return joined.select(*columns, left["n"].alias("n_dropped_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

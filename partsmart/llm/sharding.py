@@ -21,6 +21,10 @@ from partsmart.llm.positions import with_positions
 from partsmart.llm.store import stored, table
 
 
+#: Shards of a rack and racks of a region in ``uniform_tree``.
+PER_RACK, RACKS = 4, 2
+
+
 class Shard(NamedTuple):
     """One shard, the rack and region that hold it, and its share of the documents."""
 
@@ -30,7 +34,7 @@ class Shard(NamedTuple):
     weight: float = 1.0
 
 
-def uniform_tree(shards: int, per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
+def uniform_tree(shards: int, per_rack: int = PER_RACK, racks_per_region: int = RACKS) -> list[Shard]:
     """Shards 0 to ``shards - 1`` of equal weight, filled rack by rack.
 
     With full regions, the next shard opens a region of its own, so growing by
@@ -87,7 +91,12 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
     ``size`` is the text's length in UTF-8 bytes plus 8; a null text counts as
     no bytes.  Slots number the documents of a shard from 0 without gaps.
+
+    ``shards`` must fill whole regions.  Only then does one shard more take
+    documents into itself alone: it opens a region of its own.
     """
+    if shards < 1 or shards % (PER_RACK * RACKS):
+        raise ValueError(f"{shards} shards do not fill whole regions of {PER_RACK * RACKS}")
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(
         "doc_id",

@@ -137,8 +137,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow"
     )
     kept = pages.drop("host", "path", "rule", "verdict")
     return (
-        kept.join(judged, F.col(url) == F.col("_url"), "left")
-        .drop("_url")
+        kept.join(judged, kept[url] == judged["_url"], "left")
+        .drop(judged["_url"])
         .withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit("")), "verdict": F.coalesce("verdict", F.lit(otherwise))})
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,18 +185,30 @@ def similar_vectors(rows: DataFrame, column: str = "embedding", least: float = S
     ``n_links`` counts the other vectors with a cosine of ``least`` or more,
     ``component_id`` is the smallest ``vec_id`` reachable over links, and
     ``kept`` marks that vector.  Vectors that are null, zero, or hold a null or
-    non-finite part link with nothing.  Equal vectors are searched once.
+    non-finite part link with nothing.  Vectors link only with vectors of their
+    own length.  Of rows that share a ``vec_id``, each gets the same result.
     """
-    units = unit_vectors(rows, column).select("vec_id", "unit", F.xxhash64("unit").alias("a"), F.xxhash64(F.lit(1), "unit").alias("b"))
-    units = stored(units, "unit-vectors")
+    units = stored(unit_vectors(rows, column).withColumn("length", F.size("unit")), "unit-vectors")
+    lengths = [r.length for r in units.select("length").distinct().collect()]
+    every = rows.select("vec_id")
+    if not lengths:
+        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    linked = reduce(DataFrame.unionByName, [_links_and_components(units.where(F.col("length") == n), least, shard) for n in lengths])
+    return (
+        every.join(linked.dropDuplicates(["vec_id"]), "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    )
+
+
+def _links_and_components(units: DataFrame, least: float, shard: int) -> DataFrame:
+    """``(vec_id, n_links, component_id)`` of unit vectors of one length.  Equal vectors are searched once."""
+    units = units.select("vec_id", "unit", F.xxhash64("unit").alias("a"), F.xxhash64(F.lit(1), "unit").alias("b"))
     same = units.groupBy("a", "b").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     vectors = stored(units.join(same, ["a", "b"]).where("vec_id = id").dropDuplicates(["id"]).select("id", "copies", "unit", "a", "b"), "distinct-vectors")
     n = min(MOST_SHARDS, max(1, math.ceil(vectors.count() / shard)))
     size = min(MOST_SAMPLED, n * SAMPLE_PER_CENTRE)
     sample = vectors.select("unit", F.xxhash64("id").alias("h")).orderBy("h").limit(size).select("unit").toArrow()
-    every = rows.select("vec_id")
-    if not sample.num_rows:
-        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     centres = fit_centres(_matrix(sample["unit"]), n)
     asked = vectors.select("unit", F.xxhash64(F.lit(1), "id").alias("h")).orderBy("h").limit(ASKED).select("unit").toArrow()
     overlap = max(OVERLAP, 2 * shards_needed(vectors, _matrix(asked["unit"]), centres, least))
@@ -205,12 +218,7 @@ def similar_vectors(rows: DataFrame, column: str = "embedding", least: float = S
     known = same.join(links, "id", "left").join(labels, "id", "left").select(
         "a", "b", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    linked = units.drop("unit").join(known, ["a", "b"]).select("vec_id", "n_links", "component_id")
-    return (
-        every.join(linked.dropDuplicates(["vec_id"]), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-    )
+    return units.drop("unit").join(known, ["a", "b"]).select("vec_id", "n_links", "component_id")
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

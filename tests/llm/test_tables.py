@@ -1,9 +1,12 @@
 """Operators on addresses, shards, vectors and captures, on rows made up for the tests."""
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from partsmart.llm import captures, sharding, url_rules, vectors
 from partsmart.llm.components import component_labels
@@ -35,6 +38,29 @@ def test_growing_by_a_shard_moves_documents_into_it_alone(spark):
     assert all(r.size == 8 + (0 if r.doc_id % 7 == 0 else 2 * (r.doc_id % 5)) for r in rows)
 
 
+    assert sharding.shard_documents(docs.where("false"), 24).count() == 0
+    with pytest.raises(ValueError):
+        sharding.shard_documents(docs, 20)
+
+
+def test_shards_equal_draws_in_plain_python(spark):
+    tree = [sharding.Shard(0, 0, 0, 2.0), sharding.Shard(0, 0, 1), sharding.Shard(0, 1, 2, 0.5), sharding.Shard(1, 2, 3)]
+    keys = spark.range(300)
+    levels = [("region", 0), ("region", 1), *[("rack", i) for i in range(3)], *[("shard", i) for i in range(4)]]
+    hashes = keys.select("id", *[F.xxhash64("id", F.lit(level), F.lit(node)).alias(f"{level}{node}") for level, node in levels]).collect()
+
+    def draw(row, level, shards):
+        weights = {}
+        for s in shards:
+            weights[getattr(s, level)] = weights.get(getattr(s, level), 0) + s.weight
+        uniform = {n: (((row[f"{level}{n}"] & (2**64 - 1)) >> 11) + 1) / 2**53 for n in weights}
+        chosen = min(weights, key=lambda n: -math.log(uniform[n]) / weights[n])
+        return [s for s in shards if getattr(s, level) == chosen]
+
+    want = {r.id: draw(r, "shard", draw(r, "rack", draw(r, "region", tree)))[0].shard for r in hashes}
+    assert {r.id: r.shard for r in sharding.place(keys, "id", tree).collect()} == want
+
+
 def test_weight_changes_stay_in_their_subtree(spark):
     tree = sharding.uniform_tree(16)
     heavier = [s._replace(weight=3.0) if s.shard == 5 else s for s in tree]
@@ -63,11 +89,12 @@ def test_url_rules(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, 1, "x") for u in [*cases, *cases]], "url string, host int, other string")
+    pages = spark.createDataFrame([(u, 1, "x") for u in [*cases, *cases]], "url string, host int, _url string")
     rows = url_rules.judge_urls(pages, url_rules.SITE_RULES + url_rules.SPAM_RULES).collect()
     assert len(rows) == 2 * len(cases)
     for r in rows:
-        assert (r.host, r.path, r.rule, r.verdict) == cases[r.url], r
+        assert (r.host, r.path, r.rule, r.verdict) == cases[r.url] and r._url == "x", r
+    assert url_rules.judge_urls(pages.where("false"), url_rules.SITE_RULES).count() == 0
 
 
 def test_similar_vectors_equal_all_pairs(spark):
@@ -93,6 +120,12 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vectors_link_within_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.1]), (5, [1.0]), (6, [])]
+    got = vectors.similar_vectors(spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<double>"))
+    assert {(r.vec_id, r.component_id) for r in got.collect()} == {(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6)}
+
+
 def test_links_cross_the_borders_of_many_shards(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(2000, 32))
@@ -111,23 +144,21 @@ def test_revisits_equal_a_sequential_pass(spark):
     rows = []
     for i in range(400):
         tag = {} if rng.random() < 0.2 else {"ETag": rng.choice(["a", 'W/a', "b"])}
-        url = rng.choice(["http://www.X.org/p/", "https://x.org/p#top", "http://y.org/?q=1", None])
+        url = rng.choice(["http://www.X.org/p/", "https://x.org/p#top", "http://y.org/?q=1", "http://y.org/?q=1/", None])
         rows.append((i, url, start + dt.timedelta(hours=rng.randrange(400)), rng.choice([200, 304, 304, 404]), tag | {"Date": str(i)}))
     table = spark.createDataFrame(rows, "capture_id long, url string, captured_at timestamp, status int, headers map<string,string>")
     got = {r.capture_id: r for r in captures.resolve_revisits(table).collect()}
     assert set(got) == {r[0] for r in rows if r[3] == 304}
-    keys = {"http://www.X.org/p/": "x.org/p", "https://x.org/p#top": "x.org/p", "http://y.org/?q=1": "y.org/?q=1"}
+    keys = {"http://www.X.org/p/": "x.org/p", "https://x.org/p#top": "x.org/p", "http://y.org/?q=1": "y.org/?q=1", "http://y.org/?q=1/": "y.org/?q=1/"}
     for i, url, at, status, headers in rows:
         if status != 304:
             continue
         before = [r for r in rows if r[3] == 200 and url and r[1] and keys[r[1]] == keys[url] and r[2] < at]
         latest = max((r[2] for r in before), default=None)
-        options = [r for r in before if r[2] == latest]
-        outcomes = {}
-        for r in options:
-            a, b = headers.get("ETag"), r[4].get("ETag")
-            same = None if a is None or b is None else a.removeprefix("W/") == b.removeprefix("W/")
-            outcomes["unverified" if same is None else "resolved" if same else "changed"] = r[0]
-        assert got[i].outcome in (outcomes or {"missing": None})
-        if got[i].outcome == "resolved":
-            assert got[i].headers["date"] == str(i) and got[i].full_capture_id in {r[0] for r in options}
+        full = max((r for r in before if r[2] == latest), key=lambda r: r[0], default=None)
+        a, b = headers.get("ETag"), full and full[4].get("ETag")
+        outcome = "missing" if full is None else "unverified" if a is None or b is None else "resolved" if a.removeprefix("W/") == b.removeprefix("W/") else "changed"
+        assert got[i].outcome == outcome
+        if outcome == "resolved":
+            assert got[i].headers["date"] == str(i) and got[i].full_capture_id == full[0]
+    assert captures.resolve_revisits(table.where("false")).count() == 0

@@ -5,12 +5,13 @@ import itertools
 import math
 import os
 import random
+import re
 import zlib
 
 import pytest
 from tokenizers import Tokenizer
 
-from partsmart.llm import bpe, jaccard, lines, packing, quality, toxicity, words
+from partsmart.llm import bpe, jaccard, lines, packing, quality, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -33,7 +34,7 @@ def made_up_texts():
 
 
 def documents(spark, rows):
-    return spark.createDataFrame([(i, t, "en" if i % 2 else None, "s", None, 0.5) for i, t in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "en" if i and i % 2 else None, "s", None, 0.5) for i, t in rows], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +111,10 @@ def test_fullest_sequence_beats_no_combination():
 
 
 def brute_components(rows):
-    sets = {i: set(words.shingle_sets([t or ""])[0].tolist()) for i, t in rows}
+    sets = {}
+    for i, t in rows:
+        tokens = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+        sets[i] = {tuple(tokens[k : k + 5]) for k in range(max(1, len(tokens) - 4))} if tokens else set()
     label = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
@@ -159,6 +163,24 @@ def test_short_lines_repeat_word_for_word(spark):
     assert got == {1: (rows[0][1], 0), 2: ("\nshare that page", 1), 3: ("", 2)}
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    said, near = "one two three four five six seven eight nine", "one two three four five six seven eight ten"
+    alone, other = "a line that stands nowhere else in these few texts", "another line that no other text of the test holds"
+    rows = [(1, said), (5, f"{alone}\n{near}"), (5, f"{near}\n{other}"), (5, f"{near}\n{other}"), (None, said)]
+    docs = documents(spark, rows).selectExpr("*", "1 AS repeating", "2 AS lines", "3 AS n_dropped_lines")
+    got = lines.drop_repeated_lines(docs)
+    assert sorted(got.columns) == sorted(docs.columns)
+    want = [(1, said, 0), (5, alone, 1), (5, other, 1), (5, other, 1), (None, said, 0)]
+    assert sorted(((r.doc_id, r.text, r.n_dropped_lines) for r in got.collect()), key=str) == sorted(want, key=str)
+    assert got._jdf.queryExecution().executedPlan().toString().count("remaining(") <= 4  # planned once, not once per column
+
+
+def test_one_of_several_equal_rows_stays(spark):
+    text = "one two three four five six seven eight nine"
+    kept = jaccard.keep_first_similar(documents(spark, [(1, text), (1, text), (2, text), (3, "other words"), (None, text), (None, text)]))
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 0, 1, 3]
+
+
 def brute_counts(text):
     tokens = (text or "").split()
     windows = [tuple(tokens[i : i + 8]) for i in range(len(tokens) - 7)]
