@@ -3,9 +3,10 @@
 Three steps find every link and never write all pairs of a group:
 
 1. **Candidates.**  Each distinct shingle set is sketched by its smallest
-   hashes.  Two sets that link share most of their sketch, so documents are
-   grouped by the shingles of their sketch that are rarest in the corpus.
-   Passages that many documents quote are common, and so group nobody.
+   hashes.  Two sets that link share most of their sketch, so documents meet
+   in the lists of the shingles of their sketch that are rarest in the corpus.
+   Those that meet are grouped if their sketches are similar.  One shared line
+   is not enough: chains of such lines run through much of a large corpus.
 2. **Signature trees.**  The documents of a group are the leaves of a tree.
    Each node holds the combined token bitmap of its documents and the range of
    their set sizes.  Two nodes are compared from the top down, and left as soon
@@ -38,6 +39,12 @@ SIMILAR = 75
 SKETCH = 48
 SHARED = 14
 
+#: Sketches that share SHARED of SKETCH have this percentage in common.
+SKETCH_SIMILAR = 100 * SHARED // (2 * SKETCH - SHARED)
+
+#: Documents that share a shingle are paired up to this number; longer lists are compared by trees.
+PAIRED = 15
+
 #: Shingles that a task holds at once, about 32 MB.
 BLOCK = 4_000_000
 
@@ -69,28 +76,60 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, schema)
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
-    """``(id, component)`` of distinct sets that may link, from their rarest common sketch shingles.
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """``(token, doc_id, first, sets)``: lists of the distinct sets in which any two that link meet.
 
     With ``m`` shingles sure to be common, two linked sets share one even
     without the ``m - 1`` most frequent shingles of each.  Shingles of one set
-    alone count as its rarest and lead nowhere.
+    alone count as its rarest and lead nowhere.  Of shingles with the same
+    sets one stays.  ``first`` is the smallest id of a list, ``sets`` its length.
     """
     tokens = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    least = F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * SIMILAR / 100)).cast("int")
+    share = F.ceil(F.col("n_shingles") * SIMILAR / 100)
+    whole = F.col("n_shingles") <= SKETCH * SIMILAR // 100  # the sketches of such a set and of all that it links with are complete
+    least = F.when(whole, share).otherwise(F.least(F.lit(SHARED), share)).cast("int")
     rarest = (
         tokens.join(common, "token")
         .groupBy("doc_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("tokens"))  # at most SKETCH of them
         .withColumn("keep", F.size("tokens") - least + 1)
         .where("keep > 0")
-        .select("doc_id", F.explode(F.slice("tokens", F.lit(1), F.col("keep"))).alias("t"))
-        .select("doc_id", "t.token")
+        .select("doc_id", "n_shingles", F.explode(F.slice("tokens", F.lit(1), F.col("keep"))).alias("t"))
+        .select("doc_id", "n_shingles", "t.token")
     )
     rarest = stored(rarest, "jaccard-tokens")
-    first = rarest.groupBy("token").agg(F.min("doc_id").alias("b"))
-    return component_labels(rarest.join(first, "token").select(F.col("doc_id").alias("a"), "b"))
+    digest = F.bit_xor(F.xxhash64("doc_id", "n_shingles")).alias("digest")
+    lists = rarest.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("sets"), digest).where("sets > 1")
+    lists = lists.groupBy("first", "sets", "digest").agg(F.min("token").alias("token"))
+    return rarest.join(lists, "token").select("token", "doc_id", "first", "sets")
+
+
+def candidate_groups(sets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``(id, component)`` of distinct sets that may link: they share a rare shingle and much of their sketches.
+
+    A list too long for one task is grouped as a whole.
+    """
+    shared = stored(shared_shingles(sets), "jaccard-lists")
+    short = shared.where(F.col("sets") <= PAIRED)
+    other = short.select("token", F.col("doc_id").alias("b"))
+    pairs = short.select("token", F.col("doc_id").alias("a")).join(other, "token").where("a < b").select("a", "b").distinct()
+    one, two = (sets.select(F.col("doc_id").alias(i), F.col("n_shingles").alias(f"n_{i}"), F.col("sketch").alias(f"sketch_{i}")) for i in "ab")
+    common = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    close = 100 * common >= SKETCH_SIMILAR * (F.size("sketch_a") + F.size("sketch_b") - common)
+    sizes = 100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b")
+    paired = pairs.join(one, "a").join(two, "b").where(sizes & close).select("a", "b")
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids = rows["doc_id"].to_numpy()
+        sketches = [np.array(s, dtype=np.int64).view(np.uint64) for s in rows["sketch"].to_pylist()]
+        order = np.lexsort((ids, [int(s[0]) for s in sketches]))
+        return _spanning(ids[order], traverse([sketches[i] for i in order], np.arange(len(ids)), similar=SKETCH_SIMILAR))
+
+    long = shared.where((F.col("sets") > PAIRED) & (F.col("sets") * SKETCH <= block))
+    compared = long.select("token", "doc_id").join(sets.select("doc_id", "sketch"), "doc_id").groupBy("token").applyInArrow(run, "a long, b long")
+    longest = shared.where((F.col("sets") > PAIRED) & (F.col("sets") * SKETCH > block)).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return component_labels(paired.unionByName(compared).unionByName(longest))
 
 
 class SignatureTree:
@@ -119,27 +158,27 @@ class SignatureTree:
         return slice(node * FANOUT**level, (node + 1) * FANOUT**level)
 
 
-def _may_link(one: SignatureTree, other: SignatureTree, level: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _may_link(one: SignatureTree, other: SignatureTree, level: int, x: np.ndarray, y: np.ndarray, similar: int) -> np.ndarray:
     """For each node of ``x`` and ``y``: can any two of their sets share enough?"""
     bits, low, high, hidden = (part[x] for part in one.levels[level])
     bits2, low2, high2, hidden2 = (part[y] for part in other.levels[level])
     most = np.bitwise_count(bits[:, None] & bits2[None]).sum(axis=2) + np.minimum(hidden[:, None], hidden2[None])
     most = np.minimum(most, np.minimum(high[:, None], high2[None]))
-    # common >= SIMILAR % of (size + size - common)
-    return (100 + SIMILAR) * most >= SIMILAR * (low[:, None] + low2[None])
+    # common >= similar % of (size + size - common)
+    return (100 + similar) * most >= similar * (low[:, None] + low2[None])
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
-    """Do two sorted sets of distinct shingles link?"""
-    if 100 * min(len(a), len(b)) < SIMILAR * max(len(a), len(b)):
+def linked(a: np.ndarray, b: np.ndarray, similar: int = SIMILAR) -> bool:
+    """Do two sorted sets of distinct shingles have ``similar`` percent in common?"""
+    if 100 * min(len(a), len(b)) < similar * max(len(a), len(b)):
         return False
     both = np.concatenate((a, b))
     both.sort()
     common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= SIMILAR * (len(both) - common)
+    return 100 * common >= similar * (len(both) - common)
 
 
-def traverse(sets: list[np.ndarray], labels: np.ndarray, split: int | None = None) -> np.ndarray:
+def traverse(sets: list[np.ndarray], labels: np.ndarray, split: int | None = None, similar: int = SIMILAR) -> np.ndarray:
     """Labels after linking all similar sets, or only those on either side of ``split``.
 
     Sets with equal labels count as linked.  Near neighbours come first, so
@@ -162,17 +201,24 @@ def traverse(sets: list[np.ndarray], labels: np.ndarray, split: int | None = Non
         if own.min() == own.max() == far.min() == far.max():
             continue
         if level == 0:
-            if linked(sets[i], sets[shift + j]):
+            if linked(sets[i], sets[shift + j], similar):
                 a, b = sorted((labels[i], labels[shift + j]))
                 labels[labels == b] = a
             continue
         x, y = one.children(level, i), other.children(level, j)
-        pairs = np.argwhere(_may_link(one, other, level - 1, x, y))
+        pairs = np.argwhere(_may_link(one, other, level - 1, x, y, similar))
         below = [(level - 1, int(x[p]), int(y[q])) for p, q in pairs if one is not other or i != j or p <= q]
         stack += sorted(below, key=lambda n: (n[0], -abs(n[1] - n[2]))) if one is other else below
     return labels
 
 
+def _spanning(ids: np.ndarray, labels: np.ndarray) -> pa.Table:
+    """Links ``(a, b)`` from each id to the smallest one of its label."""
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, labels, ids)
+    return pa.table({"a": ids, "b": least[labels]})
+
+
 def _tree_links(groups: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect the similar sets of each group of ``(group, block, side, label, id, shingles)`` rows."""
 
@@ -187,9 +233,7 @@ def _tree_links(groups: DataFrame) -> DataFrame:
             labels = traverse(sets, start.copy())
         else:
             labels = traverse(sets, start.copy(), split) if split else start
-        least = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, labels, ids)
-        return pa.table({"a": ids, "b": least[labels]})
+        return _spanning(ids, labels)
 
     return groups.groupBy("group", "block").applyInArrow(run, "a long, b long")
 
@@ -232,7 +276,7 @@ def _stray_links(docs: DataFrame, members: DataFrame, labels: DataFrame, block:
 
 def set_components(docs: DataFrame, sets: DataFrame, block: int = BLOCK) -> DataFrame:
     """``(id, component)`` of the distinct shingle sets that have a candidate."""
-    groups = candidate_groups(sets).withColumnRenamed("component", "group")
+    groups = candidate_groups(sets, block).withColumnRenamed("component", "group")
     members = groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
     members = stored(members.join(blocks, "group"), "jaccard-groups")

@@ -130,6 +130,22 @@ def test_similar_documents_equal_all_pairs(docs, block):
     assert got == brute_components(made_up_texts())
 
 
+def test_chains_of_shared_lines_do_not_group_documents(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))  # made-up words
+    line = [words(25) for _ in range(61)]
+    chain = [(i, f"{line[i]}\n{words(60)}\n{line[i + 1]}") for i in range(60)]
+    long = words(100).split()
+    copies = [(100 + i, " ".join([*long[:i], "changed", *long[i + 1 :]])) for i in range(0, 100, 5)]
+    sketched = jaccard.sketches(documents(spark, chain + copies))
+    groups = {r.id: r.component for r in jaccard.candidate_groups(sketched).collect()}
+    assert {groups[i] for i, _ in copies} == {100}
+    sizes = [list(groups.values()).count(g) for g in set(groups.values()) if g < 100]
+    assert max(sizes, default=1) <= 10
+    got = {r.doc_id: r.component_id for r in jaccard.similar_documents(documents(spark, chain + copies)).collect()}
+    assert got == {i: i for i, _ in chain} | {i: 100 for i, _ in copies}
+
+
 def test_one_similar_document_stays(docs, nothing):
     kept = jaccard.keep_first_similar(docs)
     assert kept.columns == docs.columns
