@@ -228,6 +228,8 @@ def drop_repeated_lines(docs: DataFrame, fewest: int = FEWEST_WORDS) -> DataFram
             out.append(("\n".join(x for i, x in enumerate(kept) if i not in gone), len(gone)))
         return pd.DataFrame(out, columns=["text", "n"])
 
+    # A filter on the results would otherwise cut every text twice, in two Python workers at once.
+    remaining = remaining.asNondeterministic()
     repeated = repeated_lines(docs, fewest).withColumnRenamed("doc_id", "repeating")
     joined = docs.join(repeated, docs["doc_id"] == repeated["repeating"], "left")
     left = remaining(docs["text"], repeated["lines"])

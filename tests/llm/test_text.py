@@ -146,6 +146,11 @@ def test_chains_of_shared_lines_do_not_group_documents(spark):
     assert got == {i: i for i, _ in chain} | {i: 100 for i, _ in copies}
 
 
+def test_filters_on_shortened_texts_run_the_cut_once(docs, capsys):
+    lines.drop_repeated_lines(docs).where("n_dropped_lines = 0 or text != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_one_similar_document_stays(docs, nothing):
     kept = jaccard.keep_first_similar(docs)
     assert kept.columns == docs.columns
