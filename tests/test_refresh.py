@@ -129,6 +129,17 @@ def test_a_run_that_died_is_completed_by_the_next(spark, monkeypatch):
     assert {r.table_name: r.row_count for r in again} == {n: r.row_count for n, r in done.items()}
 
 
+def test_a_refresh_writes_only_the_changed_rows_of_a_fact(spark):
+    log = program_rows(spark, [(1, 1, 10, 1, False), (2, 1, 10, 1, False), (3, 1, 10, 1, False), (2, 1, 11, 3, False), (3, 1, 0, 3, True)])
+    build = WarehouseBuild(spark, data_dir("odd"), raw_inputs={"program_line": log})
+    for source in (build.as_of(day(2)), build):
+        refresh_warehouse(source, ["fct_program_line"], deletes=True)
+    fact = stored_table(build.warehouse, "fct_program_line")
+    assert sorted((r.line_item_id, r.status_id) for r in fact.collect()) == [(1, 10), (2, 11)]
+    second = spark.read.parquet(build.warehouse.path("fct_program_line") + "/load_id=1")
+    assert sorted((r.line_item_id, r.removed) for r in second.collect()) == [(2, False), (3, True)]
+
+
 def test_deletes_last_on_a_warehouse_with_several_loads(spark):
     build = WarehouseBuild(spark, data_dir("odd"))
     names = ["stage_contact", "fct_program_line"]
