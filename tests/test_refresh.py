@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from partsmart import jobs
 from partsmart.operators.graph import resolve_roots
 from partsmart.operators.history import row_versions
-from partsmart.plans import analytics
+from partsmart.operators.survivorship import keep_first
+from partsmart.plans import analytics, refresh
 from partsmart.plans.refresh import refresh_warehouse, remove_deleted, stored_table
 from partsmart.plans.warehouse import JOBS, PUBLISHED, TableJob, WarehouseBuild
 from partsmart.sources import specs
 from partsmart.sources.incremental import replicated_deletes
-from partsmart.sources.loads import LoadedTable, staged_changes
+from partsmart.sources.loads import LoadedTable, group_changes, staged_changes
 from partsmart.sources.staging import returned
 from tests.compare import rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
@@ -140,6 +141,36 @@ def test_a_refresh_writes_only_the_changed_rows_of_a_fact(spark):
     assert sorted((r.line_item_id, r.removed) for r in second.collect()) == [(2, False), (3, True)]
 
 
+def test_changed_groups_are_computed_once_and_emptied_ones_are_marked(spark, tmp_path):
+    kind = "id long, team string, points int, removed boolean"
+    loads = [
+        [(1, "a", 5, False), (1, "a", 5, False), (2, "b", 7, False), (3, None, 1, False), (4, "c", 2, False), (5, "d", 1, False)],
+        [(2, "a", 9, False), (3, None, 4, False), (4, None, None, True), (6, "e", None, False)],
+    ]
+    before = LoadedTable(spark, str(tmp_path / "points"), ("id",)).append(0, spark.createDataFrame(loads[0], kind))
+    source = before.append(1, spark.createDataFrame(loads[1], kind))
+    best = lambda rows: keep_first(rows.where("points is not null"), ["team"], [F.col("points").desc()]).select("points", "team")
+    changes = group_changes(source, before, {"team": F.col("team")}, best)
+    assert changes.columns == ["points", "team", "removed"]
+    want = [(4, None, False), (9, "a", False), (None, "b", True), (None, "c", True), (None, "e", True)]
+    assert sorted(map(tuple, changes.collect()), key=str) == sorted(want, key=str)
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_reported_row_counts_need_no_second_look_at_first_loads_and_facts(spark, monkeypatch):
+    counted, count = [], refresh._counts
+    monkeypatch.setattr(refresh, "_counts", lambda tables: counted.append(set(tables)) or count(tables))
+    log = program_rows(spark, [(1, 1, 10, 1, False), (1, 1, 10, 1, False), (2, 1, 10, 1, False), (4, 1, 0, 1, True), (2, 1, 11, 3, False), (3, 1, 0, 3, True)])
+    build = WarehouseBuild(spark, data_dir("odd"), raw_inputs={"program_line": log, "countrymaster": WarehouseBuild(spark, data_dir("odd")).raw("countrymaster").limit(0)})
+    names = ["stage_country", "stage_program_line", "fct_program_line", "ref_country"]
+    for source, rows in ((build.as_of(day(2)), 3), (build, 3)):
+        report = {r.table_name: r for r in refresh_warehouse(source, names).collect()}
+        assert {n: r.row_count for n, r in report.items()} == {n: stored_table(build.warehouse, n).count() for n in names}
+        assert report["fct_program_line"].row_count == rows and report["stage_country"].row_count == 0
+    assert report["stage_program_line"].rows_loaded == 1 and report["stage_country"].mark is None
+    assert counted == [{"ref_country"}, {"stage_program_line"}]
+
+
 def test_deletes_last_on_a_warehouse_with_several_loads(spark):
     build = WarehouseBuild(spark, data_dir("odd"))
     names = ["stage_contact", "fct_program_line"]
