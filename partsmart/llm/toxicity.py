op7_toxicity: read only texts in which some word can weigh

Symptom: scoring spent nearly all of its CPU time in Python, cutting every text into words and looking each one up.
Evidence: 145 of the tasks' seconds over 0.51 GB went into the scoring stage; most of those texts hold neither an insult nor a threat, so their features are nought whatever else they say.
Fix: Arrow searches a run of texts for the beginnings of insults and threats; the transducers read the texts where it finds one. Scores stay exactly the same.
Effect: at 0.6 GB of input CPU 354 -> 277 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2264 -> 1133 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 234 -> 174 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -6,9 +6,9 @@ steps.  The first turns words into symbols: insults with their weight,
 threats, targets, negations, reporting verbs and ends of clauses.  Each of the
 others rewrites what the one before hands on: a threat with a target becomes
 an attack, an insult at a target grows, and what a negation or a reporting
-verb governs shrinks.  They are composed into one machine, which reads every
-text once from end to end.  The score follows from the weights of its
-sentences.
+verb governs shrinks.  They are composed into one machine, which reads a text
+once from end to end.  The score follows from the weights of its sentences.
+A text without any insult or threat needs no reading: its weights are nought.
 
 Insults are learned: word beginnings that labelled abusive texts use far more
 often than others.  The words of the other kinds are few and listed.
@@ -18,15 +18,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsmart.llm.store import stored, table
+from partsmart.llm.words import chunks
 
 #: Labelled texts of each class that the grammar learns from at most.
 TRAINING_TEXTS = 10_000
@@ -57,6 +60,9 @@ ATTACK_WEIGHT = 1.0
 #: Words whose symbol a task remembers.
 KNOWN = 200_000
 
+#: Word beginnings that one search looks for; Arrow searches for thousands at once far more slowly.
+SOUGHT = 500
+
 
 class Grammar(NamedTuple):
     """Weighted insults, and the weights of text features in a score."""
@@ -72,6 +78,8 @@ class Lexicon(dict):
         self.insults = insults
         self.listed = {w: (symbol, 0.0) for symbol, words in ((REPORT, REPORTS), (NEGATION, NEGATIONS), (TARGET, TARGETS), (THREAT, THREATS)) for w in words}
         self.listed |= {c: (STOP, 0.0) for c in ".!?;\n|"} | {c: (PAUSE, 0.0) for c in ",:"}
+        starts = sorted({regex.escape(w[: min(STEMS)]) for w in (*insults, *THREATS)})
+        self.searches = [f"(?:^|[^a-z])(?:{'|'.join(starts[i : i + SOUGHT])})" for i in range(0, len(starts), SOUGHT)]
 
     def __missing__(self, word: str) -> tuple[int, float] | None:
         if len(self) > KNOWN:
@@ -173,6 +181,20 @@ def features(text: str, lexicon: Lexicon) -> tuple[float, float, float]:
     return math.log1p(heaviest), math.log1p(total), math.log1p(100 * total / max(count, 20))
 
 
+def weighty_texts(texts: pa.Array, lexicon: Lexicon) -> Iterator[str]:
+    """Each text in lower case, or an empty one in its place if no word of it can weigh; both have the same features.
+
+    Only insults and threats bring weight.  A search for the beginnings of
+    these words is far cheaper than reading a text word by word.
+    """
+    for _, run in chunks(texts):
+        run = [t.lower() for t in run]
+        column = pa.array(run, pa.large_string())
+        found = reduce(pc.or_, [pc.match_substring_regex(column, search) for search in lexicon.searches]).to_pylist()
+        del column
+        yield from (text if weighs else "" for text, weighs in zip(run, found))
+
+
 def score(text: str, weights: Sequence[float], lexicon: Lexicon) -> float:
     """Between 0 and 1; texts without a match score the lowest."""
     z = weights[0] + sum(w * x for w, x in zip(weights[1:], features(text, lexicon)))
@@ -240,7 +262,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Grammar:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(insults)
         for batch in batches:
-            rows = [features(t, lexicon) for t in batch["text"].to_pylist()]
+            rows = [features(t, lexicon) for t in weighty_texts(batch["text"], lexicon)]
             columns = dict(zip("abc", (pa.array(c, pa.float64()) for c in zip(*rows)))) if rows else {c: pa.array([], pa.float64()) for c in "abc"}
             yield pa.record_batch({"toxic": batch["toxic"].cast(pa.int32())} | columns)
 
@@ -257,7 +279,7 @@ def score_texts(docs: DataFrame, grammar: Grammar) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(grammar.insults)
         for batch in batches:
-            scores = [score(t.as_py() or "", grammar.weights, lexicon) for t in batch["text"]]
+            scores = [score(t, grammar.weights, lexicon) for t in weighty_texts(batch["text"], lexicon)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
 
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(run, "doc_id long, score double")

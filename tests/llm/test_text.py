@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -290,3 +291,18 @@ def test_composed_transducers_equal_a_look_around_every_word():
         assert got[:2] == pytest.approx((math.log1p(max(weights)), math.log1p(sum(weights))))
     far = "you snurfel" + " word" * 500_000  # two stretches
     assert toxicity.features(far + " you snurfel", lexicon)[1] == pytest.approx(math.log1p(2 * 2.5))
+
+
+def test_only_texts_with_weighty_words_are_read_word_by_word():
+    # made-up insults, more than one search looks for
+    rnd = random.Random(5)
+    insults = {"".join(rnd.choices("bdfgklmnrstzéö'", k=rnd.choice(toxicity.STEMS))): 2.0 for _ in range(3 * toxicity.SOUGHT)}
+    lexicon = toxicity.Lexicon(insults)
+    words = [*insults, *toxicity.THREATS, "you", "not", "said", "calm", "ÉCOLE", "İstanbul", "ΣΑΣ", "x" + next(iter(insults)), "skill", "e\u0301", "7", "-", ".", "\n", ","]
+    common = words[-13:]
+    texts = [None, "", " "] + [rnd.choice(["", " ", "é", "x", "_"]) + rnd.choice([" ", "", "-", "’"]).join(rnd.choices(common if i % 3 else words, k=9)).upper() for i in range(3000)]
+    left = list(toxicity.weighty_texts(pa.array(texts), lexicon))
+    assert [toxicity.features(t, lexicon) for t in left] == [toxicity.features(t or "", lexicon) for t in texts]
+    assert left[:3] == ["", "", ""] and sum(t == "" for t in left) > 500
+    assert list(toxicity.weighty_texts(pa.array(["Calm words, not many.", "You IDIOT", "they kill you", "a skill"]), toxicity.Lexicon({"idiot": 2.0}))) == ["", "you idiot", "they kill you", ""]
+    assert list(toxicity.weighty_texts(pa.array([], pa.string()), lexicon)) == []
