op8_sharding: draw each parent node once a row

Symptom: placing documents on shards took over half a millisecond of CPU time for each document.
Evidence: the stage with the draws used 131 of its 138 task seconds as JVM CPU. Its plan held the draw of a region inside the filter over all racks, and that of a rack inside the filter over all shards, so both were repeated for every node.
Fix: children are looked up by their parent in a constant map, which takes one evaluation of the parent and draws for its children alone. Every document keeps its shard.
Effect: at 0.6 GB of input CPU 425 -> 147 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2509 -> 287 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.15 GB, longest task 64 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 364 -> 145 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -45,29 +45,31 @@ def uniform_tree(shards: int, per_rack: int = PER_RACK, racks_per_region: int =
 
 
 def _children(tree: Sequence[Shard], parent: str | None, child: str) -> Column:
-    """Every node of one level as ``(parent, id, weight)``, its weight summed from its shards."""
+    """A map from each parent to its children as ``(id, weight)``, a weight summed from the child's shards."""
     weights: dict[tuple[int, int], float] = {}
     for s in tree:
         key = (getattr(s, parent) if parent else 0, getattr(s, child))
         weights[key] = weights.get(key, 0.0) + s.weight
-    return F.array(
-        *[
-            F.struct(F.lit(p).alias("parent"), F.lit(c).alias("id"), F.lit(float(w)).alias("weight"))
-            for (p, c), w in sorted(weights.items())
-            if w > 0
-        ]
-    )
+    nodes: dict[int, list[Column]] = {}
+    for (p, c), w in sorted(weights.items()):
+        if w > 0:
+            nodes.setdefault(p, []).append(F.struct(F.lit(c).alias("id"), F.lit(float(w)).alias("weight")))
+    return F.create_map(*[part for p, children in nodes.items() for part in (F.lit(p), F.array(*children))])
 
 
 def _descend(key: Column, level: str, nodes: Column, parent: Column) -> Column:
-    """The child of ``parent`` with the smallest weighted draw for ``key``."""
+    """The child of ``parent`` with the smallest weighted draw for ``key``.
+
+    ``parent`` is a draw itself.  Looking it up takes one evaluation a row;
+    comparing every node with it would repeat it for every node.
+    """
 
     def draw(node: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(level), node["id"]), 11)
         uniform = (bits + F.lit(1)) / F.lit(float(2**53))
         return F.struct((-F.log(uniform) / node["weight"]).alias("draw"), node["id"].alias("id"))
 
-    return F.array_min(F.transform(F.filter(nodes, lambda n: n["parent"] == parent), draw))["id"]
+    return F.array_min(F.transform(nodes[parent], draw))["id"]
 
 
 def place(df: DataFrame, key: str, tree: Sequence[Shard], name: str = "shard") -> DataFrame:

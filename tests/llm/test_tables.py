@@ -61,6 +61,18 @@ def test_shards_equal_draws_in_plain_python(spark):
     assert {r.id: r.shard for r in sharding.place(keys, "id", tree).collect()} == want
 
 
+def test_a_parent_is_drawn_once_for_a_row_and_not_for_each_node(spark):
+    tree = [sharding.Shard(5, 7, 3, 0.0), sharding.Shard(5, 7, 9, 2.0), sharding.Shard(-1, 2, 4), sharding.Shard(-1, 3, 8), sharding.Shard(2, 6, 1, 0.0)]
+    keys = spark.createDataFrame([(None if i % 10 == 0 else i // 2,) for i in range(400)], "k long")
+    placed = sharding.place(keys, "k", tree)
+    assert "filter(" not in placed._jdf.queryExecution().optimizedPlan().toString()
+    found = {}
+    for r in placed.collect():
+        found.setdefault(r.k, set()).add(r.shard)
+    assert all(len(shards) == 1 for shards in found.values())  # null and repeated keys included
+    assert set.union(*found.values()) == {9, 4, 8}  # shards without weight get nothing
+
+
 def test_weight_changes_stay_in_their_subtree(spark):
     tree = sharding.uniform_tree(16)
     heavier = [s._replace(weight=3.0) if s.shard == 5 else s for s in tree]
